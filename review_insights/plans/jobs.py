@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from review_insights.operators import catalog, profile, sampling, text, trust
+from review_insights.operators import alternatives, catalog, profile, recommend, sampling, text, trust
 from review_insights.sources.tables import Corpus
+from review_insights.workspace import new_folder
 
 
 def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,3 +232,54 @@ def positive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preference_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.preference_labels(Corpus(spark, data_dir).reviews)
+
+
+def predict_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Corpus(spark, data_dir)
+    return recommend.predict_preferences(c.reviews, c.taste_factors)
+
+
+def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.mean_baseline(Corpus(spark, data_dir).reviews)
+
+
+def prediction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Corpus(spark, data_dir)
+    return recommend.prediction_rmse(c.reviews, c.taste_factors)
+
+
+def id_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommend.id_index(Corpus(spark, data_dir).reviews)
+
+
+def cohort_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Corpus(spark, data_dir)
+    return alternatives.cohort_scores(c.reviews, c.products, c.taste_factors, c.complaint_requests)
+
+
+def complaint_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Corpus(spark, data_dir)
+    return alternatives.complaint_alternatives(c.reviews, c.products, c.taste_factors, c.complaint_requests)
+
+
+def complaint_alternatives_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Corpus(spark, data_dir)
+    return alternatives.complaint_alternatives_trusted(
+        c.reviews, c.products, c.taste_factors, c.complaint_requests
+    )
+
+
+def preference_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the preference model and return its exported factors, saved as a
+    Parquet table under the checkpoint folder."""
+    model, index, _, _ = recommend.train_preference_model(Corpus(spark, data_dir).reviews)
+    path = new_folder(spark, "preference-factors")
+    recommend.export_factors(model, index).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def recommender_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model RMSE next to constant baselines; the factors are saved as a table."""
+    report, factors = recommend.recommender_report(Corpus(spark, data_dir).reviews)
+    factors.write.mode("overwrite").parquet(new_folder(spark, "preference-factors"))
+    return report
