@@ -10,10 +10,11 @@ a new folder under the session's checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from review_insights.operators import alternatives, catalog, profile, recommend, sampling, text, trust
+from review_insights.operators import alternatives, catalog, pages, profile, recommend, sampling, sentiment, text, trust
 from review_insights.sources.tables import Corpus
-from review_insights.workspace import new_folder
+from review_insights.workspace import cut_lineage, new_folder
 
 
 def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,3 +284,74 @@ def recommender_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report, factors = recommend.recommender_report(Corpus(spark, data_dir).reviews)
     factors.write.mode("overwrite").parquet(new_folder(spark, "preference-factors"))
     return report
+
+
+def sentiment_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out scores of the balanced sentiment classifier; the model is saved."""
+    return sentiment.sentiment_model_fit(Corpus(spark, data_dir).reviews, new_folder(spark, "sentiment-model"))
+
+
+def word_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    reviews = Corpus(spark, data_dir).reviews
+    model, corpus, _ = sentiment.balanced_model(reviews)
+    return sentiment.word_lexicon(model, corpus)
+
+
+def summary_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Corpus(spark, data_dir)
+    return sentiment.summary_scores(c.reviews, c.complaint_requests)
+
+
+def sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baselines and AUC; the model and the lexicon table are saved."""
+    folder = new_folder(spark, "sentiment-report")
+    report, lexicon = sentiment.sentiment_report(Corpus(spark, data_dir).reviews, f"{folder}/model")
+    lexicon.write.mode("overwrite").parquet(f"{folder}/lexicon")
+    return report
+
+
+def product_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sentiment.product_digest(Corpus(spark, data_dir).reviews)
+
+
+def _parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.parse_pages(Corpus(spark, data_dir).product_pages)
+
+
+def page_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.page_products(_parsed_pages(spark, data_dir))
+
+
+def page_rating_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.page_rating_histograms(_parsed_pages(spark, data_dir))
+
+
+def page_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.page_reviews(_parsed_pages(spark, data_dir))
+
+
+def page_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.page_review_text(_parsed_pages(spark, data_dir))
+
+
+def page_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages.page_failures(_parsed_pages(spark, data_dir))
+
+
+def page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse every stored page once and write the page-product, page-review and
+    failure tables; returns one summary row per page from the written tables."""
+    folder = new_folder(spark, "page-extraction")
+    parsed = cut_lineage(_parsed_pages(spark, data_dir))
+    pages.page_products(parsed).write.mode("overwrite").parquet(f"{folder}/products")
+    reviews = pages.page_reviews(parsed).join(pages.page_review_text(parsed), ["page_id", "pos"], "left")
+    reviews.write.mode("overwrite").parquet(f"{folder}/reviews")
+    pages.page_failures(parsed).write.mode("overwrite").parquet(f"{folder}/failures")
+    products = spark.read.parquet(f"{folder}/products")
+    counts = spark.read.parquet(f"{folder}/reviews").groupBy("page_id").agg(F.count(F.lit(1)).alias("n_reviews"))
+    failures = spark.read.parquet(f"{folder}/failures")
+    return (
+        products.join(counts, "page_id", "left")
+        .join(failures, "page_id", "left")
+        .select("page_id", "asin", "name", "price", F.coalesce("n_reviews", F.lit(0)).alias("n_reviews"), "error")
+    )

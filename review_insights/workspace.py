@@ -44,3 +44,45 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ensure_package_on_workers(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    An installed package (in site-packages) is left alone. A source checkout is
+    zipped once per application into the checkpoint folder and added with
+    ``addPyFile``; that needs the folder to be on a file system this process
+    can write directly. On a cluster with a remote checkpoint folder, install
+    the package on the executors instead.
+    """
+    import os
+    import zipfile
+
+    import review_insights
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(review_insights.__file__))
+    if "site-packages" in package_dir or "dist-packages" in package_dir:
+        _SHIPPED.add(app)
+        return
+    root = checkpoint_root(spark)
+    local_root = root[len("file:") :] if root.startswith("file:") else root
+    if "://" in local_root:
+        raise RuntimeError("install review_insights on the executors; it cannot be shipped to " + root)
+    os.makedirs(local_root, exist_ok=True)
+    target = os.path.join(local_root, f"review_insights-{app}-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        base = os.path.dirname(package_dir)
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, base))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
