@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from review_insights.operators import alternatives, catalog, pages, profile, recommend, sampling, sentiment, text, trust
+from review_insights.sources import delimited, ingest, metrics, review_table
 from review_insights.sources.tables import Corpus
 from review_insights.workspace import cut_lineage, new_folder
 
@@ -355,3 +356,44 @@ def page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(failures, "page_id", "left")
         .select("page_id", "asin", "name", "price", F.coalesce("n_reviews", F.lit(0)).alias("n_reviews"), "error")
     )
+
+
+def raw_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the raw feed; reviews, quarantine and products are written as tables."""
+    return ingest.ingest_raw_feed(Corpus(spark, data_dir).raw_feed, new_folder(spark, "raw-feed"))
+
+
+def delimited_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export reviews as pipe-delimited CSV and read the export back, typed."""
+    path = new_folder(spark, "delimited-reviews")
+    delimited.export_delimited(Corpus(spark, data_dir).reviews, path)
+    return delimited.read_delimited(spark, path)
+
+
+def review_table_build(spark: SparkSession, data_dir: str, table_name: str = "reviews_by_department") -> DataFrame:
+    """Store all corpora as one department-partitioned, product-clustered table."""
+    return review_table.save_review_table(Corpus(spark, data_dir).reviews, table_name, new_folder(spark, "review-table"))
+
+
+def corpus_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile every department of the review files in one scan; the raw and
+    the formatted metrics are written as CSV files with a header."""
+    folder = new_folder(spark, "corpus-profiles")
+    fresh = profile.fresh_profiles(Corpus(spark, data_dir).reviews).drop("engine")
+    metrics.write_profiles(fresh, f"{folder}/metrics")
+    saved = metrics.read_profiles(spark, f"{folder}/metrics")
+    formatted = profile.format_profiles(saved)
+    metrics.write_profiles(formatted, f"{folder}/formatted")
+    return metrics.read_profiles(spark, f"{folder}/formatted", formatted=True).orderBy(
+        F.col("number_of_reviews").desc(), F.col("dataset_name").asc()
+    )
+
+
+def profile_comparison_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fresh and saved profiles, formatted and ranked; written as CSV with a header."""
+    c = Corpus(spark, data_dir)
+    merged = profile.merge_profiles(profile.fresh_profiles(c.reviews), c.saved_profiles)
+    matrix = profile.comparison_matrix(merged)
+    path = new_folder(spark, "comparison-matrix")
+    metrics.write_profiles(matrix, path)
+    return matrix
