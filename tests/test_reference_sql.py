@@ -1,0 +1,93 @@
+"""Each relational job against its DuckDB reference SQL, on two corpora: a
+regular one and a small one full of nulls, repeated rows and repeated keys."""
+
+from __future__ import annotations
+
+import pytest
+
+from review_insights.operators import alternatives, catalog, profile, recommend, sampling, text, trust
+from review_insights.plans import jobs
+from review_insights.streaming import queries as stream_sql
+
+from conftest import bag, duck
+
+CASES = {
+    "reviewer_activity": trust.REVIEWER_ACTIVITY_SQL,
+    "product_popularity": trust.PRODUCT_POPULARITY_SQL,
+    "reviewer_helpfulness": trust.REVIEWER_HELPFULNESS_SQL,
+    "reviewer_trust": trust.REVIEWER_TRUST_SQL,
+    "trusted_reviewers": trust.TRUSTED_REVIEWERS_SQL,
+    "trusted_reviews": trust.TRUSTED_REVIEWS_SQL,
+    "trusted_opinions": trust.TRUSTED_OPINIONS_SQL,
+    "trusted_opinions_top_product": trust.TRUSTED_OPINIONS_TOP_PRODUCT_SQL,
+    "trusted_share_per_product": trust.TRUSTED_SHARE_PER_PRODUCT_SQL,
+    "top_products": trust.TOP_PRODUCTS_SQL,
+    "top_reviewers": trust.TOP_REVIEWERS_SQL,
+    "dataset_profile": profile.DATASET_PROFILE_SQL,
+    "rating_shares": profile.RATING_SHARES_SQL,
+    "reviews_per_product": profile.REVIEWS_PER_PRODUCT_SQL,
+    "reviews_per_reviewer": profile.REVIEWS_PER_REVIEWER_SQL,
+    "corpus_cardinalities": profile.CORPUS_CARDINALITIES_SQL,
+    "product_ratings": profile.PRODUCT_RATINGS_SQL,
+    "best_and_worst_products": profile.BEST_AND_WORST_PRODUCTS_SQL,
+    "merge_profiles": profile.MERGE_PROFILES_SQL,
+    "format_profiles": profile.FORMAT_PROFILES_SQL,
+    "rank_datasets": profile.RANK_DATASETS_SQL,
+    "profile_comparison_matrix": profile.PROFILE_COMPARISON_MATRIX_SQL,
+    "corpus_profile_report": profile.CORPUS_PROFILE_REPORT_SQL,
+    "complete_products": catalog.COMPLETE_PRODUCTS_SQL,
+    "product_details": catalog.PRODUCT_DETAILS_SQL,
+    "product_categories": catalog.PRODUCT_CATEGORIES_SQL,
+    "reviewed_products": catalog.REVIEWED_PRODUCTS_SQL,
+    "category_review_counts": catalog.CATEGORY_REVIEW_COUNTS_SQL,
+    "category_rating_profile": catalog.CATEGORY_RATING_PROFILE_SQL,
+    "reviewed_catalog": catalog.REVIEWED_CATALOG_SQL,
+    "category_peers": catalog.CATEGORY_PEERS_SQL,
+    "catalog_by_category": catalog.CATALOG_BY_CATEGORY_SQL,
+    "sentiment_corpus": text.SENTIMENT_CORPUS_SQL,
+    "summary_lexicon": text.SUMMARY_LEXICON_SQL,
+    "fill_reviewer_names": text.FILL_REVIEWER_NAMES_SQL,
+    "product_word_scores": text.PRODUCT_WORD_SCORES_SQL,
+    "complaint_words": text.COMPLAINT_WORDS_SQL,
+    "auto_complaint_requests": text.AUTO_COMPLAINT_REQUESTS_SQL,
+    "polar_words": text.POLAR_WORDS_SQL,
+    "polar_summaries": text.POLAR_SUMMARIES_SQL,
+    "review_tokens": text.REVIEW_TOKENS_SQL,
+    "word_cohort": text.WORD_COHORT_SQL,
+    "hash_split": sampling.HASH_SPLIT_SQL,
+    "class_balance": sampling.CLASS_BALANCE_SQL,
+    "balanced_training_set": sampling.BALANCED_TRAINING_SET_SQL,
+    "positive_baseline": sampling.POSITIVE_BASELINE_SQL,
+    "preference_labels": sampling.PREFERENCE_LABELS_SQL,
+    "mean_baseline": recommend.MEAN_BASELINE_SQL,
+    "predict_preferences": recommend.PREDICT_PREFERENCES_SQL,
+    "prediction_rmse": recommend.PREDICTION_RMSE_SQL,
+    "id_index": recommend.ID_INDEX_SQL,
+    "cohort_scores": alternatives.COHORT_SCORES_SQL,
+    "complaint_alternatives": alternatives.COMPLAINT_ALTERNATIVES_SQL,
+    "complaint_alternatives_trusted": alternatives.COMPLAINT_ALTERNATIVES_TRUSTED_SQL,
+}
+
+# Scores that are means of float products may differ in the last places
+# between the two engines; compare them to 5 places.
+PLACES = {"cohort_scores": 5, "complaint_alternatives": 5, "complaint_alternatives_trusted": 5}
+
+
+@pytest.mark.parametrize("corpus", ["sf_small", "odd_dir"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql(spark, request, corpus, name):
+    data_dir = request.getfixturevalue(corpus)
+    df = getattr(jobs, name)(spark, data_dir)
+    expected = duck(data_dir).sql(CASES[name])
+    assert df.columns == expected.columns
+    places = PLACES.get(name, 6)
+    assert bag(df.collect(), places) == bag(expected.fetchall(), places)
+
+
+def test_stream_reference_sql_equals_batch_jobs(spark, sf_small):
+    con = duck(sf_small)
+    profile_rows = con.sql(stream_sql.STREAM_DATASET_PROFILE_SQL).fetchall()
+    assert bag(profile_rows) == bag(jobs.dataset_profile(spark, sf_small).collect())
+    trust_rows = con.sql(stream_sql.STREAM_REVIEWER_TRUST_SQL).fetchall()
+    batch = jobs.reviewer_trust(spark, sf_small).select("reviewerID", "n_reviews", "trust")
+    assert bag(trust_rows) == bag(batch.collect())
