@@ -14,6 +14,7 @@ from review_insights.functions.columns import (
     token_count,
     tokens,
     unit_hash,
+    utc_month_start,
 )
 
 __all__ = [
@@ -30,4 +31,5 @@ __all__ = [
     "token_count",
     "tokens",
     "unit_hash",
+    "utc_month_start",
 ]

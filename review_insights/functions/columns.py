@@ -112,3 +112,15 @@ def collapse_whitespace(text: Column | str) -> Column:
     """Squeeze whitespace runs to one space and trim both ends."""
     squeezed = F.regexp_replace(_col(text), r"(?U)[\s\x{1c}-\x{1f}]+", " ")
     return F.regexp_replace(squeezed, r"^ | $", "")
+
+
+def utc_month_start(epoch_seconds: Column | str) -> Column:
+    """First instant of the UTC calendar month of an epoch time in seconds.
+
+    Computed on whole days, so the result does not depend on the session time
+    zone.
+    """
+    epoch = F.lit("1970-01-01").cast("date")
+    day = F.date_add(epoch, F.floor(_col(epoch_seconds) / F.lit(86400)).cast("int"))
+    month = F.trunc(day, "month")
+    return F.timestamp_seconds(F.datediff(month, epoch).cast("long") * F.lit(86400))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from review_insights.functions import helpfulness
+from review_insights.functions import helpfulness, utc_month_start
 from review_insights.operators.profile import STARS, with_department
 from review_insights.schemas import RAW_FEED, REVIEWS
 from review_insights.sources.ingest import INGESTED_REVIEW, parse_review_lines
@@ -161,7 +161,7 @@ def monthly_product_reviews_stream(spark: SparkSession, source_dir: str, state_d
     updates its own month; nothing is dropped for lateness.
     """
     reviews = review_stream(spark, source_dir)
-    month = F.date_trunc("month", F.timestamp_seconds("unixReviewTime")).alias("month")
+    month = utc_month_start("unixReviewTime").alias("month")
     monthly = reviews.groupBy("asin", month).agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.count("overall").alias("n_rated"),
