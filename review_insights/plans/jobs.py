@@ -12,7 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from review_insights.operators import alternatives, catalog, pages, profile, recommend, sampling, sentiment, text, trust
+from review_insights.operators import (
+    alternatives,
+    catalog,
+    pages,
+    profile,
+    recommend,
+    sampling,
+    sentiment,
+    text,
+    trends,
+    trust,
+)
 from review_insights.sources import delimited, ingest, metrics, review_table
 from review_insights.sources.tables import Corpus
 from review_insights.workspace import cut_lineage, new_folder
@@ -397,3 +408,16 @@ def profile_comparison_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "comparison-matrix")
     metrics.write_profiles(matrix, path)
     return matrix
+
+
+def reviewer_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Corpus(spark, data_dir)
+    return trends.reviewer_category_affinity(c.reviews, c.products)
+
+
+def product_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.product_rating_trend(Corpus(spark, data_dir).reviews)
+
+
+def duplicate_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.duplicate_review_report(Corpus(spark, data_dir).reviews)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from review_insights.operators import alternatives, catalog, profile, recommend, sampling, text, trust
+from review_insights.operators import alternatives, catalog, profile, recommend, sampling, text, trends, trust
 from review_insights.plans import jobs
 from review_insights.streaming import queries as stream_sql
 
@@ -66,6 +66,9 @@ CASES = {
     "cohort_scores": alternatives.COHORT_SCORES_SQL,
     "complaint_alternatives": alternatives.COMPLAINT_ALTERNATIVES_SQL,
     "complaint_alternatives_trusted": alternatives.COMPLAINT_ALTERNATIVES_TRUSTED_SQL,
+    "reviewer_category_affinity": trends.REVIEWER_CATEGORY_AFFINITY_SQL,
+    "product_rating_trend": trends.PRODUCT_RATING_TREND_SQL,
+    "duplicate_review_report": trends.DUPLICATE_REVIEW_REPORT_SQL,
 }
 
 # Scores that are means of float products may differ in the last places
