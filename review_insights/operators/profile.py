@@ -6,10 +6,11 @@ the distinct counts run as partial aggregates on (department, id) pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_insights.functions import dataset_name, percent_label, tokens
+from review_insights.operators.ordering import global_positions
 
 STARS = (1, 2, 3, 4, 5)
 SHARES = [f"share_{k}" for k in STARS]
@@ -121,28 +122,22 @@ def format_profiles(profiles: DataFrame) -> DataFrame:
 
 
 def rank_datasets(profiles: DataFrame) -> DataFrame:
-    """Profiles by descending size, then name and engine; rank is the position.
-
-    A metrics table holds one row per profiled department, so the single
-    ordered window here sees a bounded number of rows.
-    """
-    w = Window.orderBy(
-        F.col("number_of_reviews").desc(), F.col("dataset_name").asc(), F.col("engine").asc()
-    )
-    return profiles.select(
-        F.row_number().over(w).alias("rank"), "dataset_name", "number_of_reviews", "engine"
-    )
+    """Profiles by descending size, then name and engine; rank is the position."""
+    order = [F.col("number_of_reviews").desc(), F.col("dataset_name").asc(), F.col("engine").asc()]
+    ranked = global_positions(profiles.select("dataset_name", "number_of_reviews", "engine"), order, "rank")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "dataset_name", "number_of_reviews", "engine")
 
 
 def comparison_matrix(profiles: DataFrame) -> DataFrame:
     """Formatted profiles ranked by corpus size, then name, then density."""
     formatted = format_profiles(profiles)
-    w = Window.orderBy(
+    order = [
         F.col("number_of_reviews").desc(),
         F.col("dataset_name").asc(),
         F.col("reviews_per_product").asc(),
-    )
-    return formatted.select(F.row_number().over(w).alias("rank"), *formatted.columns)
+    ]
+    ranked = global_positions(formatted, order, "rank")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), *formatted.columns)
 
 
 def approx_corpus_cardinalities(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -1,5 +1,5 @@
-"""Plan checks: Python runs only for page parsing, scans read only the needed
-columns, and per-group top-k keeps its group limit."""
+"""Plan checks: Python runs only for page parsing and block scoring, scans read
+only the needed columns, and per-group top-k keeps its group limit."""
 
 from __future__ import annotations
 
@@ -14,21 +14,35 @@ def plan(df) -> str:
 
 @pytest.mark.parametrize(
     "name",
-    ["complaint_alternatives", "cohort_scores", "trusted_opinions", "complaint_words", "dataset_profile", "word_cohort"],
+    [
+        "complaint_alternatives_trusted",
+        "cohort_scores",
+        "trusted_opinions",
+        "complaint_words",
+        "dataset_profile",
+        "word_cohort",
+    ],
 )
 def test_no_python_evaluation(spark, sf_small, name):
     text = plan(getattr(jobs, name)(spark, sf_small))
     assert "PythonUDF" not in text and "EvalPython" not in text and "MapInPandas" not in text
 
 
-def test_flagship_prunes_review_columns_and_limits_groups(spark, sf_small):
+def test_flagship_prunes_review_columns_and_scores_in_blocks(spark, sf_small):
     df = jobs.complaint_alternatives(spark, sf_small)
     df.collect()
     text = plan(df)
-    assert "WindowGroupLimit" in text
+    assert "FlatMapCoGroupsInPandas" in text
+    assert "EvalPython" not in text and "MapInPandas" not in text
     assert "ReadSchema: struct<asin:string,reviewText:string,reviewerID:string>" in text
 
 
+def test_per_group_top_k_keeps_its_group_limit(spark, sf_small):
+    df = jobs.trusted_opinions(spark, sf_small)
+    df.collect()
+    assert "WindowGroupLimit" in plan(df)
+
+
 def test_pages_use_one_arrow_pass(spark, sf_small):
     text = plan(jobs.page_reviews(spark, sf_small))
     assert text.count("MapInPandas") == 1
