@@ -151,16 +151,32 @@ def normalized_requests(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "asin", w.alias("w")).where(F.col("w").isNotNull() & (F.col("w") != ""))
 
 
-def cohort_rows(reviews: DataFrame, requests: DataFrame) -> DataFrame:
+MAX_INLINE_WORDS = 50000
+
+
+def _requested_words(keys: DataFrame, limit: int = MAX_INLINE_WORDS) -> list[str] | None:
+    """The distinct requested words when there are at most ``limit`` of them."""
+    words = keys.select("w").distinct()
+    found = words.limit(limit + 1).collect()
+    return None if len(found) > limit else [r.w for r in found]
+
+
+def cohort_rows(reviews: DataFrame, requests: DataFrame, inline_limit: int = MAX_INLINE_WORDS) -> DataFrame:
     """One row per (distinct requested product and word, matching reviews row).
 
-    A review matches when its body tokens contain the word exactly.
+    A review matches when its body tokens contain the word exactly. When the
+    requested vocabulary is small enough (at most ``inline_limit`` words, which
+    is checked), each body keeps only its requested words before the explode,
+    so long bodies do not turn into one row per word; otherwise every distinct
+    token is exploded and the join does the matching.
     """
     keys = normalized_requests(requests).select("asin", "w").distinct()
     rows = reviews.join(keys.select("asin").distinct(), "asin", "left_semi")
-    exploded = rows.select(
-        "asin", "reviewerID", F.explode(F.array_distinct(tokens("reviewText"))).alias("w")
-    )
+    body = tokens("reviewText")
+    words = _requested_words(keys, inline_limit)
+    if words is not None:
+        body = F.filter(body, lambda t: t.isin(words))
+    exploded = rows.select("asin", "reviewerID", F.explode(F.array_distinct(body)).alias("w"))
     return exploded.join(keys, ["asin", "w"], "inner")
 
 

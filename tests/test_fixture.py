@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from review_insights.operators import alternatives, catalog, profile, sampling, text, trust
+from review_insights.sources.tables import Corpus
 
 import fixture_rows as fx
 
@@ -114,3 +115,11 @@ def test_mean_vector_equals_mean_of_dot_products(reviews, products, spark):
     assert row.cohort_size == 2
     naive = (1.0 * 0.75 + 0.0 * 0.25 + 0.0 * 0.75 + 1.0 * 0.25) / 2
     assert row.score == pytest.approx(naive)
+
+
+def test_cohort_with_and_without_inline_words_agree(spark, odd_dir):
+    c = Corpus(spark, odd_dir)
+    inline = text.cohort_rows(c.reviews, c.complaint_requests)
+    joined = text.cohort_rows(c.reviews, c.complaint_requests, inline_limit=0)
+    assert inline.count() > 0
+    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
