@@ -7,7 +7,7 @@ through a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from review_insights.functions import leaf_category
@@ -136,8 +136,7 @@ def catalog_by_category(products: DataFrame, n: int | None = None) -> DataFrame:
     order = [F.col("category").asc_nulls_last(), F.col("asin").asc()]
     if n is not None:
         top = pairs.orderBy(*order).limit(n)
-        from pyspark.sql import Window
-
+        # The window sees at most n rows: the limit is planned first.
         return top.select(
             F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"), "asin", "category"
         )

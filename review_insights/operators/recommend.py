@@ -17,6 +17,7 @@ from review_insights.operators.sampling import (
     PREFERENCE_SEED,
     balance,
     preference_labels,
+    unit_sql,
     with_unit,
 )
 
@@ -50,11 +51,6 @@ def preference_split(reviews: DataFrame):
     return train, test
 
 
-def rmse(df: DataFrame, prediction: str = "prediction", label: str = "label"):
-    """Root mean squared error column expression over a DataFrame's rows."""
-    return F.sqrt(F.avg(F.pow(F.col(prediction) - F.col(label), 2)))
-
-
 def _baselines(train: DataFrame, test: DataFrame) -> DataFrame:
     """One row: mean label of the balanced and plain training part, and the
     test RMSE of each as a constant prediction."""
@@ -198,17 +194,11 @@ def recommender_report(reviews: DataFrame, rank: int = 24, max_iter: int = 15, r
     return report, export_factors(model, index)
 
 
-def unit_sql() -> str:
-    from review_insights.operators.sampling import unit_sql as u
-
-    return u(PREFERENCE_SEED)
-
-
 _LABELED = """(select reviewerID, asin, unixReviewTime, case when overall in (1, 2) then 0 else 1 end as label
   from reviews where overall is not null)"""
 
 _SPLIT_SQL = f"""
-l as (select *, {unit_sql()} as u from {_LABELED}),
+l as (select *, {unit_sql(PREFERENCE_SEED)} as u from {_LABELED}),
 tr as (select * from l where u < 0.6),
 te as (select * from l where u >= 0.8),
 b as (select count(*) filter (where label = 1) as pos, count(*) filter (where label = 0) as neg from tr),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_insights.functions import binary_label, unit_hash
+from review_insights.operators.text import CORPUS_SQL
 
 SENTIMENT_SEED = 5436
 PREFERENCE_SEED = 1800009193
@@ -85,20 +86,14 @@ def unit_sql(seed: int) -> str:
     )
 
 
-def corpus_sql() -> str:
-    from review_insights.operators.text import CORPUS_SQL
-
-    return CORPUS_SQL
-
-
 HASH_SPLIT_SQL = f"""
-with c as ({corpus_sql()})
+with c as ({CORPUS_SQL})
 select reviewerID, asin, unixReviewTime, {unit_sql(SENTIMENT_SEED)} as u,
        case when {unit_sql(SENTIMENT_SEED)} < 0.8 then 'train' else 'test' end as part
 from c
 """
 
-_TRAIN_SQL = f"(select * from ({corpus_sql()}) where {unit_sql(SENTIMENT_SEED)} < 0.8)"
+_TRAIN_SQL = f"(select * from ({CORPUS_SQL}) where {unit_sql(SENTIMENT_SEED)} < 0.8)"
 
 _BALANCE_SQL = f"""
 b as (select count(*) filter (where label = 1) as positives, count(*) filter (where label = 0) as negatives

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from review_insights.functions import utc_month_start
-from review_insights.operators.catalog import complete_leaves
+from review_insights.operators.catalog import LEAF_SQL, complete_leaves
 from review_insights.operators.profile import with_department
 from review_insights.schemas import REVIEWS
 
@@ -78,14 +78,8 @@ def duplicate_review_report(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _leaf_sql() -> str:
-    from review_insights.operators.catalog import LEAF_SQL
-
-    return LEAF_SQL
-
-
 REVIEWER_CATEGORY_AFFINITY_SQL = f"""
-with leaf as (select asin, min({_leaf_sql()}) as category from products
+with leaf as (select asin, min({LEAF_SQL}) as category from products
               where categories is not null and related is not null group by asin),
 c as (select reviewerID, category, count(*) as n_reviews, avg(overall) as mean_rating
       from reviews join leaf using (asin) where category is not null group by 1, 2),
