@@ -2,7 +2,9 @@
 
 from review_insights.functions.columns import (
     binary_label,
+    class_probability,
     collapse_whitespace,
+    confidence,
     dataset_name,
     dot,
     has_letter,
@@ -19,7 +21,9 @@ from review_insights.functions.columns import (
 
 __all__ = [
     "binary_label",
+    "class_probability",
     "collapse_whitespace",
+    "confidence",
     "dataset_name",
     "dot",
     "has_letter",

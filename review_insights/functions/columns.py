@@ -108,6 +108,20 @@ def dot(a: Column | str, b: Column | str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda acc, v: acc + v)
 
 
+def class_probability(probabilities: Column | str, index: int) -> Column:
+    """Item ``index`` of a class-probability vector (0 negative, 1 positive)."""
+    from pyspark.ml.functions import vector_to_array
+
+    return vector_to_array(_col(probabilities))[index]
+
+
+def confidence(probabilities: Column | str) -> Column:
+    """The largest class probability of a probability vector."""
+    from pyspark.ml.functions import vector_to_array
+
+    return F.array_max(vector_to_array(_col(probabilities)))
+
+
 def collapse_whitespace(text: Column | str) -> Column:
     """Squeeze whitespace runs to one space and trim both ends."""
     squeezed = F.regexp_replace(_col(text), r"(?U)[\s\x{1c}-\x{1f}]+", " ")

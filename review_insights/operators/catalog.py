@@ -42,9 +42,11 @@ def product_details(products: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def product_categories(products: DataFrame) -> DataFrame:
-    """Leaf category (last item of the first path) of each distinct product."""
-    return products.groupBy("asin").agg(F.min(leaf_category("categories")).alias("category"))
+def product_categories(products: DataFrame, category: str | None = None) -> DataFrame:
+    """Leaf category (last item of the first path) of each distinct product;
+    with ``category``, only the members of that leaf."""
+    leaves = products.groupBy("asin").agg(F.min(leaf_category("categories")).alias("category"))
+    return leaves if category is None else leaves.where(F.col("category") == category)
 
 
 def complete_leaves(products: DataFrame) -> DataFrame:

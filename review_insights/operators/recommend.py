@@ -30,6 +30,12 @@ def factors_of(factors: DataFrame, kind: str, id_col: str) -> DataFrame:
     return factors.where(F.col("kind") == kind).select(F.col("subject_id").alias(id_col), "features")
 
 
+def drop_cold(predictions: DataFrame, prediction: str = "prediction") -> DataFrame:
+    """Remove predictions that are NaN or null, which come from ids unseen in training."""
+    p = F.col(prediction)
+    return predictions.where(p.isNotNull() & ~F.isnan(p))
+
+
 def predict_preferences(reviews: DataFrame, factors: DataFrame) -> DataFrame:
     """Dot product of reviewer and product factors for every rated review whose
     two ids both have factors; rows with an unseen id are left out."""

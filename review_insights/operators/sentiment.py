@@ -11,11 +11,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from review_insights.functions import tokens
+from review_insights.functions import class_probability, letters_only, tokens
 from review_insights.operators.sampling import SENTIMENT_SEED, balance, class_balance, test_part, train_part
 from review_insights.operators.text import sentiment_corpus, top_and_bottom
 from review_insights.operators.trust import product_popularity, requested_products
@@ -64,7 +63,7 @@ def fit_sentiment(corpus: DataFrame, **params) -> PipelineModel:
 def score(model: PipelineModel, df: DataFrame, text_col: str = "summary") -> DataFrame:
     """Add ``pos_prob``, the predicted probability of a positive summary."""
     scored = model.transform(df.withColumnRenamed(text_col, "summary") if text_col != "summary" else df)
-    out = scored.withColumn("pos_prob", vector_to_array(F.col("_probability"))[1])
+    out = scored.withColumn("pos_prob", class_probability("_probability", 1))
     return out.drop("_words", "_terms", "_tf", "_features", "_probability", "_raw", "_prediction")
 
 
@@ -108,13 +107,17 @@ def unbalanced_model(reviews: DataFrame) -> PipelineModel:
     return fit_sentiment(sentiment_corpus(reviews))
 
 
-def summary_scores(reviews: DataFrame, requests: DataFrame, model: PipelineModel | None = None) -> DataFrame:
-    """Positive probability of every raw summary of the requested products."""
+def summary_scores(
+    reviews: DataFrame, requests: DataFrame, model: PipelineModel | None = None, clean: bool = False
+) -> DataFrame:
+    """Positive probability of every summary of the requested products, scored
+    raw unless ``clean`` applies the training corpus's letters-only cleaning."""
     model = model or unbalanced_model(reviews)
     rows = reviews.join(requested_products(requests), "asin", "left_semi").where(F.col("summary").isNotNull())
-    return score(model, rows.select("asin", "reviewerID", "overall", "summary")).select(
-        "asin", "reviewerID", "overall", "summary", "pos_prob"
-    )
+    text = letters_only("summary") if clean else F.col("summary")
+    rows = rows.select("asin", "reviewerID", "overall", F.col("summary").alias("_original"), text.alias("summary"))
+    scored = score(model, rows)
+    return scored.select("asin", "reviewerID", "overall", F.col("_original").alias("summary"), "pos_prob")
 
 
 def sentiment_report(reviews: DataFrame, model_path: str | None = None):

@@ -139,10 +139,12 @@ def top_and_bottom(scored: DataFrame, k: int) -> DataFrame:
     return pos.unionByName(neg).drop("r")
 
 
-def review_tokens(reviews: DataFrame, requests: DataFrame) -> DataFrame:
-    """Body tokens of each reviews row of the requested products."""
+def review_tokens(reviews: DataFrame, requests: DataFrame, clean: bool = False) -> DataFrame:
+    """Body tokens of each reviews row of the requested products; ``clean``
+    first deletes everything but ASCII letters and whitespace."""
     rows = reviews.join(requested_products(requests), "asin", "left_semi")
-    return rows.select("reviewerID", "asin", tokens("reviewText").alias("tokens"))
+    body = letters_only("reviewText") if clean else F.col("reviewText")
+    return rows.select("reviewerID", "asin", tokens(body).alias("tokens"))
 
 
 def normalized_requests(requests: DataFrame) -> DataFrame:

@@ -1,0 +1,48 @@
+"""Readers for department files as they are published: JSON lines, often gzip.
+
+Review files are ``reviews_<Department>_5.json.gz`` and product files
+``meta_<Department>.json.gz``. Both are read with fixed schemas; product lines
+may be written with single quotes. A folder of many departments is one scan:
+each row keeps the name of the file it came from, and so its department.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from review_insights.functions import dataset_name
+from review_insights.schemas import RAW_PRODUCT, RAW_REVIEW
+
+CORRUPT = "_corrupt_record"
+
+
+def _with_file(df: DataFrame) -> DataFrame:
+    return df.withColumn("source_file", F.col("_metadata.file_name"))
+
+
+def read_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """Review JSON lines (one file, a folder or a glob) in the stored table layout."""
+    raw = spark.read.schema(RAW_REVIEW).option("mode", "PERMISSIVE").json(path)
+    return _with_file(raw).select(*RAW_REVIEW.fieldNames(), "source_file")
+
+
+def read_products(spark: SparkSession, path: str) -> DataFrame:
+    """Product lines, JSON or single-quoted; unreadable lines keep their text in
+    ``_corrupt_record`` with every other field null."""
+    schema = T.StructType(RAW_PRODUCT.fields + [T.StructField(CORRUPT, T.StringType())])
+    raw = (
+        spark.read.schema(schema)
+        .option("allowSingleQuotes", "true")
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT)
+        .json(path)
+    )
+    return _with_file(raw)
+
+
+def read_datasets(spark: SparkSession, folder: str, pattern: str = "reviews_*_5.json*") -> DataFrame:
+    """Every review file of a folder in one scan, tagged with its department."""
+    reviews = read_reviews(spark, f"{folder.rstrip('/')}/{pattern}")
+    return reviews.withColumn("dataset_name", dataset_name("source_file"))
