@@ -38,9 +38,9 @@ def _emit(df, out: str | None, fmt: str, rows: int) -> None:
     if out is None:
         df.show(rows, truncate=80)
     elif fmt == "csv":
-        df.write.mode("overwrite").option("header", "true").csv(out)
+        df.write.option("header", "true").csv(out)
     else:
-        df.write.mode("overwrite").parquet(out)
+        df.write.parquet(out)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -89,7 +89,7 @@ def sentiment_model_fit(reviews: DataFrame, model_path: str | None = None):
     """
     model, corpus, _ = balanced_model(reviews)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
     test = test_part(corpus, SENTIMENT_SEED)
     return score(model, test).select("reviewerID", "asin", "unixReviewTime", "label", "pos_prob")
 
@@ -127,7 +127,7 @@ def sentiment_report(reviews: DataFrame, model_path: str | None = None):
     """
     model, corpus, train = balanced_model(reviews)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.save(model_path)
     auc = roc_auc(score(model, test_part(corpus, SENTIMENT_SEED)))
     b = class_balance(train)
     pos, neg, k = F.col("positives"), F.col("negatives"), F.col("k")

@@ -287,14 +287,14 @@ def preference_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     Parquet table under the checkpoint folder."""
     model, index, _, _ = recommend.train_preference_model(Corpus(spark, data_dir).reviews)
     path = new_folder(spark, "preference-factors")
-    recommend.export_factors(model, index).write.mode("overwrite").parquet(path)
+    recommend.export_factors(model, index).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def recommender_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model RMSE next to constant baselines; the factors are saved as a table."""
     report, factors = recommend.recommender_report(Corpus(spark, data_dir).reviews)
-    factors.write.mode("overwrite").parquet(new_folder(spark, "preference-factors"))
+    factors.write.parquet(new_folder(spark, "preference-factors"))
     return report
 
 
@@ -318,7 +318,7 @@ def sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baselines and AUC; the model and the lexicon table are saved."""
     folder = new_folder(spark, "sentiment-report")
     report, lexicon = sentiment.sentiment_report(Corpus(spark, data_dir).reviews, f"{folder}/model")
-    lexicon.write.mode("overwrite").parquet(f"{folder}/lexicon")
+    lexicon.write.parquet(f"{folder}/lexicon")
     return report
 
 
@@ -355,10 +355,10 @@ def page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     failure tables; returns one summary row per page from the written tables."""
     folder = new_folder(spark, "page-extraction")
     parsed = cut_lineage(_parsed_pages(spark, data_dir))
-    pages.page_products(parsed).write.mode("overwrite").parquet(f"{folder}/products")
+    pages.page_products(parsed).write.parquet(f"{folder}/products")
     reviews = pages.page_reviews(parsed).join(pages.page_review_text(parsed), ["page_id", "pos"], "left")
-    reviews.write.mode("overwrite").parquet(f"{folder}/reviews")
-    pages.page_failures(parsed).write.mode("overwrite").parquet(f"{folder}/failures")
+    reviews.write.parquet(f"{folder}/reviews")
+    pages.page_failures(parsed).write.parquet(f"{folder}/failures")
     products = spark.read.parquet(f"{folder}/products")
     counts = spark.read.parquet(f"{folder}/reviews").groupBy("page_id").agg(F.count(F.lit(1)).alias("n_reviews"))
     failures = spark.read.parquet(f"{folder}/failures")

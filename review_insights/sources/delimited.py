@@ -46,7 +46,7 @@ def sanitized(reviews: DataFrame, enabled: bool = True) -> DataFrame:
 def export_delimited(reviews: DataFrame, path: str, sanitize_text: bool = True) -> None:
     """Write the nine raw review fields as pipe-delimited CSV with a header."""
     out = sanitized(reviews, sanitize_text).withColumn("helpful", F.to_json("helpful"))
-    out.select(*RAW_REVIEW_FIELDS).write.mode("overwrite").options(**CSV_OPTIONS).option(
+    out.select(*RAW_REVIEW_FIELDS).write.options(**CSV_OPTIONS).option(
         "quoteAll", "false"
     ).csv(path)
 

@@ -110,9 +110,9 @@ def ingest_raw_feed(feed: DataFrame, out_dir: str) -> DataFrame:
     spark = feed.sparkSession
     reviews, bad_reviews = parse_review_lines(feed)
     products, bad_meta = parse_meta_lines(feed)
-    reviews.write.mode("overwrite").partitionBy("dataset").parquet(f"{out_dir}/reviews")
-    bad_reviews.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    bad_meta.write.mode("overwrite").parquet(f"{out_dir}/meta_quarantine")
-    products.write.mode("overwrite").parquet(f"{out_dir}/products")
+    reviews.write.partitionBy("dataset").parquet(f"{out_dir}/reviews")
+    bad_reviews.write.parquet(f"{out_dir}/quarantine")
+    bad_meta.write.parquet(f"{out_dir}/meta_quarantine")
+    products.write.parquet(f"{out_dir}/products")
     stored = spark.read.schema(INGESTED_REVIEW).parquet(f"{out_dir}/reviews")
     return stored.select(*INGESTED_REVIEW.fieldNames())

@@ -9,7 +9,7 @@ from review_insights.schemas import FORMATTED_PROFILE, PROFILE
 
 def write_profiles(profiles: DataFrame, path: str) -> None:
     """Write a metrics table as CSV with a header (one file per task)."""
-    profiles.write.mode("overwrite").option("header", "true").csv(path)
+    profiles.write.option("header", "true").csv(path)
 
 
 def read_profiles(spark: SparkSession, path: str, formatted: bool = False) -> DataFrame:

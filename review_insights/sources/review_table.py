@@ -8,6 +8,8 @@ popular product over several files.
 
 from __future__ import annotations
 
+import time
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,7 +18,6 @@ from pyspark.sql import types as T
 
 from review_insights.functions import dataset_name
 from review_insights.schemas import REVIEWS
-from review_insights.workspace import cut_lineage
 
 REVIEW_TABLE = T.StructType(
     [
@@ -55,67 +56,96 @@ def canonical_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def save_review_table(reviews: DataFrame, name: str, path: str) -> DataFrame:
-    """Replace table ``name`` (stored at ``path``) with the canonical reviews.
+    """Point table ``name`` at a new copy of the canonical reviews stored at ``path``.
 
     Rows are range-partitioned by (dataset, asin, time) and sorted by product
-    and time within each file. A rerun overwrites the table, never adds to it.
+    and time within each file. ``path`` must be new: nothing there is replaced.
+    A rerun writes a new copy and replaces only the table's definition, so the
+    table never holds a row twice. An existing managed table of that name is
+    refused rather than dropped, since dropping it would delete its data.
     """
     spark = reviews.sparkSession
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType.upper() == "MANAGED":
+            raise ValueError(f"{name} is a managed table; choose another name")
+        spark.sql(f"DROP TABLE {name}")
     rows = canonical_reviews(reviews)
     clustered = rows.repartitionByRange("dataset", "asin", "review_ts", "reviewer_id").sortWithinPartitions(
         "asin", "review_ts"
     )
-    (
-        clustered.write.mode("overwrite")
-        .format("parquet")
-        .partitionBy("dataset")
-        .option("path", path)
-        .saveAsTable(name)
-    )
-    spark.catalog.refreshTable(name)
+    clustered.write.format("parquet").partitionBy("dataset").option("path", path).saveAsTable(name)
     return spark.table(name).select(*REVIEW_TABLE.fieldNames())
 
 
 BATCH_COL = "_batch"
+ATTEMPT_COL = "_attempt"
+
+_COMMITS = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("committed_at_ns", T.LongType()),
+    ]
+)
+_STORED = T.StructType(
+    REVIEWS.fields + [T.StructField(BATCH_COL, T.LongType()), T.StructField(ATTEMPT_COL, T.StringType())]
+)
 
 
 def _same_row(left: DataFrame, right: DataFrame, cols):
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
+def _committed(spark, table_path: str) -> DataFrame | None:
+    """Rows of the latest committed attempt of every delivery, or None when
+    nothing has been committed yet."""
+    try:
+        commits = spark.read.schema(_COMMITS).parquet(f"{table_path}/commits")
+        commits.limit(1).collect()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+    latest = commits.groupBy("batch_id").agg(F.max_by("attempt", "committed_at_ns").alias("attempt"))
+    data = spark.read.schema(_STORED).parquet(f"{table_path}/data")
+    keep = (data[BATCH_COL] == latest["batch_id"]) & (data[ATTEMPT_COL] == latest["attempt"])
+    # One row per delivery, so the commit list is small enough to broadcast.
+    return data.join(F.broadcast(latest), keep, "left_semi")
+
+
 def merge_reviews(batch: DataFrame, table_path: str, batch_id: int) -> None:
     """Merge one delivery of raw review rows into the stored table at ``table_path``.
 
-    The table keeps one row per distinct full row. Each delivery is written as
-    its own partition, replaced as a whole when the same ``batch_id`` runs
-    again, and holds only rows absent from every other delivery. Rerunning a
-    batch, or restarting a stopped run from any batch, therefore neither loses
-    nor doubles a row.
+    The table keeps one row per distinct full row. A delivery is written as a new
+    attempt folder holding only rows absent from every other delivery, and then
+    recorded in the table's commit log; readers see the latest committed attempt
+    of each delivery. Rerunning a delivery, or restarting a stopped run from any
+    delivery, therefore neither loses nor doubles a row, and no file is removed.
     """
     spark = batch.sparkSession
     cols = REVIEWS.fieldNames()
     incoming = batch.select(*cols).dropDuplicates()
-    try:
-        stored = spark.read.schema(T.StructType(REVIEWS.fields + [T.StructField(BATCH_COL, T.LongType())])).parquet(
-            table_path
-        )
-        others = stored.where(F.col(BATCH_COL) != F.lit(batch_id)).select(*cols)
-        # Materialized before the write, which replaces a partition of the
-        # very table the comparison reads.
-        fresh = cut_lineage(incoming.join(others, _same_row(incoming, others, cols), "left_anti"))
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    stored = _committed(spark, table_path)
+    if stored is None:
         fresh = incoming
+    else:
+        others = stored.where(F.col(BATCH_COL) != F.lit(batch_id)).select(*cols)
+        fresh = incoming.join(others, _same_row(incoming, others, cols), "left_anti")
+    attempt = uuid.uuid4().hex
     (
         fresh.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COL)
-        .parquet(table_path)
+        .withColumn(ATTEMPT_COL, F.lit(attempt))
+        .write.mode("append")
+        .partitionBy(BATCH_COL, ATTEMPT_COL)
+        .parquet(f"{table_path}/data")
     )
+    commit = spark.createDataFrame([(int(batch_id), attempt, time.time_ns())], _COMMITS)
+    commit.coalesce(1).write.mode("append").parquet(f"{table_path}/commits")
 
 
 def read_merged(spark, table_path: str) -> DataFrame:
-    """The stored review table without its delivery column."""
-    return spark.read.schema(REVIEWS).parquet(table_path).select(*REVIEWS.fieldNames())
+    """The stored review table: every committed row, without bookkeeping columns."""
+    stored = _committed(spark, table_path)
+    if stored is None:
+        return spark.createDataFrame([], REVIEWS)
+    return stored.select(*REVIEWS.fieldNames())

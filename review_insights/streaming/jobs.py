@@ -6,9 +6,9 @@ Jobs run with the ``availableNow`` trigger: they process everything that has
 landed, in bounded micro-batches, and stop. A scheduler runs them again later.
 
 Aggregates that are updated in place (per reviewer, per product and month) are
-upserted through a merge-on-read log: each micro-batch writes the new totals of
-the keys it changed into its own partition, replaced whole if the batch is
-replayed, and the current table is the latest row of each key.
+upserted through a merge-on-read log: each micro-batch appends the new totals of
+the keys it changed under its batch id, and the current table is the newest row
+of each key.
 """
 
 from __future__ import annotations
@@ -38,16 +38,17 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def upsert_log_writer(log_dir: str):
-    """A ``foreachBatch`` function writing each micro-batch to its own partition."""
+    """A ``foreachBatch`` function appending each micro-batch under its batch id.
+
+    A micro-batch replayed after a restart appends the same totals again under
+    the same id; readers keep one newest row per key, so the repeat changes
+    nothing and no earlier file is ever removed.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH_COL)
-            .parquet(log_dir)
-        )
+        batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(
+            BATCH_COL
+        ).parquet(log_dir)
 
     return write
 
