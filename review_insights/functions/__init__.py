@@ -8,6 +8,7 @@ from review_insights.functions.columns import (
     dataset_name,
     dot,
     has_letter,
+    has_token,
     helpfulness,
     leaf_category,
     letters_only,
@@ -27,6 +28,7 @@ __all__ = [
     "dataset_name",
     "dot",
     "has_letter",
+    "has_token",
     "helpfulness",
     "leaf_category",
     "letters_only",

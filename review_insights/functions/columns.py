@@ -58,6 +58,12 @@ def tokens(text: Column | str) -> Column:
     return F.coalesce(pieces, F.array().cast("array<string>"))
 
 
+def has_token(token_array: Column | str, word: Column | str) -> Column:
+    """True when the token array holds ``word`` exactly (no trimming or case folding)."""
+    w = F.lit(word) if isinstance(word, str) else word
+    return F.array_contains(_col(token_array), w)
+
+
 def token_count(text: Column | str) -> Column:
     """Number of whitespace-separated non-empty pieces; 0 for null text."""
     return F.size(tokens(text))

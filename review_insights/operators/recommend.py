@@ -57,6 +57,16 @@ def preference_split(reviews: DataFrame):
     return train, test
 
 
+def rmse(predictions: DataFrame, prediction: str = "prediction", label: str = "label") -> DataFrame:
+    """One row: ``n`` scored rows and their root mean squared error against the
+    label, after dropping cold (NaN or null) predictions."""
+    scored = drop_cold(predictions, prediction)
+    return scored.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sqrt(F.avg(F.pow(F.col(prediction) - F.col(label), 2))).alias("rmse"),
+    )
+
+
 def _baselines(train: DataFrame, test: DataFrame) -> DataFrame:
     """One row: mean label of the balanced and plain training part, and the
     test RMSE of each as a constant prediction."""
@@ -181,10 +191,9 @@ def recommender_report(reviews: DataFrame, rank: int = 24, max_iter: int = 15, r
     """
     model, index, train, test = train_preference_model(reviews, rank, max_iter, reg)
     scored = model.transform(_indexed(test, index).select("user", "item", "label"))
-    m = scored.agg(
-        F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("label"), 2))).alias("model_rmse"),
-        F.count(F.lit(1)).cast("double").alias("n_test_scored"),
-    ).withColumn("_one", F.lit(1))
+    m = rmse(scored).select(
+        F.col("rmse").alias("model_rmse"), F.col("n").cast("double").alias("n_test_scored"), F.lit(1).alias("_one")
+    )
     b = _baselines(train, test).withColumn("_one", F.lit(1))
     wide = m.join(F.broadcast(b), "_one")
     report = wide.select(

@@ -51,6 +51,12 @@ def sentiment_pipeline(
     )
 
 
+def drop_stop_words(df: DataFrame, input_col: str = "tokens", output_col: str = "terms") -> DataFrame:
+    """Remove MLlib's default English stop words from a token array column;
+    repeated words and their order are kept."""
+    return StopWordsRemover(inputCol=input_col, outputCol=output_col).transform(df)
+
+
 def fit_sentiment(corpus: DataFrame, **params) -> PipelineModel:
     """Fit the classifier on labeled summaries (``summary``, ``label``)."""
     rows = corpus.select("summary", F.col("label").cast("double").alias("label")).persist()

@@ -10,6 +10,7 @@ from review_insights.functions import (
     binary_label,
     dataset_name,
     dot,
+    has_token,
     helpfulness,
     leaf_category,
     letters_only,
@@ -84,3 +85,24 @@ def test_unit_hash_matches_duckdb(spark):
     expected = [r[0] for r in con.sql(f"select {unit_sql(5436)} from t").fetchall()]
     assert got == pytest.approx(expected, abs=0, rel=1e-15)
     assert all(0 <= u < 1 for u in got)
+
+
+def test_has_token_is_exact(spark):
+    df = spark.createDataFrame([(["noisy,", "fan"],)], "t array<string>")
+    row = df.select(has_token("t", "noisy").alias("a"), has_token("t", "noisy,").alias("b")).first()
+    assert (row.a, row.b) == (False, True)
+
+
+def test_rmse_drops_cold_predictions(spark):
+    from review_insights.operators.recommend import rmse
+
+    df = spark.createDataFrame([(1.0, 1), (0.0, 1), (float("nan"), 0), (None, 0)], "prediction double, label int")
+    (row,) = rmse(df).collect()
+    assert row.n == 2 and row.rmse == pytest.approx((0.5) ** 0.5)
+
+
+def test_drop_stop_words_keeps_repeats(spark):
+    from review_insights.operators.sentiment import drop_stop_words
+
+    df = spark.createDataFrame([(["not", "a", "great", "great", "fan"],)], "tokens array<string>")
+    assert drop_stop_words(df).first().terms == ["great", "great", "fan"]
