@@ -1,4 +1,4 @@
-"""Each relational job against its DuckDB reference SQL, on two corpora: a
+"""Each relational job against DuckDB SQL stating its result, on two corpora: a
 regular one and a small one full of nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -78,7 +78,7 @@ PLACES = {"cohort_scores": 5, "complaint_alternatives": 5, "complaint_alternativ
 
 @pytest.mark.parametrize("corpus", ["sf_small", "odd_dir"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, request, corpus, name):
+def test_job_matches_its_sql(spark, request, corpus, name):
     data_dir = request.getfixturevalue(corpus)
     df = getattr(jobs, name)(spark, data_dir)
     expected = duck(data_dir).sql(CASES[name])
@@ -87,7 +87,7 @@ def test_job_matches_reference_sql(spark, request, corpus, name):
     assert bag(df.collect(), places) == bag(expected.fetchall(), places)
 
 
-def test_stream_reference_sql_equals_batch_jobs(spark, sf_small):
+def test_stream_sql_equals_batch_jobs(spark, sf_small):
     con = duck(sf_small)
     profile_rows = con.sql(stream_sql.STREAM_DATASET_PROFILE_SQL).fetchall()
     assert bag(profile_rows) == bag(jobs.dataset_profile(spark, sf_small).collect())
