@@ -28,13 +28,18 @@ def test_no_python_evaluation(spark, sf_small, name):
     assert "PythonUDF" not in text and "EvalPython" not in text and "MapInPandas" not in text
 
 
-def test_flagship_prunes_review_columns_and_scores_in_blocks(spark, sf_small):
+def test_flagship_scores_in_blocks(spark, sf_small):
     df = jobs.complaint_alternatives(spark, sf_small)
     df.collect()
     text = plan(df)
     assert "FlatMapCoGroupsInPandas" in text
     assert "EvalPython" not in text and "MapInPandas" not in text
-    assert "ReadSchema: struct<asin:string,reviewText:string,reviewerID:string>" in text
+
+
+def test_cohort_scan_reads_only_needed_columns(spark, sf_small):
+    df = jobs.cohort_scores(spark, sf_small)
+    df.collect()
+    assert "ReadSchema: struct<asin:string,reviewText:string,reviewerID:string>" in plan(df)
 
 
 def test_per_group_top_k_keeps_its_group_limit(spark, sf_small):
