@@ -60,6 +60,23 @@ def product_rating_trend(reviews: DataFrame, min_months: int = 3) -> DataFrame:
     )
 
 
+def department_monthly_profile(reviews: DataFrame) -> DataFrame:
+    """The department profile per UTC calendar month of review time: rows, star
+    shares (null ratings in the denominator) and both densities."""
+    month = utc_month_start("unixReviewTime").alias("month")
+    n = F.count(F.lit(1))
+    return (
+        with_department(reviews)
+        .groupBy("dataset_name", month)
+        .agg(
+            n.alias("n_reviews"),
+            *[(F.count_if(F.col("overall") == float(k)) / n).alias(f"share_{k}") for k in range(1, 6)],
+            F.try_divide(n, F.count_distinct("asin")).cast("double").alias("reviews_per_product"),
+            F.try_divide(n, F.count_distinct("reviewerID")).cast("double").alias("reviews_per_reviewer"),
+        )
+    )
+
+
 def duplicate_review_report(reviews: DataFrame) -> DataFrame:
     """Per department: rows, distinct full rows, repeated rows, and reviewer and
     product pairs that carry more than one distinct review."""
@@ -97,6 +114,20 @@ select asin, count(*) as n_months, min(month) as first_month, max(month) as last
 from m group by asin having count(*) >= 3
 """
 
+DEPARTMENT_MONTHLY_PROFILE_SQL = """
+select replace(regexp_extract(source_file, '^reviews_(.*?)_5\\.', 1), '_', ' ') as dataset_name,
+       date_trunc('month', make_timestamp(unixReviewTime * 1000000)) as month,
+       count(*) as n_reviews,
+       count(*) filter (where overall = 1) / count(*) as share_1,
+       count(*) filter (where overall = 2) / count(*) as share_2,
+       count(*) filter (where overall = 3) / count(*) as share_3,
+       count(*) filter (where overall = 4) / count(*) as share_4,
+       count(*) filter (where overall = 5) / count(*) as share_5,
+       count(*) / nullif(count(distinct asin), 0) as reviews_per_product,
+       count(*) / nullif(count(distinct reviewerID), 0) as reviews_per_reviewer
+from reviews group by 1, 2
+"""
+
 DUPLICATE_REVIEW_REPORT_SQL = """
 with d as (select *, count(*) as copies from reviews group by all),
 p as (select replace(regexp_extract(source_file, '^reviews_(.*?)_5\\.', 1), '_', ' ') as dataset_name,

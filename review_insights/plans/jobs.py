@@ -419,5 +419,9 @@ def product_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.product_rating_trend(Corpus(spark, data_dir).reviews)
 
 
+def department_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.department_monthly_profile(Corpus(spark, data_dir).reviews)
+
+
 def duplicate_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.duplicate_review_report(Corpus(spark, data_dir).reviews)

@@ -69,6 +69,7 @@ CASES = {
     "reviewer_category_affinity": trends.REVIEWER_CATEGORY_AFFINITY_SQL,
     "product_rating_trend": trends.PRODUCT_RATING_TREND_SQL,
     "duplicate_review_report": trends.DUPLICATE_REVIEW_REPORT_SQL,
+    "department_monthly_profile": trends.DEPARTMENT_MONTHLY_PROFILE_SQL,
 }
 
 # Scores that are means of float products may differ in the last places
