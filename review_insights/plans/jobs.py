@@ -275,6 +275,13 @@ def complaint_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     return alternatives.complaint_alternatives(c.reviews, c.products, c.taste_factors, c.complaint_requests)
 
 
+def complaint_alternatives_by_expertise(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Corpus(spark, data_dir)
+    return alternatives.complaint_alternatives_by_expertise(
+        c.reviews, c.products, c.taste_factors, c.complaint_requests
+    )
+
+
 def complaint_alternatives_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Corpus(spark, data_dir)
     return alternatives.complaint_alternatives_trusted(

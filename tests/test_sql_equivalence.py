@@ -70,11 +70,17 @@ CASES = {
     "product_rating_trend": trends.PRODUCT_RATING_TREND_SQL,
     "duplicate_review_report": trends.DUPLICATE_REVIEW_REPORT_SQL,
     "department_monthly_profile": trends.DEPARTMENT_MONTHLY_PROFILE_SQL,
+    "complaint_alternatives_by_expertise": alternatives.COMPLAINT_ALTERNATIVES_BY_EXPERTISE_SQL,
 }
 
 # Scores that are means of float products may differ in the last places
 # between the two engines; compare them to 5 places.
-PLACES = {"cohort_scores": 5, "complaint_alternatives": 5, "complaint_alternatives_trusted": 5}
+PLACES = {
+    "cohort_scores": 5,
+    "complaint_alternatives": 5,
+    "complaint_alternatives_trusted": 5,
+    "complaint_alternatives_by_expertise": 5,
+}
 
 
 @pytest.mark.parametrize("corpus", ["sf_small", "odd_dir"])
