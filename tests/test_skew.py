@@ -1,8 +1,8 @@
-"""Jobs stay exact when one product holds a third of all reviews.
+"""Jobs stay exact when one product, or one reviewer, holds a third of all reviews.
 
-The skewed corpus is derived here from the small test corpus: the most reviewed
-product's rows are repeated, with shifted review times, until they make up a
-third of the table. It is made up for the test.
+Each skewed corpus is derived here from the small test corpus: the busiest
+product's (or reviewer's) rows are repeated, with shifted review times, until
+they make up a third of the table. It is made up for the test.
 """
 
 from __future__ import annotations
@@ -32,34 +32,37 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def skewed_dir(spark, sf_small):
+@pytest.fixture(scope="module", params=["asin", "reviewerID"])
+def skewed_dir(spark, sf_small, request):
+    key = request.param
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for t in TABLES:
         if t != "reviews":
             shutil.copy(os.path.join(sf_small, f"{t}.parquet"), os.path.join(folder, f"{t}.parquet"))
     reviews = Corpus(spark, sf_small).reviews
     total = reviews.count()
-    hot = trust.top_product(reviews).first().asin
-    hot_rows = reviews.where(F.col("asin") == hot)
+    hot = reviews.groupBy(key).count().orderBy(F.col("count").desc(), F.col(key)).first()[key]
+    hot_rows = reviews.where(F.col(key) == hot)
     copies = max(1, (total // 2) // max(hot_rows.count(), 1))
     extra = hot_rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).withColumn(
         "unixReviewTime", F.col("unixReviewTime") + F.col("copy") * 86400
     ).drop("copy")
     skewed = reviews.unionByName(extra)
-    skewed.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "reviews.parquet"))
-    return folder
+    skewed.coalesce(1).write.parquet(os.path.join(folder, "reviews.parquet"))
+    return folder, key
 
 
-def test_hot_product_holds_a_third(spark, skewed_dir):
-    reviews = Corpus(spark, skewed_dir).reviews
-    top = trust.top_product(reviews).first()
-    assert top.n_reviews * 3 >= reviews.count()
+def test_hot_key_holds_a_third(spark, skewed_dir):
+    folder, key = skewed_dir
+    reviews = Corpus(spark, folder).reviews
+    top = reviews.groupBy(key).count().agg(F.max("count")).first()[0]
+    assert top * 3 >= reviews.count()
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_exact_under_skew(spark, skewed_dir, name):
-    df = getattr(jobs, name)(spark, skewed_dir)
-    expected = duck(skewed_dir).sql(CASES[name])
+    folder, _ = skewed_dir
+    df = getattr(jobs, name)(spark, folder)
+    expected = duck(folder).sql(CASES[name])
     places = 5 if "alternatives" in name else 6
     assert bag(df.collect(), places) == bag(expected.fetchall(), places)
