@@ -42,3 +42,38 @@ def test_global_positions_equal_row_number(spark, rows, parts):
     w = Window.partitionBy("g").orderBy(*order)
     expected = df.select("g", "n", "id", (F.row_number().over(w) - 1).alias("pos"))
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+# Characters with the Unicode White_Space property.
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+TEXT = st.text(alphabet=st.sampled_from(list("aBcZ,.!'09éÉ👍|") + list(WHITE_SPACE)), max_size=30)
+
+
+def python_tokens(text):
+    if text is None:
+        return []
+    pieces, word = [], ""
+    for ch in text.lower():
+        if ch in WHITE_SPACE:
+            if word:
+                pieces.append(word)
+            word = ""
+        else:
+            word += ch
+    return pieces + ([word] if word else [])
+
+
+def python_letters_only(text):
+    return "".join(ch for ch in text if ("a" <= ch <= "z") or ("A" <= ch <= "Z") or ch in " \t\n\x0b\x0c\r")
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), TEXT), min_size=1, max_size=20))
+def test_tokens_split_on_unicode_whitespace(spark, texts):
+    from review_insights.functions import letters_only, tokens
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(tokens("t").alias("k"), letters_only("t").alias("c")).collect()
+    for text, row in zip(texts, rows):
+        assert row.k == python_tokens(text)
+        assert row.c == (None if text is None else python_letters_only(text))
