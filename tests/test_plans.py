@@ -51,3 +51,22 @@ def test_per_group_top_k_keeps_its_group_limit(spark, sf_small):
 def test_pages_use_one_arrow_pass(spark, sf_small):
     text = plan(jobs.page_reviews(spark, sf_small))
     assert text.count("MapInPandas") == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "rank_datasets",
+        "profile_comparison_matrix",
+        "catalog_by_category",
+        "id_index",
+        "trusted_opinions",
+        "complaint_words",
+        "category_rating_profile",
+        "reviewer_category_affinity",
+    ],
+)
+def test_no_single_partition_step(spark, sf_small, name):
+    df = getattr(jobs, name)(spark, sf_small)
+    df.collect()
+    assert "SinglePartition" not in plan(df)
