@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from review_insights.functions import utc_month_start
+from review_insights.functions import helpfulness, utc_month_start
 from review_insights.operators.catalog import LEAF_SQL, complete_leaves
 from review_insights.operators.profile import with_department
+from review_insights.operators.trust import HELPFULNESS_SQL, is_trusted
 from review_insights.schemas import REVIEWS
 
 
@@ -77,6 +78,26 @@ def department_monthly_profile(reviews: DataFrame) -> DataFrame:
     )
 
 
+def reviewer_trust_history(reviews: DataFrame, min_trust: float = 1.0) -> DataFrame:
+    """Each reviewer's review count and trust (sum of helpfulness) as of the end
+    of every UTC month in which they reviewed, and whether they were trusted then.
+
+    Rows are first summed per (reviewer, month); the running totals then run over
+    one row per month, so a prolific reviewer's window stays small.
+    """
+    month = utc_month_start("unixReviewTime").alias("month")
+    monthly = reviews.groupBy("reviewerID", month).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(helpfulness("helpful")).alias("h")
+    )
+    upto = Window.partitionBy("reviewerID").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.select(
+        "reviewerID",
+        "month",
+        F.sum("n").over(upto).cast("long").alias("n_reviews"),
+        F.sum("h").over(upto).alias("trust"),
+    ).withColumn("trusted", is_trusted(F.col("trust"), min_trust))
+
+
 def duplicate_review_report(reviews: DataFrame) -> DataFrame:
     """Per department: rows, distinct full rows, repeated rows, and reviewer and
     product pairs that carry more than one distinct review."""
@@ -128,6 +149,17 @@ select replace(regexp_extract(source_file, '^reviews_(.*?)_5\\.', 1), '_', ' ')
 from reviews group by 1, 2
 """
 
+REVIEWER_TRUST_HISTORY_SQL = f"""
+with m as (select reviewerID, date_trunc('month', make_timestamp(unixReviewTime * 1000000)) as month,
+                  count(*) as n, sum({HELPFULNESS_SQL}) as h
+           from reviews group by 1, 2),
+c as (select reviewerID, month,
+             sum(n) over (partition by reviewerID order by month rows between unbounded preceding and current row) as n_reviews,
+             sum(h) over (partition by reviewerID order by month rows between unbounded preceding and current row) as trust
+      from m)
+select reviewerID, month, n_reviews::BIGINT as n_reviews, trust, round(trust, 9) > 1 as trusted from c
+"""
+
 DUPLICATE_REVIEW_REPORT_SQL = """
 with d as (select *, count(*) as copies from reviews group by all),
 p as (select replace(regexp_extract(source_file, '^reviews_(.*?)_5\\.', 1), '_', ' ') as dataset_name,

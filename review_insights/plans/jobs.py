@@ -430,5 +430,9 @@ def department_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.department_monthly_profile(Corpus(spark, data_dir).reviews)
 
 
+def reviewer_trust_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.reviewer_trust_history(Corpus(spark, data_dir).reviews)
+
+
 def duplicate_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.duplicate_review_report(Corpus(spark, data_dir).reviews)

@@ -71,6 +71,7 @@ CASES = {
     "duplicate_review_report": trends.DUPLICATE_REVIEW_REPORT_SQL,
     "department_monthly_profile": trends.DEPARTMENT_MONTHLY_PROFILE_SQL,
     "complaint_alternatives_by_expertise": alternatives.COMPLAINT_ALTERNATIVES_BY_EXPERTISE_SQL,
+    "reviewer_trust_history": trends.REVIEWER_TRUST_HISTORY_SQL,
 }
 
 # Scores that are means of float products may differ in the last places
