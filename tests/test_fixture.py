@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from review_insights.operators import alternatives, catalog, profile, sampling, text, trust
 from review_insights.sources.tables import Corpus
