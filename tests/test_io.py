@@ -57,3 +57,24 @@ def test_merge_is_idempotent(spark, sf_small):
     review_table.merge_reviews(parts[0], table, 2)
     merged = review_table.read_merged(spark, table)
     assert same(merged, reviews.distinct())
+
+
+def test_review_table_is_clustered_by_product(spark, sf_mid):
+    reviews = Corpus(spark, sf_mid).reviews
+    table = review_table.save_review_table(reviews, "test_clustered_reviews", fresh())
+    ranges = (
+        table.withColumn("file", F.input_file_name())
+        .groupBy("dataset", "file")
+        .agg(F.min("asin").alias("lo"), F.max("asin").alias("hi"))
+        .orderBy("dataset", "lo", "hi")
+        .collect()
+    )
+    by_dataset: dict = {}
+    for r in ranges:
+        by_dataset.setdefault(r.dataset, []).append((r.lo, r.hi))
+    for spans in by_dataset.values():
+        for (lo1, hi1), (lo2, hi2) in zip(spans, spans[1:]):
+            assert hi1 <= lo2
+    one = table.where(F.col("asin") == ranges[0].lo)
+    text = one._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(asin), EqualTo(asin," in text
