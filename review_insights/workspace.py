@@ -54,9 +54,9 @@ def ensure_package_on_workers(spark: SparkSession) -> None:
 
     An installed package (in site-packages) is left alone. A source checkout is
     zipped once per application into the checkpoint folder and added with
-    ``addPyFile``; that needs the folder to be on a file system this process
-    can write directly. On a cluster with a remote checkpoint folder, install
-    the package on the executors instead.
+    ``addPyFile`` when that folder is on a file system this process can write
+    directly. With a remote checkpoint folder (a cluster) nothing is shipped:
+    install the package on the executors or pass it with ``--py-files``.
     """
     import os
     import zipfile
@@ -74,7 +74,10 @@ def ensure_package_on_workers(spark: SparkSession) -> None:
     root = checkpoint_root(spark)
     local_root = root[len("file:") :] if root.startswith("file:") else root
     if "://" in local_root:
-        raise RuntimeError("install review_insights on the executors; it cannot be shipped to " + root)
+        # A remote checkpoint folder means a cluster: the package is expected to
+        # be installed on the executors (or passed with --py-files).
+        _SHIPPED.add(app)
+        return
     os.makedirs(local_root, exist_ok=True)
     target = os.path.join(local_root, f"review_insights-{app}-{uuid.uuid4().hex[:8]}.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
