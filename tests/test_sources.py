@@ -36,3 +36,19 @@ def test_review_and_product_files(spark, sf_small):
     good = products.where(F.col("_corrupt_record").isNull() & F.col("asin").isNotNull())
     assert good.count() == feed.where(F.col("file_name").startswith("meta_")).count()
     assert good.where(F.col("categories").isNull()).count() == 0
+
+
+def test_unreadable_review_lines_keep_their_row(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up review lines: one good, one truncated, one with a quoted rating.
+    lines = [
+        '{"reviewerID": "A1", "asin": "0001", "overall": 5.0, "helpful": [1, 2], "unixReviewTime": 1}',
+        '{"reviewerID": "A2", "asin": "0002", "overall": 4.0',
+        '{"reviewerID": "A3", "asin": "0003", "overall": "3.0"}',
+    ]
+    with gzip.open(os.path.join(folder, "reviews_Made_Up_5.json.gz"), "wt", encoding="utf-8") as out:
+        out.write("\n".join(lines) + "\n")
+    rows = {r.reviewerID: r for r in json_files.read_datasets(spark, folder).collect()}
+    assert rows["A1"].overall == 5.0 and rows["A1"].helpful == [1, 2] and rows["A1"].dataset_name == "Made Up"
+    assert len(rows) == 3 and None in rows
+    assert rows["A3"].overall is None and rows["A3"].asin == "0003"
