@@ -14,7 +14,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from review_insights.operators import alternatives, catalog, profile, text, trust
+from review_insights.operators import alternatives, catalog, profile, text, trends, trust
 from review_insights.plans import jobs
 from review_insights.sources.tables import Corpus
 
@@ -29,6 +29,7 @@ CASES = {
     "category_rating_profile": catalog.CATEGORY_RATING_PROFILE_SQL,
     "dataset_profile": profile.DATASET_PROFILE_SQL,
     "complaint_words": text.COMPLAINT_WORDS_SQL,
+    "reviewer_trust_history": trends.REVIEWER_TRUST_HISTORY_SQL,
 }
 
 
