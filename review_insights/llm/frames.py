@@ -77,3 +77,8 @@ def running_totals(df: DataFrame, part: str, total: Column, name: str) -> DataFr
     sizes = df.groupBy(part).agg(total.alias(name))
     up_to = F.expr(f"sum(`{name}`) over (order by `{part}`)")
     return sizes.select(part, (up_to - F.col(name)).alias(name))
+
+
+def small_enough(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """A saved table, to be sent to all tasks in a join if it has few rows; otherwise Spark chooses."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from review_insights.llm import decontaminate, phrases, records, secrets, sharding, simhash
+from review_insights.llm import (
+    articles,
+    decontaminate,
+    line_quality,
+    mixing,
+    phrases,
+    records,
+    repeated_lines,
+    secrets,
+    sharding,
+    simhash,
+)
 from review_insights.workspace import new_folder
 
 
@@ -45,6 +56,21 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality; a fifth of the labels is held out, told by the ids' checksums."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = line_quality.fit_on_documents(docs, _table(spark, data_dir, "labels").where(~held_out))
+    scored = line_quality.with_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents a flattened mixture of all sources reads, how often, and in which of its blocks."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count("text").alias("n_tokens"))
+    return mixing.mix_sources(docs, tokens=F.col("n_tokens"), most_repeats=4.0)
+
+
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many of its words repeat benchmark items, and which items those are."""
     found = decontaminate.find_passages(
@@ -61,6 +87,12 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines, of 50 words or more, that occurred before."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", F.length("text").alias("n_chars"))
+    return repeated_lines.remove_repeated_runs(docs).withColumn("n_removed", F.col("n_chars") - F.length("text"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of the credentials in every document."""
     found = secrets.find_secrets(_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -82,6 +114,12 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = articles.extract_articles(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def token_records(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write every document's token ids to record files, and report on what the files hold.
 
