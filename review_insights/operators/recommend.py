@@ -79,10 +79,20 @@ def _baselines(train: DataFrame, test: DataFrame) -> DataFrame:
         F.try_divide(F.col("pos"), F.col("pos") + k * F.col("neg")).cast("double").alias("mean_balanced"),
         F.try_divide(F.col("pos"), F.col("pos") + F.col("neg")).cast("double").alias("mean_unbalanced"),
     ).withColumn("_one", F.lit(1))
-    errors = test.withColumn("_one", F.lit(1)).join(F.broadcast(means), "_one")
-    return errors.groupBy("mean_balanced", "mean_unbalanced").agg(
-        F.sqrt(F.avg(F.pow(F.col("mean_balanced") - F.col("label"), 2))).alias("rmse_balanced"),
-        F.sqrt(F.avg(F.pow(F.col("mean_unbalanced") - F.col("label"), 2))).alias("rmse_unbalanced"),
+    # One row of label counts, also for an empty test part.
+    tested = test.agg(
+        F.count_if(F.col("label") == 1).alias("ones"), F.count_if(F.col("label") == 0).alias("zeros")
+    ).withColumn("_one", F.lit(1))
+
+    def error(mean: str):
+        squares = F.col("ones") * F.pow(F.col(mean) - 1, 2) + F.col("zeros") * F.pow(mean, F.lit(2))
+        return F.sqrt(F.try_divide(squares, F.col("ones") + F.col("zeros")))
+
+    return tested.join(F.broadcast(means), "_one").select(
+        "mean_balanced",
+        "mean_unbalanced",
+        error("mean_balanced").alias("rmse_balanced"),
+        error("mean_unbalanced").alias("rmse_unbalanced"),
     )
 
 

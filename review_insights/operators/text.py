@@ -153,33 +153,16 @@ def normalized_requests(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "asin", w.alias("w")).where(F.col("w").isNotNull() & (F.col("w") != ""))
 
 
-MAX_INLINE_WORDS = 50000
-
-
-def _requested_words(keys: DataFrame, limit: int = MAX_INLINE_WORDS) -> list[str] | None:
-    """The distinct requested words when there are at most ``limit`` of them."""
-    words = keys.select("w").distinct()
-    found = words.limit(limit + 1).collect()
-    return None if len(found) > limit else [r.w for r in found]
-
-
-def cohort_rows(reviews: DataFrame, requests: DataFrame, inline_limit: int = MAX_INLINE_WORDS) -> DataFrame:
+def cohort_rows(reviews: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per (distinct requested product and word, matching reviews row).
 
-    A review matches when its body tokens contain the word exactly. When the
-    requested vocabulary is small enough (at most ``inline_limit`` words, which
-    is checked), each body keeps only its requested words before the explode,
-    so long bodies do not turn into one row per word; otherwise every distinct
-    token is exploded and the join does the matching.
+    A review matches when its body tokens contain the word exactly. Each review
+    meets the words asked about its product as one array, and only tokens among
+    them become rows, so long bodies don't turn into a row per word.
     """
-    keys = normalized_requests(requests).select("asin", "w").distinct()
-    rows = reviews.join(keys.select("asin").distinct(), "asin", "left_semi")
-    body = tokens("reviewText")
-    words = _requested_words(keys, inline_limit)
-    if words is not None:
-        body = F.filter(body, lambda t: t.isin(words))
-    exploded = rows.select("asin", "reviewerID", F.explode(F.array_distinct(body)).alias("w"))
-    return exploded.join(keys, ["asin", "w"], "inner")
+    wanted = normalized_requests(requests).groupBy("asin").agg(F.collect_set("w").alias("words"))
+    found = F.array_intersect(tokens("reviewText"), F.col("words"))
+    return reviews.join(wanted, "asin").select("asin", F.explode(found).alias("w"), "reviewerID")
 
 
 def word_cohort(reviews: DataFrame, requests: DataFrame) -> DataFrame:
@@ -189,24 +172,26 @@ def word_cohort(reviews: DataFrame, requests: DataFrame) -> DataFrame:
     return normalized_requests(requests).join(matches, ["asin", "w"], "inner").select("request_id", "reviewerID")
 
 
+#: Words that one task follows; a count is off by less than 4 / TRACKED_WORDS of all tokens.
+TRACKED_WORDS = 50_000
+
+
 def approx_complaint_word_counts(reviews: DataFrame, min_share: float = 0.001) -> DataFrame:
-    """Frequent words of one- and two-star bodies.
+    """Frequent words of one- and two-star bodies, with estimated counts.
 
-    Word counts are partial-aggregated on each task before the shuffle, so the
-    data is read once and only (word, count) pairs move; counts come out exact,
-    within any error bound. Words whose count reaches ``min_share`` of all such
-    tokens are kept.
+    One pass with a sketch of frequent items: what leaves a task is bounded by the
+    sketch, not by the task's vocabulary. Words whose estimate reaches ``min_share``
+    of all such tokens are kept.
     """
-    words = reviews.where(F.col("overall").isin(1.0, 2.0)).select(
-        F.explode(tokens("reviewText")).alias("word")
+    words = reviews.where(F.col("overall").isin(1.0, 2.0)).select(F.explode(tokens("reviewText")).alias("word"))
+    most = int(2 / min_share)
+    counted = words.agg(
+        F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(word, {most}, {TRACKED_WORDS})").alias("top")
     )
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("c"))
-    total = counts.agg(F.sum("c").alias("t")).withColumn("_one", F.lit(1))
     return (
-        counts.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .where(F.col("c") >= F.col("t") * F.lit(min_share))
-        .select("word", F.col("c").cast("double").alias("est_count"))
+        counted.select("total", F.inline("top"))
+        .where(F.col("count") >= F.col("total") * min_share)
+        .select(F.col("item").alias("word"), F.col("count").cast("double").alias("est_count"))
     )
 
 

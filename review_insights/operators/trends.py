@@ -15,6 +15,7 @@ from review_insights.operators.catalog import LEAF_SQL, complete_leaves
 from review_insights.operators.profile import with_department
 from review_insights.operators.trust import HELPFULNESS_SQL, is_trusted
 from review_insights.schemas import REVIEWS
+from review_insights.sources.review_table import row_hash
 
 
 def reviewer_category_affinity(reviews: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
@@ -101,12 +102,12 @@ def reviewer_trust_history(reviews: DataFrame, min_trust: float = 1.0) -> DataFr
 def duplicate_review_report(reviews: DataFrame) -> DataFrame:
     """Per department: rows, distinct full rows, repeated rows, and reviewer and
     product pairs that carry more than one distinct review."""
-    cols = REVIEWS.fieldNames()
-    distinct_rows = reviews.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    dept = with_department(distinct_rows)
-    pairs = (
-        dept.groupBy("dataset_name", "reviewerID", "asin")
-        .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    rows = with_department(reviews).select(
+        "dataset_name", "reviewerID", "asin", row_hash(REVIEWS.fieldNames()).alias("row")
+    )
+    distinct_rows = rows.groupBy("dataset_name", "reviewerID", "asin", "row").agg(F.count(F.lit(1)).alias("copies"))
+    pairs = distinct_rows.groupBy("dataset_name", "reviewerID", "asin").agg(
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
     return pairs.groupBy("dataset_name").agg(
         F.sum("rows").cast("long").alias("n_rows"),

@@ -26,6 +26,7 @@ from review_insights.operators import (
 )
 from review_insights.sources import delimited, ingest, metrics, review_table
 from review_insights.sources.tables import Corpus
+from review_insights.streaming import jobs as streams
 from review_insights.workspace import cut_lineage, new_folder
 
 
@@ -388,9 +389,15 @@ def delimited_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return delimited.read_delimited(spark, path)
 
 
-def review_table_build(spark: SparkSession, data_dir: str, table_name: str = "reviews_by_department") -> DataFrame:
-    """Store all corpora as one department-partitioned, product-clustered table."""
-    return review_table.save_review_table(Corpus(spark, data_dir).reviews, table_name, new_folder(spark, "review-table"))
+def review_table_build(
+    spark: SparkSession, data_dir: str, table_name: str = "reviews_by_department", path: str | None = None
+) -> DataFrame:
+    """Store all corpora as one department-partitioned, product-clustered table.
+
+    Give a durable ``path``; by default the table lies in a new folder under the checkpoint folder.
+    """
+    folder = path or new_folder(spark, "review-table")
+    return review_table.save_review_table(Corpus(spark, data_dir).reviews, table_name, folder)
 
 
 def corpus_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,3 +443,30 @@ def reviewer_trust_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.duplicate_review_report(Corpus(spark, data_dir).reviews)
+
+
+def stream_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews table read as a stream, from the first file on, into department profiles."""
+    return streams.dataset_profile_stream(spark, f"{data_dir}/reviews.parquet", new_folder(spark, "stream-state"))
+
+
+def stream_reviewer_trust(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews table read as a stream into every reviewer's trust."""
+    return streams.reviewer_trust_stream(spark, f"{data_dir}/reviews.parquet", new_folder(spark, "stream-state"))
+
+
+def stream_monthly_product_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews table read as a stream into monthly counts and ratings of products."""
+    return streams.monthly_product_reviews_stream(
+        spark, f"{data_dir}/reviews.parquet", new_folder(spark, "stream-state")
+    )
+
+
+def stream_raw_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed read as a stream into stored reviews and a quarantine."""
+    return streams.raw_feed_stream(spark, f"{data_dir}/raw_feed.parquet", new_folder(spark, "stream-state"))
+
+
+def review_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews table merged, file by file as it arrives, into a table of distinct rows."""
+    return streams.merge_stream(spark, f"{data_dir}/reviews.parquet", new_folder(spark, "stream-state"))

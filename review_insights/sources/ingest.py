@@ -22,6 +22,7 @@ _META_LINE = T.StructType(
     [f for f in RAW_PRODUCT.fields if f.name != "brand"] + [T.StructField(CORRUPT, T.StringType())]
 )
 _PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_STRICT = _PERMISSIVE | {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 INGESTED_REVIEW = T.StructType(
     [
@@ -52,14 +53,18 @@ def review_lines(feed: DataFrame) -> DataFrame:
         "line_id",
         "file_name",
         "line",
-        F.from_json("line", _REVIEW_LINE, _PERMISSIVE).alias("j"),
-        F.from_json("line", _OVERALL_ONLY, _PERMISSIVE).alias("o"),
+        F.from_json("line", _REVIEW_LINE, _STRICT).alias("j"),
+        F.from_json("line", _OVERALL_ONLY, _STRICT).alias("o"),
+        # The parser stops behind the first object; in an array, whatever follows it is an error.
+        F.from_json(F.concat(F.lit("["), "line", F.lit("]")), T.ArrayType(_OVERALL_ONLY), _STRICT).alias("alone"),
     )
     ok = (
         F.col("o").isNotNull()
         & F.col(f"o.{CORRUPT}").isNull()
         & F.col("o.overall").isNotNull()
         & F.json_object_keys("line").isNotNull()
+        & (F.size("alone") == 1)
+        & F.col("alone")[0]["overall"].isNotNull()
     )
     return parsed.withColumn("ok", F.coalesce(ok, F.lit(False)))
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import time
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,25 +57,30 @@ def canonical_reviews(reviews: DataFrame) -> DataFrame:
 def save_review_table(reviews: DataFrame, name: str, path: str) -> DataFrame:
     """Point table ``name`` at a new copy of the canonical reviews stored at ``path``.
 
-    Rows are range-partitioned by (dataset, asin, time) and sorted by product
-    and time within each file. ``path`` must be new: nothing there is replaced.
-    A rerun writes a new copy and replaces only the table's definition, so the
-    table never holds a row twice. An existing managed table of that name is
+    Rows are range-partitioned by (dataset, asin, time) and sorted in that order
+    within each file. ``path`` must be new: nothing there is replaced. The copy is written
+    first and then the table's definition is switched to it, so a write that fails
+    leaves the table as it was. An existing managed table of that name is
     refused rather than dropped, since dropping it would delete its data.
     """
     spark = reviews.sparkSession
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType.upper() == "MANAGED":
-            raise ValueError(f"{name} is a managed table; choose another name")
-        spark.sql(f"DROP TABLE {name}")
-    rows = canonical_reviews(reviews)
-    clustered = rows.repartitionByRange("dataset", "asin", "review_ts", "reviewer_id").sortWithinPartitions(
-        "asin", "review_ts"
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.catalog.getTable(name).tableType.upper() == "MANAGED":
+        raise ValueError(f"{name} is a managed table; choose another name")
+    clustered = (
+        canonical_reviews(reviews)
+        .repartitionByRange("dataset", "asin", "review_ts", "reviewer_id")
+        .sortWithinPartitions("dataset", "asin", "review_ts")
     )
-    clustered.write.format("parquet").partitionBy("dataset").option("path", path).saveAsTable(name)
+    clustered.write.partitionBy("dataset").parquet(path)
+    if exists:
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path, "parquet")
+    spark.catalog.recoverPartitions(name)
     return spark.table(name).select(*REVIEW_TABLE.fieldNames())
 
 
+ROW_HASH = "_row"
 BATCH_COL = "_batch"
 ATTEMPT_COL = "_attempt"
 
@@ -88,12 +92,18 @@ _COMMITS = T.StructType(
     ]
 )
 _STORED = T.StructType(
-    REVIEWS.fields + [T.StructField(BATCH_COL, T.LongType()), T.StructField(ATTEMPT_COL, T.StringType())]
+    [
+        *REVIEWS.fields,
+        T.StructField(ROW_HASH, T.StringType()),
+        T.StructField(BATCH_COL, T.LongType()),
+        T.StructField(ATTEMPT_COL, T.StringType()),
+    ]
 )
 
 
-def _same_row(left: DataFrame, right: DataFrame, cols):
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+def row_hash(cols: list[str]):
+    """A 256-bit hash of a whole row, so that rows are compared without moving their texts."""
+    return F.sha2(F.to_json(F.struct(*cols)).cast("binary"), 256)
 
 
 def _committed(spark, table_path: str) -> DataFrame | None:
@@ -109,8 +119,7 @@ def _committed(spark, table_path: str) -> DataFrame | None:
     latest = commits.groupBy("batch_id").agg(F.max_by("attempt", "committed_at_ns").alias("attempt"))
     data = spark.read.schema(_STORED).parquet(f"{table_path}/data")
     keep = (data[BATCH_COL] == latest["batch_id"]) & (data[ATTEMPT_COL] == latest["attempt"])
-    # One row per delivery, so the commit list is small enough to broadcast.
-    return data.join(F.broadcast(latest), keep, "left_semi")
+    return data.join(latest, keep, "left_semi")
 
 
 def merge_reviews(batch: DataFrame, table_path: str, batch_id: int) -> None:
@@ -124,13 +133,13 @@ def merge_reviews(batch: DataFrame, table_path: str, batch_id: int) -> None:
     """
     spark = batch.sparkSession
     cols = REVIEWS.fieldNames()
-    incoming = batch.select(*cols).dropDuplicates()
+    incoming = batch.select(*cols, row_hash(cols).alias(ROW_HASH)).dropDuplicates([ROW_HASH])
     stored = _committed(spark, table_path)
     if stored is None:
         fresh = incoming
     else:
-        others = stored.where(F.col(BATCH_COL) != F.lit(batch_id)).select(*cols)
-        fresh = incoming.join(others, _same_row(incoming, others, cols), "left_anti")
+        others = stored.where(F.col(BATCH_COL) != F.lit(batch_id)).select(ROW_HASH)
+        fresh = incoming.join(others, ROW_HASH, "left_anti")
     attempt = uuid.uuid4().hex
     (
         fresh.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))

@@ -3,7 +3,7 @@
 Every job keeps its checkpoint under ``state_dir``; calling it again with the
 same folder resumes where the last run stopped, so no file is counted twice.
 Jobs run with the ``availableNow`` trigger: they process everything that has
-landed, in bounded micro-batches, and stop. A scheduler runs them again later.
+landed and stop. A scheduler runs them again later.
 
 Aggregates that are updated in place (per reviewer, per product and month) are
 upserted through a merge-on-read log: each micro-batch appends the new totals of
@@ -21,13 +21,24 @@ from review_insights.functions import helpfulness, utc_month_start
 from review_insights.operators.profile import STARS, with_department
 from review_insights.schemas import RAW_FEED, REVIEWS
 from review_insights.sources.ingest import INGESTED_REVIEW, parse_review_lines
+from review_insights.sources.review_table import merge_reviews, read_merged
 
 BATCH_COL = "_batch"
 
 
-def review_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Reviews Parquet files landing in ``source_dir``, oldest first."""
-    return spark.readStream.schema(REVIEWS).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+def file_stream(spark: SparkSession, source: str, schema: T.StructType, **options: str) -> DataFrame:
+    """Parquet files as they land in folder ``source``; it may also be a single file.
+
+    ``options`` go to the reader, such as ``maxBytesPerTrigger`` to bound a micro-batch.
+    """
+    folder, _, name = source.rstrip("/").rpartition("/")
+    # As a pattern the last part of the path may name a folder or a file.
+    return spark.readStream.schema(schema).options(**options).parquet(f"{folder}/{name[:-1]}[{name[-1]}]")
+
+
+def review_stream(spark: SparkSession, source: str, **options: str) -> DataFrame:
+    """Reviews as their files land."""
+    return file_stream(spark, source, REVIEWS, **options)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -182,14 +193,14 @@ def monthly_product_reviews_stream(spark: SparkSession, source_dir: str, state_d
     )
 
 
-def raw_feed_stream(spark: SparkSession, source_dir: str, state_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def raw_feed_stream(spark: SparkSession, source_dir: str, state_dir: str) -> DataFrame:
     """Ingest raw department files as they land, with the batch load's parsing.
 
     Good review lines are appended to a table partitioned by dataset and bad
     ones to a quarantine table; both are file sinks, which commit each
     micro-batch exactly once across restarts.
     """
-    feed = spark.readStream.schema(RAW_FEED).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+    feed = file_stream(spark, source_dir, RAW_FEED)
     good, bad = parse_review_lines(feed)
     _run(
         good.writeStream.outputMode("append")
@@ -205,3 +216,15 @@ def raw_feed_stream(spark: SparkSession, source_dir: str, state_dir: str, files_
     stored = spark.read.schema(INGESTED_REVIEW).parquet(f"{state_dir}/reviews")
     return stored.select("line_id", "dataset", "reviewer_id", "asin", "rating", "helpful_up", "helpful_total")
 
+
+def merge_stream(spark: SparkSession, source_dir: str, state_dir: str) -> DataFrame:
+    """Merge review files into a stored table of distinct rows as they land; returns the table.
+
+    A micro-batch that is repeated after a stop, or a file delivered again, adds nothing.
+    """
+    table = f"{state_dir}/merged"
+    arriving = review_stream(spark, source_dir).writeStream.foreachBatch(
+        lambda batch, batch_id: merge_reviews(batch, table, batch_id)
+    )
+    _run(arriving, f"{state_dir}/checkpoints/merged")
+    return read_merged(spark, table)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from review_insights.functions import tokens
 from review_insights.operators import alternatives, catalog, profile, sampling, text, trust
 from review_insights.sources.tables import Corpus
 
@@ -116,9 +118,11 @@ def test_mean_vector_equals_mean_of_dot_products(reviews, products, spark):
     assert row.score == pytest.approx(naive)
 
 
-def test_cohort_with_and_without_inline_words_agree(spark, odd_dir):
+def test_cohort_equals_a_join_of_all_tokens(spark, odd_dir):
     c = Corpus(spark, odd_dir)
-    inline = text.cohort_rows(c.reviews, c.complaint_requests)
-    joined = text.cohort_rows(c.reviews, c.complaint_requests, inline_limit=0)
-    assert inline.count() > 0
-    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
+    found = text.cohort_rows(c.reviews, c.complaint_requests)
+    keys = text.normalized_requests(c.complaint_requests).select("asin", "w").distinct()
+    words = c.reviews.select("asin", "reviewerID", F.explode(F.array_distinct(tokens("reviewText"))).alias("w"))
+    joined = words.join(keys, ["asin", "w"]).select(*found.columns)
+    assert found.count() > 0
+    assert found.exceptAll(joined).count() == 0 and joined.exceptAll(found).count() == 0

@@ -83,3 +83,9 @@ def test_id_index_is_dense(spark, reviews):
         F.min("idx").alias("lo"), F.max("idx").alias("hi"), F.count(F.lit(1)).alias("n"), F.count_distinct("idx").alias("d")
     ).collect():
         assert row.lo == 0 and row.hi == row.n - 1 and row.d == row.n
+
+
+def test_baselines_without_a_test_part(spark):
+    train = spark.createDataFrame([(1,), (1,), (0,)], "label int")
+    (row,) = recommend._baselines(train, train.limit(0)).collect()
+    assert row.mean_unbalanced == pytest.approx(2 / 3) and row.rmse_balanced is None

@@ -18,7 +18,7 @@ from review_insights.operators import alternatives, catalog, profile, text, tren
 from review_insights.plans import jobs
 from review_insights.sources.tables import Corpus
 
-from conftest import TABLES, bag, duck
+from corpus_checks import TABLES, bag, duck
 
 CASES = {
     "complaint_alternatives": alternatives.COMPLAINT_ALTERNATIVES_SQL,

@@ -9,7 +9,7 @@ from review_insights.operators import alternatives, catalog, profile, recommend,
 from review_insights.plans import jobs
 from review_insights.streaming import queries as stream_sql
 
-from conftest import bag, duck
+from corpus_checks import bag, duck
 
 CASES = {
     "reviewer_activity": trust.REVIEWER_ACTIVITY_SQL,
