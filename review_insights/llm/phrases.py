@@ -9,6 +9,7 @@ of a text's phrases are its fingerprint, from which the overlap of two phrase se
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from hashlib import sha256
 
 import numpy as np
@@ -28,29 +29,45 @@ def parse(text: str, known: set[str], ends: list[int], limit: int) -> None:
     """Go on cutting ``text`` behind the last of ``ends``, up to the last phrase that ends by ``limit``.
 
     New phrases go into ``known``. Every beginning of a phrase is a phrase, so the
-    search starts at three characters, about the usual length, and goes either way.
+    search may start at three characters, about the usual length, and go either way.
     """
     start = ends[-1] if ends else 0
-    while start < limit:
-        end = start + 3
-        phrase = text[start:end]
+    while start < limit - 3:
+        phrase = text[start : start + 3]
         if phrase in known:
-            while phrase in known and end < limit:
+            end = start + 4
+            phrase = text[start:end]
+            while phrase in known:
                 end += 1
+                if end > limit:
+                    return
                 phrase = text[start:end]
-            if phrase in known:
-                return
         else:
-            shorter = text[start : start + 2]
-            if shorter not in known:
-                phrase, end = shorter, start + 2
-                if text[start] not in known:
-                    phrase, end = text[start], start + 1
-        if end > limit:
-            return
+            phrase, end = text[start : start + 2], start + 2
+            if phrase in known:
+                phrase, end = text[start : start + 3], start + 3
+            elif text[start] not in known:
+                phrase, end = text[start], start + 1
         known.add(phrase)
         ends.append(end)
         start = end
+    while start < limit:
+        end = start + 1
+        while text[start:end] in known:
+            end += 1
+            if end > limit:
+                return
+        known.add(text[start:end])
+        ends.append(end)
+        start = end
+
+
+@cache
+def _powers(factor: int, bits: int) -> np.ndarray:
+    """The first 2 ** bits powers of ``factor``, modulo 2 ** 64."""
+    powers = np.full(1 << bits, factor, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers)
 
 
 def signature(text: str, ends: list[int]) -> bytes:
@@ -61,18 +78,22 @@ def signature(text: str, ends: list[int]) -> bytes:
     """
     if not ends:
         return b""
-    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)[: ends[-1]].astype(np.uint64) + np.uint64(1)
-    weights = np.full(len(codes), _MULTIPLIER, np.uint64)
-    weights[0] = 1
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes * np.cumprod(weights))])
-    stops = np.array(ends)
-    starts = np.append(0, stops[:-1])
-    back = np.full(len(codes), _INVERSE, np.uint64)
-    back[0] = 1
-    hashes = (sums[stops] - sums[starts]) * np.cumprod(back)[starts]
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)[: ends[-1]] + np.uint64(1)
+    bits = len(codes).bit_length()
+    codes *= _powers(_MULTIPLIER, bits)[: len(codes)]
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes, out=sums[1:])
+    bounds = np.array([0, *ends])
+    hashes = np.diff(sums[bounds]) * _powers(_INVERSE, bits)[bounds[:-1]]
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         hashes = (hashes ^ hashes >> np.uint64(shift)) * np.uint64(factor)
-    return np.unique((hashes >> np.uint64(32)).astype(">u4"))[:SIGNATURE_SIZE].tobytes()
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    # The smallest few first, so that only they are sorted; repeats may call for more.
+    most = 2 * SIGNATURE_SIZE
+    some = np.unique(np.partition(short, most)[:most]) if len(short) > most else np.unique(short)
+    if len(some) < SIGNATURE_SIZE < len(short):
+        some = np.unique(short)
+    return some[:SIGNATURE_SIZE].astype(">u4").tobytes()
 
 
 def fingerprint(text: str | None) -> bytes:
