@@ -16,6 +16,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from review_insights.llm.frames import running_totals
 from review_insights.workspace import ensure_package_on_workers
 
-#: Words whose ids one task remembers, about 200 MB.
+#: Words whose ids a Python worker remembers, about 200 MB.
 REMEMBERED_WORDS = 1_000_000
 
 
@@ -39,15 +40,21 @@ class _Words(dict):
         self.encode = encode
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.encode(word)
+        if word[-1:] in (".", ",") and word[-2:-1].isalnum():
+            ids = self[word[:-1]] + self[word[-1]]
+        else:
+            ids = self.encode(word)
+        self[word] = ids
         return ids
 
 
+@cache
 def text_encoder(tokenizer_file: str) -> tuple[Callable[[str], bytes], int]:
     """A function from a text to the bytes of its ids, and the bytes of one id.
 
-    If the tokenizer drops spaces and encodes the words between them separately,
-    repeated words are encoded once.
+    If the tokenizer drops spaces and encodes the words between them separately, and
+    also a full stop or comma behind a word, repeated words are encoded once. They are
+    remembered from task to task.
     """
     from tokenizers import Tokenizer
 
@@ -57,7 +64,9 @@ def text_encoder(tokenizer_file: str) -> tuple[Callable[[str], bytes], int]:
     def encode(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, f"<u{width}").tobytes()
 
-    if any(encode(f"{a}{gap}{b}") != encode(a) + encode(b) for a, b in ("ab", "1.", ".1", ("", "a")) for gap in " \n"):
+    pairs = [(a, gap, b) for a, b in ("ab", "1.", ".1", ("", "a")) for gap in " \n"]
+    pairs += [(a, "", b) for a in ("ab", "é", "12") for b in ".,"]
+    if any(encode(a + gap + b) != encode(a) + encode(b) for a, gap, b in pairs):
         return encode, width
     known = _Words(encode)
 
