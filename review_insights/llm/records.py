@@ -35,13 +35,15 @@ REMEMBERED_WORDS = 1_000_000
 class _Words(dict):
     """Ids of words as bytes, encoded when first asked for."""
 
-    def __init__(self, encode: Callable[[str], bytes]) -> None:
+    def __init__(self, encode: Callable[[str], bytes], any_case: bool) -> None:
         super().__init__()
-        self.encode = encode
+        self.encode, self.any_case = encode, any_case
 
     def __missing__(self, word: str) -> bytes:
         if word[-1:] in (".", ",") and word[-2:-1].isalnum():
             ids = self[word[:-1]] + self[word[-1]]
+        elif self.any_case and word.isascii() and word.isalpha() and not word.islower():
+            ids = self[word.lower()]
         else:
             ids = self.encode(word)
         self[word] = ids
@@ -53,8 +55,8 @@ def text_encoder(tokenizer_file: str) -> tuple[Callable[[str], bytes], int]:
     """A function from a text to the bytes of its ids, and the bytes of one id.
 
     If the tokenizer drops spaces and encodes the words between them separately, and
-    also a full stop or comma behind a word, repeated words are encoded once. They are
-    remembered from task to task.
+    also a full stop or comma behind a word, repeated words are encoded once, and so are
+    words that differ in case if that doesn't matter. They are remembered from task to task.
     """
     from tokenizers import Tokenizer
 
@@ -68,7 +70,8 @@ def text_encoder(tokenizer_file: str) -> tuple[Callable[[str], bytes], int]:
     pairs += [(a, "", b) for a in ("ab", "é", "12") for b in ".,"]
     if any(encode(a + gap + b) != encode(a) + encode(b) for a, gap, b in pairs):
         return encode, width
-    known = _Words(encode)
+    cased = any(t.content.isalpha() for t in tokenizer.get_added_tokens_decoder().values())
+    known = _Words(encode, not cased and all(encode(w) == encode(w.lower()) for w in ("The", "NATO", "eBook", "I")))
 
     def encode_words(text: str) -> bytes:
         if len(known) > REMEMBERED_WORDS:
