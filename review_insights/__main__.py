@@ -1,9 +1,11 @@
 """Command line: run one job on a corpus folder and write or show its result.
 
     python -m review_insights list
+    python -m review_insights load /data/department-files /data/corpus
     python -m review_insights run complaint_alternatives /data/corpus --out /data/out/alternatives
     python -m review_insights stream reviewer_trust /data/landing /data/state --out /data/out/trust
 
+``load`` turns a folder of published review and product files into a corpus folder.
 ``run`` takes any job of ``review_insights.plans.jobs``; ``stream`` runs one of
 the incremental jobs over the files that have landed so far and resumes from
 the state folder on the next call. Without ``--out`` the first rows are shown.
@@ -16,6 +18,7 @@ import inspect
 
 from review_insights.plans import jobs
 from review_insights.session import build_session
+from review_insights.sources.ingest import load_department_files
 from review_insights.streaming import jobs as streams
 
 STREAMS = {
@@ -49,6 +52,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--shuffle-partitions", type=int, help="default: Spark's own setting")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list")
+    load = sub.add_parser("load")
+    load.add_argument("files_dir")
+    load.add_argument("corpus_dir")
     run = sub.add_parser("run")
     run.add_argument("job", choices=sorted(batch_jobs()))
     run.add_argument("data_dir")
@@ -68,6 +74,9 @@ def main(argv: list[str] | None = None) -> None:
             print(f"stream {name}")
         return
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
+    if args.command == "load":
+        load_department_files(spark, args.files_dir, args.corpus_dir)
+        return
     if args.command == "run":
         df = batch_jobs()[args.job](spark, args.data_dir)
     else:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from review_insights.functions import leaf_category
 from review_insights.operators.ordering import global_positions
+from review_insights.operators.splits import DEFAULT_BLOCK_SIZE, in_blocks
 from review_insights.operators.trust import requested_products
 
 
@@ -114,7 +115,9 @@ def reviewed_catalog(products: DataFrame, reviews: DataFrame) -> DataFrame:
     return product_categories(products).join(reviewed_asins(reviews), "asin", "left_semi")
 
 
-def category_peers(reviews: DataFrame, products: DataFrame, requests: DataFrame) -> DataFrame:
+def category_peers(
+    reviews: DataFrame, products: DataFrame, requests: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE
+) -> DataFrame:
     """For each requested complete product with a leaf, the complete reviewed
     products of the same leaf, itself included when reviewed."""
     complete = products.where(is_complete()).withColumn("category", leaf_category("categories"))
@@ -128,7 +131,8 @@ def category_peers(reviews: DataFrame, products: DataFrame, requests: DataFrame)
         .select(F.col("asin").alias("peer_asin"), F.col("title").alias("peer_title"), "category")
         .distinct()
     )
-    return requested.join(peers, "category", "inner").select("asin", "peer_asin", "peer_title")
+    left, right, keys = in_blocks(requested, peers, "category", ["asin"], ["peer_asin", "peer_title"], block_size)
+    return left.join(right, keys).select("asin", "peer_asin", "peer_title")
 
 
 def catalog_by_category(products: DataFrame, n: int | None = None) -> DataFrame:

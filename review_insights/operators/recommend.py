@@ -7,11 +7,14 @@ label list held on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from review_insights.functions import binary_label, dot
+from review_insights.operators.blocks import RECOMMENDATIONS, unseen_in_block
 from review_insights.operators.ordering import global_positions
 from review_insights.operators.sampling import (
     PREFERENCE_SEED,
@@ -20,9 +23,15 @@ from review_insights.operators.sampling import (
     unit_sql,
     with_unit,
 )
+from review_insights.workspace import cut_lineage, ensure_package_on_workers
 
 TRAIN_UPPER = 0.6
 TEST_LOWER = 0.8
+#: (rank, regularization) pairs that tuning compares.
+SETTINGS = [(rank, reg) for rank in (12, 24) for reg in (0.03, 0.1, 0.3)]
+#: Vectors of one kind that one task scores against the other kind's.
+REVIEWER_BLOCK = 4096
+PRODUCT_BLOCK = 16384
 
 
 def factors_of(factors: DataFrame, kind: str, id_col: str) -> DataFrame:
@@ -46,14 +55,71 @@ def predict_preferences(reviews: DataFrame, factors: DataFrame) -> DataFrame:
     return joined.select("reviewerID", "asin", "label", dot("rf", "pf").alias("prediction"))
 
 
-def preference_split(reviews: DataFrame):
-    """Labeled rated reviews split by the seeded hash: train (u < 0.6) and
-    test (u >= 0.8); the middle fifth is unused."""
+def reviewer_recommendations(
+    reviews: DataFrame,
+    factors: DataFrame,
+    k: int = 10,
+    reviewer_block: int = REVIEWER_BLOCK,
+    product_block: int = PRODUCT_BLOCK,
+) -> DataFrame:
+    """For every reviewer with factors, the ``k`` products with factors that they haven't reviewed and would like best.
+
+    Reviewers and products are cut into blocks by hash. Each pair of blocks is one
+    task's matrix product, of which only ``k`` products a reviewer leave the task. A
+    reviewer's own products travel with them, block by block, so that even the busiest
+    reviewer's list is no longer than a block.
+    """
+    ensure_package_on_workers(reviews.sparkSession)
+
+    def vectors(kind: str, id_col: str, name: str) -> DataFrame:
+        rows = factors_of(factors, kind, id_col).where(F.col(id_col).isNotNull() & F.col("features").isNotNull())
+        return rows.groupBy(id_col).agg(F.min("features").alias(name))
+
+    reviewers, products = vectors("reviewer", "reviewerID", "rf"), vectors("product", "asin", "pf")
+    n_rows = {row.kind: row["count"] for row in factors.groupBy("kind").count().collect()}
+    reviewer_blocks = max(1, -(-n_rows.get("reviewer", 0) // reviewer_block))
+    product_blocks = max(1, -(-n_rows.get("product", 0) // product_block))
+
+    def block(id_col: str, blocks: int):
+        return F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int")
+
+    def every(blocks: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    seen = (
+        reviews.select("reviewerID", "asin", block("asin", product_blocks).alias("pblock"))
+        .groupBy("reviewerID", "pblock")
+        .agg(F.collect_set("asin").alias("seen"))
+    )
+    left = (
+        reviewers.withColumn("pblock", every(product_blocks))
+        .join(seen, ["reviewerID", "pblock"], "left")
+        .withColumn("rblock", block("reviewerID", reviewer_blocks))
+    )
+    right = products.withColumn("pblock", block("asin", product_blocks)).withColumn("rblock", every(reviewer_blocks))
+    best = (
+        left.groupBy("rblock", "pblock")
+        .cogroup(right.groupBy("rblock", "pblock"))
+        .applyInPandas(lambda r, p: unseen_in_block(r, p, k), RECOMMENDATIONS)
+    )
+    order = Window.partitionBy("reviewerID").orderBy(F.col("score").desc(), F.col("asin").asc())
+    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
+def preference_parts(reviews: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Labeled rated reviews split by the seeded hash: train (u < 0.6),
+    validation and test (u >= 0.8)."""
     rated = reviews.where(F.col("overall").isNotNull())
     labeled = rated.select("reviewerID", "asin", "unixReviewTime", binary_label("overall").alias("label"))
     rows = with_unit(labeled, PREFERENCE_SEED)
-    train = rows.where(F.col("u") < TRAIN_UPPER).drop("u")
-    test = rows.where(F.col("u") >= TEST_LOWER).drop("u")
+    u = F.col("u")
+    parts = (u < TRAIN_UPPER, (u >= TRAIN_UPPER) & (u < TEST_LOWER), u >= TEST_LOWER)
+    return tuple(rows.where(part).drop("u") for part in parts)
+
+
+def preference_split(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The training and the test part, for jobs that choose no settings."""
+    train, _, test = preference_parts(reviews)
     return train, test
 
 
@@ -194,6 +260,36 @@ def train_preference_model(reviews: DataFrame, rank: int = 24, max_iter: int = 1
     return model, index, train, test
 
 
+def tune_preferences(
+    reviews: DataFrame, settings: Sequence[tuple[int, float]] = SETTINGS, max_iter: int = 15
+) -> tuple[DataFrame, DataFrame]:
+    """Compare (rank, regularization) settings on the validation part.
+
+    Returns (report, factors): one row per setting with its validation error, and
+    the exported factors of the best one, whose test error the report gives too. Only
+    rows whose reviewer and product both occur in the training part are scored.
+    """
+    index = cut_lineage(id_index(reviews))
+    train, validation, test = preference_parts(reviews)
+    columns = ["user", "item", F.col("label").cast("float").alias("label")]
+    train, validation, test = (
+        cut_lineage(_indexed(part, index).select(columns)) for part in (balance(train), validation, test)
+    )
+    tried = []
+    for rank, reg in settings:
+        model = fit_preferences(train, rank=rank, max_iter=max_iter, reg=reg)
+        n, error = rmse(model.transform(validation)).first()
+        # Without any scored row all settings tie.
+        tried.append(((float("inf") if error is None else error, rank, -reg), (rank, reg, n, error), model))
+    lowest, _, best = min(tried, key=lambda setting: setting[0])
+    test_error = rmse(best.transform(test)).first()["rmse"]
+    report = reviews.sparkSession.createDataFrame(
+        [(*row, order == lowest, test_error if order == lowest else None) for order, row, _ in tried],
+        "rank int, regularization double, n_validation long, validation_rmse double, chosen boolean, test_rmse double",
+    )
+    return report, export_factors(best, index)
+
+
 def recommender_report(reviews: DataFrame, rank: int = 24, max_iter: int = 15, reg: float = 0.1):
     """Held-out model RMSE next to the balanced and plain constant baselines.
 
@@ -219,6 +315,18 @@ def recommender_report(reviews: DataFrame, rank: int = 24, max_iter: int = 15, r
     return report, export_factors(model, index)
 
 
+REVIEWER_RECOMMENDATIONS_SQL = """
+with pairs as (
+  select r.subject_id as reviewerID, p.subject_id as asin,
+         list_dot_product(r.features::DOUBLE[], p.features::DOUBLE[]) as score
+  from taste_factors r, taste_factors p
+  where r.kind = 'reviewer' and p.kind = 'product'
+    and not exists (select 1 from reviews v where v.reviewerID = r.subject_id and v.asin = p.subject_id))
+select * from (select reviewerID, asin, score,
+  row_number() over (partition by reviewerID order by score desc, asin) as rank from pairs)
+where rank <= 10
+"""
+
 _LABELED = """(select reviewerID, asin, unixReviewTime, case when overall in (1, 2) then 0 else 1 end as label
   from reviews where overall is not null)"""
 

@@ -155,13 +155,29 @@ def sentiment_report(reviews: DataFrame, model_path: str | None = None):
     return report, word_lexicon(model, corpus)
 
 
+def incoming_sentiment(model: PipelineModel, lines: DataFrame) -> DataFrame:
+    """Positive probability of the summaries of newly arrived reviews, as written.
+
+    ``lines`` are parsed feed lines (``sources.ingest.review_lines``); invalid
+    lines and those without a summary are left out.
+    """
+    arrived = lines.where(F.col("ok") & F.col("j.summary").isNotNull())
+    rows = arrived.select("line_id", "j.asin", "o.overall", "j.summary")
+    return score(model, rows).select("line_id", "asin", "overall", "summary", "pos_prob")
+
+
 def product_digest(reviews: DataFrame, n_products: int = 5, k: int = 5, model: PipelineModel | None = None):
     """Most positive and most negative summaries of the most reviewed products,
     weighted for a word cloud: ``pos_prob`` on the positive side and
     ``1 - pos_prob`` on the negative side."""
     model = model or unbalanced_model(reviews)
     top = product_popularity(reviews).orderBy(F.col("n_reviews").desc(), F.col("asin").asc()).limit(n_products)
-    rows = reviews.join(top.select("asin"), "asin", "left_semi").where(F.col("summary").isNotNull())
+    return digest_of(reviews, top, model, k)
+
+
+def digest_of(reviews: DataFrame, products: DataFrame, model: PipelineModel, k: int = 5) -> DataFrame:
+    """The weighted ``k`` most positive and ``k`` most negative summaries of each of ``products`` (``asin``)."""
+    rows = reviews.join(products.select("asin"), "asin", "left_semi").where(F.col("summary").isNotNull())
     scored = score(model, rows.select("asin", "summary"))
     sides = top_and_bottom(scored, k).select("asin", "side", "summary", "pos_prob").distinct()
     weight = F.when(F.col("side") == "pos", F.col("pos_prob")).otherwise(F.lit(1.0) - F.col("pos_prob"))

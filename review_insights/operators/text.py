@@ -83,7 +83,12 @@ def auto_complaint_requests(reviews: DataFrame, lexicon: DataFrame, n_products:
     """Requests made from the data: the ``n_products`` most reviewed products,
     each with its most negative body word."""
     top = product_popularity(reviews).orderBy(F.col("n_reviews").desc(), F.col("asin").asc()).limit(n_products)
-    words = product_body_words(reviews, top.select("asin"))
+    return worst_words(reviews, top, lexicon)
+
+
+def worst_words(reviews: DataFrame, products: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The most negative body word of each of ``products`` (``asin``), ties by word ascending."""
+    words = product_body_words(reviews, products)
     scored = words.join(lexicon.select("word", "neg_prob"), "word", "inner")
     return _top_words(scored, 1).select("asin", "word", "neg_prob")
 

@@ -9,6 +9,7 @@ a new folder under the session's checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -290,48 +291,117 @@ def complaint_alternatives_trusted(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-def preference_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the preference model and return its exported factors, saved as a
-    Parquet table under the checkpoint folder."""
+def reviewer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reviewer's ten best products among those they haven't reviewed."""
+    c = Corpus(spark, data_dir)
+    return recommend.reviewer_recommendations(c.reviews, c.taste_factors)
+
+
+def alternatives_from_reviews(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
+    """From reviews and product metadata alone to alternatives for what people complain about most.
+
+    Fits both models, takes the worst word of each of the ten most reviewed complete products
+    as a complaint, and answers it. The tables ``lexicon``, ``factors``, ``alternatives`` and
+    ``digest`` (what reviewers say about each first alternative) are written to ``save_to``,
+    by default a new folder under the checkpoint folder.
+    """
+    c, folder = Corpus(spark, data_dir), save_to or new_folder(spark, "alternatives")
+    model, corpus, _ = sentiment.balanced_model(c.reviews)
+    lexicon = _saved(sentiment.word_lexicon(model, corpus), f"{folder}/lexicon")
+    preferences, index, _, _ = recommend.train_preference_model(c.reviews)
+    factors = _saved(recommend.export_factors(preferences, index), f"{folder}/factors")
+    top = trust.top_products(c.reviews, c.products).where(F.col("scope") == "complete").select("asin")
+    # At most ten rows, read by every later step.
+    complaints = cut_lineage(text.worst_words(c.reviews, top, lexicon).select("asin", "word"))
+    requests = complaints.withColumn("request_id", F.col("asin"))
+    answers = alternatives.complaint_alternatives(c.reviews, c.products, factors, requests)
+    answers = answers.join(requests, "request_id").select("asin", "word", "candidate_asin", "score", "rank")
+    answers = _saved(answers, f"{folder}/alternatives")
+    first = answers.where(F.col("rank") == 1).select(F.col("candidate_asin").alias("asin")).distinct()
+    sentiment.digest_of(c.reviews, first, model).write.parquet(f"{folder}/digest")
+    return answers
+
+
+def _saved(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def preference_model_fit(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
+    """Fit the preference model and return its exported factors, saved as a Parquet
+    table in ``save_to``, by default a new folder under the checkpoint folder."""
     model, index, _, _ = recommend.train_preference_model(Corpus(spark, data_dir).reviews)
-    path = new_folder(spark, "preference-factors")
-    recommend.export_factors(model, index).write.parquet(path)
-    return spark.read.parquet(path)
+    return _saved(recommend.export_factors(model, index), save_to or new_folder(spark, "preference-factors"))
 
 
-def recommender_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def preference_model_tuning(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
+    """Compare settings of the preference model on the validation part; the best model's
+    factors are saved in ``save_to``, by default a new folder under the checkpoint folder."""
+    report, factors = recommend.tune_preferences(Corpus(spark, data_dir).reviews)
+    factors.write.parquet(save_to or new_folder(spark, "preference-factors"))
+    return report
+
+
+def recommender_report(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Model RMSE next to constant baselines; the factors are saved as a table."""
     report, factors = recommend.recommender_report(Corpus(spark, data_dir).reviews)
-    factors.write.parquet(new_folder(spark, "preference-factors"))
+    factors.write.parquet(save_to or new_folder(spark, "preference-factors"))
     return report
 
 
-def sentiment_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out scores of the balanced sentiment classifier; the model is saved."""
-    return sentiment.sentiment_model_fit(Corpus(spark, data_dir).reviews, new_folder(spark, "sentiment-model"))
+def sentiment_model_fit(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
+    """Held-out scores of the balanced sentiment classifier; the model is saved in
+    ``save_to``, by default a new folder under the checkpoint folder."""
+    path = save_to or new_folder(spark, "sentiment-model")
+    return sentiment.sentiment_model_fit(Corpus(spark, data_dir).reviews, path)
+
+
+def incoming_review_sentiment(
+    spark: SparkSession, data_dir: str, save_to: str | None = None, saved_model: str | None = None
+) -> DataFrame:
+    """Positive probability of the summaries of reviews in the raw feed.
+
+    Fits the classifier on the stored reviews, saves it in ``save_to`` and scores with what
+    was saved. With ``saved_model``, the folder of an earlier fit, nothing is fitted.
+    """
+    c = Corpus(spark, data_dir)
+    if saved_model is None:
+        saved_model = save_to or new_folder(spark, "sentiment-model")
+        model, _, _ = sentiment.balanced_model(c.reviews)
+        model.save(saved_model)
+    return sentiment.incoming_sentiment(PipelineModel.load(saved_model), ingest.review_lines(c.raw_feed))
 
 
-def word_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_lexicon(spark: SparkSession, data_dir: str, saved_model: str | None = None) -> DataFrame:
+    """Every summary word's polarity, by a new fit or by the model saved in ``saved_model``."""
     reviews = Corpus(spark, data_dir).reviews
-    model, corpus, _ = sentiment.balanced_model(reviews)
+    if saved_model is None:
+        model, corpus, _ = sentiment.balanced_model(reviews)
+    else:
+        model, corpus = PipelineModel.load(saved_model), text.sentiment_corpus(reviews)
     return sentiment.word_lexicon(model, corpus)
 
 
-def summary_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_scores(spark: SparkSession, data_dir: str, saved_model: str | None = None) -> DataFrame:
+    """Scores of the requested products' summaries, by a new fit or by a saved model."""
     c = Corpus(spark, data_dir)
-    return sentiment.summary_scores(c.reviews, c.complaint_requests)
+    return sentiment.summary_scores(c.reviews, c.complaint_requests, saved_model and PipelineModel.load(saved_model))
 
 
-def sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Baselines and AUC; the model and the lexicon table are saved."""
-    folder = new_folder(spark, "sentiment-report")
+def sentiment_report(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
+    """Baselines and AUC; ``model`` and ``lexicon`` are saved in ``save_to``, by default
+    a new folder under the checkpoint folder."""
+    folder = save_to or new_folder(spark, "sentiment-report")
     report, lexicon = sentiment.sentiment_report(Corpus(spark, data_dir).reviews, f"{folder}/model")
     lexicon.write.parquet(f"{folder}/lexicon")
     return report
 
 
-def product_digest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentiment.product_digest(Corpus(spark, data_dir).reviews)
+def product_digest(spark: SparkSession, data_dir: str, saved_model: str | None = None) -> DataFrame:
+    """Telling summaries of the most reviewed products, by a new fit or by a saved model."""
+    return sentiment.product_digest(
+        Corpus(spark, data_dir).reviews, model=saved_model and PipelineModel.load(saved_model)
+    )
 
 
 def _parsed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,6 +537,13 @@ def stream_raw_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.raw_feed_stream(spark, f"{data_dir}/raw_feed.parquet", new_folder(spark, "stream-state"))
 
 
+def stream_complaint_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaint requests read as a stream, each batch answered from the other tables as they stand."""
+    return streams.complaint_alternatives_stream(
+        spark, f"{data_dir}/complaint_requests.parquet", data_dir, new_folder(spark, "stream-state")
+    )
+
+
 def review_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews table merged, file by file as it arrives, into a table of distinct rows."""
     return streams.merge_stream(spark, f"{data_dir}/reviews.parquet", new_folder(spark, "stream-state"))

@@ -7,20 +7,19 @@ non-blank review line goes to a quarantine table with its id, file and text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from review_insights.functions import dataset_name
 from review_insights.schemas import RAW_PRODUCT, RAW_REVIEW
+from review_insights.sources.tables import table_path
 
 CORRUPT = "_corrupt"
 
 _REVIEW_LINE = T.StructType(RAW_REVIEW.fields + [T.StructField(CORRUPT, T.StringType())])
 _OVERALL_ONLY = T.StructType([T.StructField("overall", T.DoubleType()), T.StructField(CORRUPT, T.StringType())])
-_META_LINE = T.StructType(
-    [f for f in RAW_PRODUCT.fields if f.name != "brand"] + [T.StructField(CORRUPT, T.StringType())]
-)
+_META_LINE = T.StructType(RAW_PRODUCT.fields + [T.StructField(CORRUPT, T.StringType())])
 _PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 _STRICT = _PERMISSIVE | {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -50,9 +49,7 @@ def review_lines(feed: DataFrame) -> DataFrame:
     """Non-blank lines of review files, each with its parse and a validity flag."""
     lines = feed.where(F.col("file_name").startswith("reviews_") & ~_blank(F.col("line")))
     parsed = lines.select(
-        "line_id",
-        "file_name",
-        "line",
+        "*",
         F.from_json("line", _REVIEW_LINE, _STRICT).alias("j"),
         F.from_json("line", _OVERALL_ONLY, _STRICT).alias("o"),
         # The parser stops behind the first object; in an array, whatever follows it is an error.
@@ -91,13 +88,19 @@ def parse_review_lines(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def parse_meta_lines(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(products, quarantine) from meta lines written as single-quoted literals."""
+def meta_lines(feed: DataFrame) -> DataFrame:
+    """Non-blank lines of product files, single-quoted literals, each with its parse and a validity flag."""
     lines = feed.where(F.col("file_name").startswith("meta_") & ~_blank(F.col("line")))
     options = dict(_PERMISSIVE, allowSingleQuotes="true")
-    parsed = lines.select("line_id", "file_name", "line", F.from_json("line", _META_LINE, options).alias("m"))
-    ok = F.coalesce(F.col("m").isNotNull() & F.col(f"m.{CORRUPT}").isNull() & F.col("m.asin").isNotNull(), F.lit(False))
-    products = parsed.where(ok).select(
+    parsed = lines.select("*", F.from_json("line", _META_LINE, options).alias("m"))
+    ok = F.col("m").isNotNull() & F.col(f"m.{CORRUPT}").isNull() & F.col("m.asin").isNotNull()
+    return parsed.withColumn("ok", F.coalesce(ok, F.lit(False)))
+
+
+def parse_meta_lines(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(products, quarantine) from meta lines written as single-quoted literals."""
+    lines = meta_lines(feed)
+    products = lines.where("ok").select(
         "line_id",
         F.col("m.asin").alias("asin"),
         F.col("m.title").alias("title"),
@@ -106,7 +109,27 @@ def parse_meta_lines(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("m.related").alias("related"),
         F.col("file_name").alias("source_file"),
     )
-    return products, parsed.where(~ok).select("line_id", "file_name", "line")
+    return products, lines.where(~F.col("ok")).select("line_id", "file_name", "line")
+
+
+def load_department_files(spark: SparkSession, folder: str, corpus_dir: str) -> None:
+    """Turn a folder of department files into a corpus that every job can read.
+
+    ``reviews_*`` and ``meta_*`` files, gzip or plain, become the tables ``reviews``
+    and ``products`` in ``corpus_dir``. Lines that can't be read go to its table
+    ``quarantine``, with the name of their file.
+    """
+    files = spark.read.option("lineSep", "\n").text(folder)
+    feed = files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
+    reviews, products = review_lines(feed), meta_lines(feed)
+    review_columns = [F.col("o.overall") if f == "overall" else F.col(f"j.{f}") for f in RAW_REVIEW.fieldNames()]
+    source_file = F.col("file_name").alias("source_file")
+    reviews.where("ok").select(*review_columns, source_file).write.parquet(table_path(corpus_dir, "reviews"))
+    products.where("ok").select(*[f"m.{f}" for f in RAW_PRODUCT.fieldNames()], source_file).write.parquet(
+        table_path(corpus_dir, "products")
+    )
+    bad = [lines.where(~F.col("ok")).select("file_name", "line") for lines in (reviews, products)]
+    bad[0].unionByName(bad[1]).write.parquet(table_path(corpus_dir, "quarantine"))
 
 
 def ingest_raw_feed(feed: DataFrame, out_dir: str) -> DataFrame:

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from review_insights.functions import helpfulness, utc_month_start
+from review_insights.operators.alternatives import complaint_alternatives
 from review_insights.operators.profile import STARS, with_department
-from review_insights.schemas import RAW_FEED, REVIEWS
+from review_insights.schemas import COMPLAINT_REQUESTS, RAW_FEED, REVIEWS
 from review_insights.sources.ingest import INGESTED_REVIEW, parse_review_lines
 from review_insights.sources.review_table import merge_reviews, read_merged
+from review_insights.sources.tables import Corpus
 
 BATCH_COL = "_batch"
 
@@ -217,6 +219,40 @@ def raw_feed_stream(spark: SparkSession, source_dir: str, state_dir: str) -> Dat
     return stored.select("line_id", "dataset", "reviewer_id", "asin", "rating", "helpful_up", "helpful_total")
 
 
+_ANSWER = T.StructType(
+    [
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("candidate_asin", T.StringType()),
+        T.StructField("score", T.DoubleType()),
+    ]
+)
+_ANSWERS = T.StructType(
+    [T.StructField("request_id", T.LongType()), T.StructField("answers", T.ArrayType(_ANSWER))]
+)
+
+
+def complaint_alternatives_stream(spark: SparkSession, source: str, corpus_dir: str, state_dir: str) -> DataFrame:
+    """Answer complaint requests as their files land; returns all answers so far.
+
+    Each batch of requests is scored against the corpus as it then stands. A request's
+    answers are stored as one row, so a batch repeated after a stop replaces them as a
+    whole and never mixes two states of the corpus.
+    """
+    log = f"{state_dir}/answers"
+    write = upsert_log_writer(log)
+
+    def answer(requests: DataFrame, batch_id: int) -> None:
+        c = Corpus(requests.sparkSession, corpus_dir)
+        found = complaint_alternatives(c.reviews, c.products, c.taste_factors, requests)
+        answers = F.sort_array(F.collect_list(F.struct(*_ANSWER.fieldNames())))
+        write(found.groupBy("request_id").agg(answers.alias("answers")), batch_id)
+
+    requests = file_stream(spark, source, COMPLAINT_REQUESTS)
+    _run(requests.writeStream.foreachBatch(answer), f"{state_dir}/checkpoints/answers")
+    stored = latest_by_key(spark, log, _ANSWERS, ["request_id"])
+    return stored.select("request_id", F.inline("answers")).select("request_id", "candidate_asin", "score", "rank")
+
+
 def merge_stream(spark: SparkSession, source_dir: str, state_dir: str) -> DataFrame:
     """Merge review files into a stored table of distinct rows as they land; returns the table.
 

@@ -71,6 +71,8 @@ CASES = {
     "duplicate_review_report": trends.DUPLICATE_REVIEW_REPORT_SQL,
     "department_monthly_profile": trends.DEPARTMENT_MONTHLY_PROFILE_SQL,
     "complaint_alternatives_by_expertise": alternatives.COMPLAINT_ALTERNATIVES_BY_EXPERTISE_SQL,
+    "reviewer_recommendations": recommend.REVIEWER_RECOMMENDATIONS_SQL,
+    "stream_complaint_alternatives": alternatives.COMPLAINT_ALTERNATIVES_SQL,
     "reviewer_trust_history": trends.REVIEWER_TRUST_HISTORY_SQL,
 }
 
@@ -79,6 +81,8 @@ CASES = {
 PLACES = {
     "cohort_scores": 5,
     "complaint_alternatives": 5,
+    "stream_complaint_alternatives": 5,
+    "reviewer_recommendations": 5,
     "complaint_alternatives_trusted": 5,
     "complaint_alternatives_by_expertise": 5,
 }
