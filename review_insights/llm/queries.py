@@ -88,7 +88,7 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines, of 50 words or more, that occurred before."""
+    """Every document without the passages of 50 words or more that occurred before."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", F.length("text").alias("n_chars"))
     return repeated_lines.remove_repeated_runs(docs).withColumn("n_removed", F.col("n_chars") - F.length("text"))
 

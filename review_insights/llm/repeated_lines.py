@@ -1,127 +1,239 @@
-"""Removal of runs of lines that occurred before, in the same or an earlier document.
-
-A stretch is a line with as many following ones as give ``STRETCH_WORDS`` words. In every
-run of lines of ``repeat_words`` words, the stretch with the smallest hash is a fingerprint
-(winnowing), so a run that occurs twice has a fingerprint in common at both places.
-From shared fingerprints, matches are extended stretch by stretch in both directions, by up to
-``repeat_words`` words; longer runs have further fingerprints. Lines in stretches
-with an earlier occurrence form runs, and runs of enough words are deleted.
+"""Removal of passages that occurred before, in the same or an earlier document.
+
+A passage is a run of ``repeat_words`` words, wherever in its lines it begins or ends. Its
+fingerprint is the smallest hash of the shorter runs inside it (winnowing), so equal passages
+have equal fingerprints. A section is a stretch of passages that owe their fingerprint to the same
+place. Only sections with a fingerprint that occurs again are compared: as a whole where all of
+them are equal, else passage by passage. Words in a passage with an earlier occurrence are cut.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+
 import numpy as np
-import xxhash
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from review_insights.llm.frames import per_row, unused_name
 from review_insights.workspace import cut_lineage, ensure_package_on_workers
 
+#: Words of the shorter runs; half a passage if that is less.
 STRETCH_WORDS = 25
+#: Up to so many words at the edge of a cut stay if the rest of their line does: neighbours of copies agree by chance.
+EDGE_WORDS = 2
+#: Size of the largest table of fingerprints. A fuller one has more sections compared, never fewer.
+MOST_BITS = 1 << 28
+#: Bytes of text that are hashed at once, so that memory stays small.
+BYTES_AT_ONCE = 1 << 20
+#: White space beyond ASCII.
+WIDE_SPACES = [chr(c) for c in range(128, 0x3001) if chr(c).isspace()]
+_BASE = 0x9E3779B97F4A7C15
+
+
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    mixed = (left ^ (left >> np.uint64(29))) * np.uint64(_BASE) + right
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+_SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
+_VALUES = np.where(_SPACE, np.uint64(0), _joined(np.arange(1, 257, dtype=np.uint64), np.uint64(1)))
+
+
+@lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2 ** 64."""
+    return tuple(np.cumprod(np.full(size, b, np.uint64)) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+
+
+def _words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, and where each text's words begin, with the end of the last."""
+    plain = [t or "" for t in texts]
+    plain = [t if t.isascii() or not any(s in t for s in WIDE_SPACES) else " ".join(t.split()) for t in plain]
+    encoded = [t.encode() for t in plain]
+    data = np.frombuffer(b" ".join([b"", *encoded, b""]), np.uint8)
+    space = _SPACE[data]
+    starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
+    bounds = np.searchsorted(starts, np.cumsum([1, *(len(e) + 1 for e in encoded)]))
+    if not len(starts):
+        return np.zeros(0, np.uint64), bounds
+    powers, inverse = _powers(max(2 * BYTES_AT_ONCE, 1 << len(data).bit_length()))
+    sums = np.add.reduceat(_VALUES[data] * powers[: len(data)], starts)
+    return _joined(sums * inverse[starts], np.uint64(2)), bounds
+
+
+def _runs(values: np.ndarray, size: int, join: Callable) -> np.ndarray:
+    """``join`` over each run of ``size`` values, put together from runs of doubled sizes."""
+    count = len(values) - size + 1
+    found, done, width = None, 0, 1
+    while True:
+        if size & width:
+            part = values[done : done + count]
+            found = part if found is None else join(found, part)
+            done += width
+        if done == size:
+            return found
+        values = join(values[:-width], values[width:])
+        width *= 2
+
+
+def sections(texts: list[str | None], repeat_words: int) -> dict[str, np.ndarray] | None:
+    """The sections of some texts; None if all are too short.
+
+    ``passages`` has the hash of each run of words, over all texts. A section has the number
+    of its ``text``, its ``first`` and ``last`` passage, its fingerprint ``print`` and a hash of
+    the ``whole``. ``begin`` is the first word of each text.
+    """
+    words, bounds = _words(texts)
+    if np.diff(bounds).max(initial=0) < repeat_words:
+        return None
+    short = min(STRETCH_WORDS, (repeat_words + 1) // 2)
+    inside = repeat_words - short + 1
+    passages, parts = _runs(words, repeat_words, _joined), _runs(words, short, _joined)
+    prints = _runs(parts, inside, np.minimum)
+    new = parts[inside - 1 :] == prints
+    new[1:] |= prints[1:] != prints[:-1]
+    text = np.repeat(np.arange(len(texts)), np.diff(bounds))[: len(prints)]
+    begins = bounds[:-1][np.diff(bounds) >= repeat_words]
+    new[begins] = True
+    first = np.flatnonzero(new)
+    end = bounds[text[first] + 1] - repeat_words
+    last = np.minimum(np.append(first[1:], len(prints)) - 1, end)
+    first, last = first[first <= end], last[first <= end]
+    # Both passages together hold all words of the section.
+    whole = _joined(_joined(passages[first], passages[last]), (last - first).astype(np.uint64))
+    return {"passages": passages, "text": text[first], "first": first, "last": last, "print": prints[first], "whole": whole, "begin": bounds}
+
+
+def _portions(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
+    """Texts in lists of about ``BYTES_AT_ONCE``, each with the number of its first."""
+    portion: list[str | None] = []
+    size = at = 0
+    for text in texts:
+        portion.append(text.as_py())
+        size += len(portion[-1] or "")
+        if size >= BYTES_AT_ONCE:
+            yield at, portion
+            at, size, portion = at + len(portion), 0, []
+    if portion:
+        yield at, portion
+
+
+def _has(table: np.ndarray, prints: np.ndarray) -> np.ndarray:
+    place = prints & np.uint64(64 * len(table) - 1)
+    return (table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def compared(found: dict[str, np.ndarray], again: np.ndarray, differing: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text, hash, first and last passage of all that is to be compared; passages are counted from their text's start."""
+    kept = _has(again, found["print"])
+    text, first, last, prints, whole = (found[k][kept] for k in ("text", "first", "last", "print", "whole"))
+    apart = _has(differing, prints)
+    sizes = (last - first + 1)[apart]
+    each = np.repeat(first[apart] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    text = np.concatenate([text[~apart], np.repeat(text[apart], sizes)])
+    begin = found["begin"][text]
+    return (
+        text,
+        np.concatenate([whole[~apart], found["passages"][each]]),
+        np.concatenate([first[~apart], each]) - begin,
+        np.concatenate([last[~apart], each]) - begin,
+    )
 
 
-def _ends(sizes: np.ndarray, words: int) -> np.ndarray:
-    """For each line, the first line with which ``words`` words are reached; the number of lines if none is."""
-    total = np.cumsum(sizes)
-    return np.searchsorted(total, total - sizes + words, "left")
-
-
-def stretches(text: str | None, repeat_words: int) -> dict:
-    """Stretches of a text, and ``marks``, its fingerprints.
-
-    ``hashes``, ``first`` and ``last`` (line) describe the stretches that begin at each of the ``count``
-    lines, then those that end there; a hash is missing where there is none, or the
-    same one before. A mark has its ``hash``, and from ``low`` to ``high`` the lines that
-    a match may extend to. White space in lines doesn't count, nor do empty lines.
-    """
-    lines = [(i, line.split()) for i, line in enumerate((text or "").split("\n"))]
-    lines = [(i, words) for i, words in lines if words]
-    count = len(lines)
-    sizes = np.array([len(words) for _, words in lines], int)
-    plain = [" ".join(words) for _, words in lines]
-    total = np.cumsum(sizes)
-    ends, runs = _ends(sizes, STRETCH_WORDS), _ends(sizes, repeat_words)
-    begins = np.searchsorted(total - sizes, total - STRETCH_WORDS, "right") - 1
-    spans = [(i, end) if end < count else None for i, end in enumerate(ends)]
-    spans += [(begin, i) if begin >= 0 and ends[begin] != i else None for i, begin in enumerate(begins)]
-    hashes = [s and xxhash.xxh64_intdigest("\n".join(plain[s[0] : s[1] + 1])) - (1 << 63) for s in spans]
-    whole = int(np.searchsorted(ends, count, "left"))
-    marks = set()
-    for i in range(int(np.searchsorted(runs, count, "left"))):
-        inside = range(i, int(np.searchsorted(ends[:whole], runs[i], "right")))
-        marks.add(min(inside, key=lambda k: (hashes[k], -k)))
-    return {
-        "count": count,
-        "hashes": hashes,
-        "first": [s and lines[s[0]][0] for s in spans],
-        "last": [s and lines[s[1]][0] for s in spans],
-        "marks": [
-            {
-                "hash": hashes[m],
-                "low": int(np.searchsorted(runs, ends[m], "left")),
-                "high": int(min(runs[m + 1], count - 1)) if m + 1 < count else count - 1,
-            }
-            for m in sorted(marks)
-        ],
-    }
-
-
-def without_runs(text: str, spans: list, repeat_words: int) -> str:
-    """``text`` without the runs that these stretches [first, last] form, if they have enough words."""
-    lines = text.split("\n")
-    covered = np.zeros(len(lines) + 1, int)
-    for first, last in spans:
-        covered[first] += 1
-        covered[last + 1] -= 1
-    covered = np.cumsum(covered)[:-1] > 0
-    kept: list[str] = []
-    run: list[str] = []
-    for line, hit in zip([*lines, None], [*covered, False], strict=True):
-        if hit or run and line is not None and not line.strip():
-            run.append(line)
+def without_words(text: str, spans: list) -> str:
+    """``text`` without the words of these spans [start, end); what stays keeps its lines."""
+    places = [m.span() for m in re.finditer(r"\S+", text)]
+
+    def starts_line(word: int) -> bool:
+        return word in (0, len(places)) or "\n" in text[places[word - 1][1] : places[word][0]]
+
+    merged: list[list[int]] = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], end)
+        else:
+            merged.append([start, end])
+    kept, at = "", 0
+    for start, end in merged:
+        if not starts_line(start):
+            start = next((k for k in range(start + 1, min(start + EDGE_WORDS, end) + 1) if starts_line(k)), start)
+        if not starts_line(end):
+            end = next((k for k in range(end - 1, max(end - EDGE_WORDS, start) - 1, -1) if starts_line(k)), end)
+        if start >= end:
             continue
-        if sum(len(r.split()) for r in run) < repeat_words:
-            kept += run
-        run = []
-        if line is not None:
-            kept.append(line)
-    return "\n".join(kept)
+        kept += text[at : places[start][0]]
+        at = places[end][0] if end < len(places) else len(text)
+        if at == len(text):
+            kept = kept.rstrip()
+        elif "\n" in text[places[start][0] : at] and kept.strip() and "\n" not in kept[len(kept.rstrip()) :]:
+            kept = kept.rstrip() + "\n"
+    return kept + text[at:]
+
+
+def _tables(repeated: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Bits for the fingerprints that occur again, and for those of them whose sections differ."""
+    bits = min(MOST_BITS, 1 << max(16, (16 * repeated.count()).bit_length()))
+    place = F.col("print").bitwiseAND(F.lit(bits - 1))
+    bit = F.expr("shiftleft(1L, cast(print & 63 as int))")
+    rows = (
+        repeated.groupBy(F.shiftright(place, 6).alias("place"))
+        .agg(F.bit_or(bit).alias("again"), F.bit_or(F.when(F.col("differ"), bit).otherwise(F.lit(0))).alias("differing"))
+        .toArrow()
+    )
+    tables = np.zeros((2, bits // 64), np.uint64)
+    for table, name in zip(tables, ("again", "differing"), strict=True):
+        table[rows["place"].to_numpy()] = rows[name].to_numpy().view(np.uint64)
+    return tables[0], tables[1]
 
 
 def remove_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", repeat_words: int = 50) -> DataFrame:
-    """``docs`` with later copies of repeated runs of lines cut out of their texts.
+    """``docs`` with later copies of repeated passages cut out of their texts.
 
     Documents are read by ascending id, those without one last; of equal ids, the text
-    with the smaller hash comes first, and rows equal in both are treated alike. Only whole
-    lines count. A document may become empty, but stays. Texts move once, to
-    meet the list of what to cut; before that, only hashes of lines do.
+    with the smaller hash comes first, and rows equal in both are treated alike. White space
+    doesn't count. Where a text repeats itself without a break, its first ``repeat_words`` words or more
+    stay. A document may become empty, but stays. Texts move once, to meet the list of what to cut.
     """
-    ensure_package_on_workers(docs.sparkSession)
+    spark = docs.sparkSession
+    ensure_package_on_workers(spark)
     key = unused_name(docs, "key")
     keyed = docs.withColumn(
         key, F.struct(F.col(doc_id).isNull().alias("n"), F.col(doc_id).alias("i"), F.xxhash64(text).alias("h"))
     )
-    kind = "struct<count:int, hashes:array<long>, first:array<int>, last:array<int>, marks:array<struct<hash:long, low:int, high:int>>>"
-    found = keyed.select(F.col(key).alias("key"), per_row(lambda: lambda t: stretches(t, repeat_words), kind)(text).alias("s"))
-    found = cut_lineage(found.select("key", "s.*").where(F.size("marks") > 0).dropDuplicates(["key"]))
-
-    marks = found.select("key", F.inline("marks"))
-    twice = marks.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    shared = marks.join(twice, "hash").groupBy("key").agg(F.collect_set(F.struct("low", "high")).alias("shared"))
-    near = F.array_distinct(F.flatten(F.transform("shared", lambda s: F.sequence(s["low"], s["high"]))))
-    near = F.concat(near, F.transform(near, lambda line: line + F.col("count")))
-    at = F.col("at")
-    matched = cut_lineage(
-        found.join(shared, "key")
-        .withColumn("at", F.explode(near))
-        .select("key", F.col("hashes")[at].alias("hash"), F.col("first")[at].alias("first"), F.col("last")[at].alias("last"))
-        .where("hash is not null")
-    )
+
+    def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, portion in _portions(batch.column(0)):
+                if found := sections(portion, repeat_words):
+                    yield pa.record_batch({k: found[k].view(np.int64) for k in ("print", "whole")})
+
+    seen = docs.select(text).mapInArrow(fingerprints, "print long, whole long").groupBy("print")
+    seen = seen.agg(F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("differ"))
+    sent = spark.sparkContext.broadcast(_tables(cut_lineage(seen.where("n > 1").drop("n"))))
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, portion in _portions(batch.column(1)):
+                if found := sections(portion, repeat_words):
+                    row, hashes, first, last = compared(found, *sent.value)
+                    columns = [batch.column(0).take(pa.array(row + at)), hashes.view(np.int64), first.astype(np.int32), last.astype(np.int32)]
+                    yield pa.record_batch([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], ["key", "hash", "first", "last"])
+
+    read = keyed.select(F.col(key).alias("key"), text)
+    kinds = {"hash": LongType(), "first": IntegerType(), "last": IntegerType()}
+    matched = cut_lineage(read.mapInArrow(candidates, StructType([read.schema["key"], *(StructField(n, k) for n, k in kinds.items())])))
     earliest = matched.groupBy("hash").agg(F.min(F.struct("key", "first")).alias("e"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = matched.join(earliest.select("hash", "e"), "hash").where(F.struct("key", "first") != F.col("e"))
-    cuts = later.groupBy("key").agg(F.collect_list(F.array("first", "last")).alias("cuts"))
+    end = F.col("last") + repeat_words
+    # A copy that overlaps the first occurrence leaves that whole.
+    free = F.when(F.col("key") == F.col("e.key"), F.greatest("first", F.col("e.first") + end - F.col("first"))).otherwise(F.col("first"))
+    cuts = later.groupBy("key").agg(F.collect_set(F.array(free, end)).alias("cuts"))
     cuts = cut_lineage(cuts.select(*[F.col(f"key.{c}").alias(f"{key}_{c}") for c in "nih"], F.col("cuts").alias(f"{key}_cuts")))
-    cut = per_row(lambda: lambda t, spans: without_runs(t, spans, repeat_words) if spans else t, "string")
+    cut = per_row(lambda: lambda t, spans: without_words(t, spans) if spans else t, "string")
     same = (F.col(f"{key}.n") == F.col(f"{key}_n")) & F.col(f"{key}.i").eqNullSafe(F.col(f"{key}_i")) & (F.col(f"{key}.h") == F.col(f"{key}_h"))
     return keyed.join(cuts, same, "left").withColumn(text, cut(text, f"{key}_cuts")).select(*docs.columns)

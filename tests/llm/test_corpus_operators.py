@@ -123,6 +123,40 @@ def test_repeated_runs_go_and_other_lines_stay(spark):
         assert all(line in kept[doc_id] for i, line in enumerate(lines) if i not in may[doc_id])
 
 
+def test_repeated_passages_inside_other_lines_go(spark):
+    rng = random.Random(6)
+    pool = [f"p{n}" for n in range(400)]
+    docs = []
+    for i in range(60):
+        start, size = rng.randrange(300), rng.choice([20, 49, 50, 51, 61, 90])
+        words = [*(f"a{i}x{k}" for k in range(rng.randint(0, 30))), *pool[start : start + size], *(f"b{i}x{k}" for k in range(rng.randint(0, 30)))]
+        docs.append((i, "".join(w + rng.choice([" "] * 30 + ["\u3000", "\n"]) for w in words)))
+    docs += [(60, "again and " * 100), (61, "short text")]
+    seen, wanted = set(), {}
+    for i, text in docs:
+        words = text.split()
+        runs = [tuple(words[k : k + 50]) for k in range(len(words) - 49)]
+        cut = {k + n for k, run in enumerate(runs) if run in seen for n in range(50)}
+        seen.update(runs)
+        wanted[i] = [w for k, w in enumerate(words) if k not in cut]
+    wanted[60] = ["again", "and"] * 25
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    found = {r.doc_id: r.text.split() for r in repeated_lines.remove_repeated_runs(frame).collect()}
+    assert sum(len(t.split()) for _, t in docs) - sum(map(len, wanted.values())) > 1000
+    for i, words in wanted.items():
+        # Single words at the edge of a line may stay with it.
+        extra = len(found[i]) - len(words)
+        assert 0 <= extra <= 2 * repeated_lines.EDGE_WORDS and [w for w in found[i] if w in set(words)] == words
+
+
+def test_words_are_cut_from_their_lines():
+    text = "a b c\nd e f\n\ng h i"
+    assert repeated_lines.without_words(text, [[3, 6]]) == "a b c\ng h i"
+    assert repeated_lines.without_words("a b c d e f g", [[1, 3], [2, 5]]) == "a f g"
+    assert repeated_lines.without_words("a b c d\ne f g h", [[1, 7]]) == "a\nh"
+    assert repeated_lines.without_words(text, [[0, 9]]) == ""
+
+
 def test_repeated_runs_on_odd_rows(odd, none):
     cut = repeated_lines.remove_repeated_runs(odd)
     assert cut.columns == odd.columns and cut.count() == odd.count()
