@@ -9,8 +9,11 @@ and each page is then read again with the path that won.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,18 +22,25 @@ from review_insights.llm.frames import per_row, small_enough, unused_name
 from review_insights.workspace import cut_lineage, ensure_package_on_workers
 
 #: Elements never read.
-DROPPED_TAGS = frozenset(
-    "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split()
-)
-#: Words in a class, id or role that mark an element as something other than the article.
-DROPPED_NAMES = frozenset(
-    "ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies discussion disqus footer form login masthead menu modal nav navbar navigation newsletter notice notices "
-    "notification pagination popup promo promoted promotion recommended related replies respond search share sharing "
+DROPPED_TAGS = frozenset("button canvas head iframe noscript object script select style svg template textarea title".split())
+#: Elements that are something other than the article, unless they hold it.
+ASIDE_TAGS = frozenset("aside dialog footer form menu nav".split())
+#: Those of them that hold the article only if it is marked as one, however long they are.
+PLAIN_ASIDE_TAGS = frozenset("aside footer menu nav".split())
+#: Words in a class, id or role that say the same.
+ASIDE_NAMES = frozenset(
+    "ad ads advert advertisement adverts advertising alert banner breadcrumb breadcrumbs consent cookie "
+    "cookies footer form login masthead menu modal nav navbar navigation newsletter notice notices "
+    "notification pagination popup promo promoted promotion search share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words for what readers wrote and for other articles, which may well be longer than the article.
+OTHER_TEXT_NAMES = frozenset("comment comments discussion disqus recommended related replies respond".split())
 #: Headings of a page, but parts of an article inside one.
 HEADER = "header"
+ARTICLE_TAGS = frozenset(["article", "main"])
+#: Elements whose id often repeats their own words.
+TITLED_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike "
     "strong sub sup time tt u var wbr".split()
@@ -42,94 +52,169 @@ SELF_CLOSING = frozenset("dd dt li option p td th tr".split())
 PATH_LEVELS = 6
 HEADING_WEIGHT = 10
 ENOUGH = 0.9
-_NAME = re.compile(r"[a-z]+")
+#: Words of a name; "has-sidebar" says what is inside, not what the element is.
+_NAME = re.compile(r"(?:has|no|with|without)[-_][a-z]+|[a-z]+")
+
+
+class _Element(NamedTuple):
+    tag: str
+    path: tuple[str, ...]
+    kind: str  # "aside", "other" text, or "" for what is always read
+    start: int  # its pieces of text
+    end: int
 
 
 class _Page(HTMLParser):
-    """Reads a page's text without the dropped elements, in all or only in containers with a certain path."""
+    """A page's pieces of text, and its elements in the order in which they end."""
 
-    def __init__(self, wanted: str | None = None) -> None:
+    def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.wanted = wanted
-        self.open: list[tuple[str, tuple[str, ...], bool]] = []  # tag, path, whether the wanted path led here
+        self.open: list[tuple[str, tuple[str, ...], str, int]] = []
         self.count: Counter[str] = Counter()
-        self.dropped_at = 0  # depth of the outermost dropped element
-        self.weight: Counter[tuple[str, ...]] = Counter()
-        self.held = [0]
+        self.dropped_at = 0  # depth of the outermost element that is never read
+        self.linked = False
         self.text: list[str] = []
+        self.prose: list[int] = []  # characters of each piece outside links
+        self.weight: list[int] = []
+        self.elements: list[_Element] = []
+        self.feed(html)
+        self.close()
+        while self.open:
+            self._close()
+        self._drop_asides()
+
+    def _add(self, text: str, prose: int = 0, weight: int = 0) -> None:
+        self.text.append(text)
+        self.prose.append(prose)
+        self.weight.append(weight)
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in VOID_TAGS:
-            self.text.append(" ")
+            self._add(" ")
             return
-        named = {k: v or "" for k, v in attributes if k in ("class", "id", "role")}
-        names = _NAME.findall(" ".join(named.values()).lower())
-        header = (tag == HEADER or HEADER in names) and not (self.count["article"] or self.count["main"])
-        drop = tag in DROPPED_TAGS or header or not DROPPED_NAMES.isdisjoint(names) and tag not in ("html", "body", "article", "main")
-        if tag in INLINE_TAGS and not drop:
+        if tag == "a":
+            self.linked = True
+        named = {k: v or "" for k, v in attributes if k in ("class", "role") or k == "id" and tag not in TITLED_TAGS}
+        names = _NAME.findall(" ".join(named.values()).lower()) if named else []
+        kind = ""
+        if tag not in ("html", "body"):
+            header = (tag == HEADER or HEADER in names) and not (self.count["article"] or self.count["main"])
+            if not OTHER_TEXT_NAMES.isdisjoint(names):
+                kind = "other"
+            elif tag in ASIDE_TAGS or header or not ASIDE_NAMES.isdisjoint(names):
+                kind = "aside"
+        if tag in INLINE_TAGS and not kind:
             return
         if tag in SELF_CLOSING and self.open and self.open[-1][0] == tag:
             self._close()
-        self.text.append(" ")
+        self._add(" ")
         classes = sorted(set(re.sub(r"\d+", "", named.get("class", "").lower()).split()))
         path = (*self.open[-1][1][1 - PATH_LEVELS :], ".".join([tag, *classes])) if self.open else (tag,)
-        inside = bool(self.open and self.open[-1][2]) or "/".join(path) == self.wanted
-        self.open.append((tag, path, inside))
+        self.open.append((tag, path, kind, len(self.text)))
         self.count[tag] += 1
-        self.held.append(0)
-        if drop and not self.dropped_at:
+        if tag in DROPPED_TAGS and not self.dropped_at:
             self.dropped_at = len(self.open)
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "a":
+            self.linked = False
         if self.count[tag]:
             while self._close() != tag:
                 pass
         elif tag == "br":
-            self.text.append(" ")
+            self._add(" ")
 
     def _close(self) -> str:
-        tag, path, _ = self.open.pop()
+        tag, path, kind, start = self.open.pop()
         self.count[tag] -= 1
-        held = self.held.pop()
-        self.held[-1] += held
-        if tag not in SELF_CLOSING and tag[0] != "h" or tag in ("html", HEADER):
-            self.weight[path] += held
+        self.elements.append(_Element(tag, path, kind, start, len(self.text)))
         if self.dropped_at > len(self.open):
             self.dropped_at = 0
-        self.text.append(" ")
+        self._add(" ")
         return tag
 
     def handle_data(self, data: str) -> None:
-        if self.dropped_at or self.wanted is not None and not (self.open and self.open[-1][2]):
+        if self.dropped_at:
             return
-        self.text.append(data)
+        size = len(data.strip())
         heading = self.open and self.open[-1][0] in ("h1", "h2")
-        self.held[-1] += len(data.strip()) * (HEADING_WEIGHT if heading else 1)
-
-    def read(self, html: str) -> str:
-        self.feed(html)
-        self.close()
-        while self.open:
-            self._close()
-        return " ".join("".join(self.text).split())
+        self._add(data, 0 if self.linked else size, size * (HEADING_WEIGHT if heading else 1))
+
+    def _drop_asides(self) -> None:
+        """Empties what isn't the article, but no element that holds it or, if none is marked, most of the page's text."""
+        totals = [0, *accumulate(self.prose)]
+        titles = sorted(e.start for e in self.elements if e.tag == "h1")
+        articles = [e for e in self.elements if e.tag in ARTICLE_TAGS and not e.kind]
+
+        def prose(e: _Element) -> int:
+            return totals[e.end] - totals[e.start]
+
+        def drop(dropped: list[_Element]) -> None:
+            done = 0
+            for e in sorted(dropped, key=lambda e: (e.start, -e.end)):
+                for i in range(max(e.start, done), e.end):
+                    self.text[i], self.prose[i], self.weight[i] = " ", 0, 0
+                done = max(done, e.end)
+
+        def holds(e: _Element, article: _Element | None) -> bool:
+            return article is not None and e.start <= article.start and article.end <= e.end
+
+        before = self.text[:], self.prose[:], self.weight[:]
+        article = max(articles, key=prose, default=None)
+        drop(
+            [
+                e
+                for e in self.elements
+                if e.kind == "other"
+                and e.tag not in ARTICLE_TAGS
+                and bisect_left(titles, e.start) == bisect_left(titles, e.end)
+                and not (holds(e, article) and prose(article) > totals[-1] - prose(e))
+            ]
+        )
+        totals = [0, *accumulate(self.prose)]
+        main = max(articles, key=prose, default=None)
+        article = main if main and prose(main) >= (1 - ENOUGH) * totals[-1] else None
+        drop(
+            [
+                e
+                for e in self.elements
+                if e.kind == "aside" and e.tag not in ARTICLE_TAGS and not (holds(e, article or main) if article or e.tag in PLAIN_ASIDE_TAGS else 2 * prose(e) > totals[-1])
+            ]
+        )
+        if not any(self.weight) and any(before[1]):
+            self.text, self.prose, self.weight = before
+
+    def read(self, path: str | None = None) -> str:
+        """The text, in all or only in containers with this path."""
+        if path is None:
+            return " ".join("".join(self.text).split())
+        parts, done = [], 0
+        for e in sorted((e for e in self.elements if "/".join(e.path) == path), key=lambda e: (e.start, -e.end)):
+            if e.start >= done:
+                parts += [" ", *self.text[e.start : e.end]]
+                done = e.end
+        return " ".join("".join(parts).split())
 
 
 def vote(html: str | None) -> dict | None:
     """The path of the container that holds a page's text, and the text's weight; None without text."""
-    page = _Page()
-    page.read(html or "")
-    total = page.held[0]
-    if not total:
+    page = _Page(html or "")
+    totals = [0, *accumulate(page.weight)]
+    if not totals[-1]:
         return None
-    enough = [path for path, held in page.weight.items() if held >= ENOUGH * total]
+    held: Counter[tuple[str, ...]] = Counter()
+    for e in page.elements:
+        if e.tag not in SELF_CLOSING and e.tag[0] != "h" or e.tag in ("html", HEADER):
+            held[e.path] += totals[e.end] - totals[e.start]
     # The deepest container closes first.
-    return {"path": "/".join(enough[0]), "weight": total} if enough else None
+    path = next((path for path, weight in held.items() if weight >= ENOUGH * totals[-1]), None)
+    return path and {"path": "/".join(path), "weight": totals[-1]}
 
 
 def article_text(html: str | None, path: str | None = None) -> str:
     """The text in the containers with this path; of the whole page if there are none."""
-    text = _Page(path).read(html or "") if path else ""
-    return text or _Page().read(html or "")
+    page = _Page(html or "")
+    return path and page.read(path) or page.read()
 
 
 def extract_articles(pages: DataFrame, url: str = "url", html: str = "html", name: str = "text") -> DataFrame:

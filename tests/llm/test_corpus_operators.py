@@ -184,6 +184,23 @@ def test_article_text_by_consensus(spark):
     assert articles.extract_articles(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="layout has-sidebar"><article>{}</article><div class="sidebar">Side</div></div>',
+        '<div class="sidebar-layout"><article>{}</article><div class="sidebar">Side</div></div>',
+        '<div class="sidebar-layout"><div>{}</div><aside>Side</aside></div>',
+        '<body class="fixed-header"><nav>Menu</nav><div>{}</div></body>',
+        '<form id="page"><div>{}</div><div class="footer">Foot</div></form>',
+        '<div class="comments-open"><article>{}</article><div id="comments"><article>A reader</article></div></div>',
+        '<div>{}</div><div id="comments"><article>A reader</article></div>',
+    ],
+)
+def test_names_of_wrappers_do_not_lose_the_article(page):
+    story = "<h1>Title</h1><p>" + "some words " * 30 + '</p><h2 id="social-impact">Social impact</h2><p id="share-of-costs">The end</p>'
+    assert articles.article_text(page.format(story)) == "Title " + "some words " * 30 + "Social impact The end"
+
+
 def test_pipeline_runs_all_stages(spark, sf_small):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR names no tokenizers")
