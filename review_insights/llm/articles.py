@@ -1,9 +1,9 @@
 """Main text of web pages, by paths on which the pages of a host agree.
 
-Every page votes for the container that holds its text: the deepest one with nearly all
-of it, headings counted more. A container is known by the tags and classes that lead to it,
-without digits, so the same template gives the same path. Votes are added up by host,
-and each page is then read again with the path that won.
+Every page has one vote, for the smallest container that holds all of its article. A container is
+known by the tags and classes that lead to it, without digits, so the same template gives the
+same path. Each page is then read with the path that won on its host, or with its own
+where that one misses a part of the article.
 """
 
 from __future__ import annotations
@@ -48,10 +48,14 @@ INLINE_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end where the next one of their kind begins.
 SELF_CLOSING = frozenset("dd dt li option p td th tr".split())
+#: Elements whose text is never a mere label.
+TEXT_TAGS = TITLED_TAGS | SELF_CLOSING | frozenset("address blockquote caption figcaption pre".split())
 #: Levels of a container's path that count.
 PATH_LEVELS = 6
-HEADING_WEIGHT = 10
-ENOUGH = 0.9
+#: A marked article with a smaller share of the text doesn't count while others hold more.
+LEAST_SHARE = 0.1
+#: Text outside paragraphs, lists and the like is a label if it has fewer words.
+SENTENCE_WORDS = 10
 #: Words of a name; "has-sidebar" says what is inside, not what the element is.
 _NAME = re.compile(r"(?:has|no|with|without)[-_][a-z]+|[a-z]+")
 
@@ -75,7 +79,7 @@ class _Page(HTMLParser):
         self.linked = False
         self.text: list[str] = []
         self.prose: list[int] = []  # characters of each piece outside links
-        self.weight: list[int] = []
+        self.counts: list[bool] = []  # whether a piece is no label and no mere link
         self.elements: list[_Element] = []
         self.feed(html)
         self.close()
@@ -83,10 +87,10 @@ class _Page(HTMLParser):
             self._close()
         self._drop_asides()
 
-    def _add(self, text: str, prose: int = 0, weight: int = 0) -> None:
+    def _add(self, text: str, prose: int = 0, counts: bool = False) -> None:
         self.text.append(text)
         self.prose.append(prose)
-        self.weight.append(weight)
+        self.counts.append(counts)
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag in VOID_TAGS:
@@ -137,8 +141,9 @@ class _Page(HTMLParser):
         if self.dropped_at:
             return
         size = len(data.strip())
-        heading = self.open and self.open[-1][0] in ("h1", "h2")
-        self._add(data, 0 if self.linked else size, size * (HEADING_WEIGHT if heading else 1))
+        tag = self.open[-1][0] if self.open else ""
+        counts = tag == "h1" or not self.linked and (tag in TEXT_TAGS or len(data.split()) >= SENTENCE_WORDS)
+        self._add(data, 0 if self.linked else size, size > 0 and counts)
 
     def _drop_asides(self) -> None:
         """Empties what isn't the article, but no element that holds it or, if none is marked, most of the page's text."""
@@ -153,13 +158,13 @@ class _Page(HTMLParser):
             done = 0
             for e in sorted(dropped, key=lambda e: (e.start, -e.end)):
                 for i in range(max(e.start, done), e.end):
-                    self.text[i], self.prose[i], self.weight[i] = " ", 0, 0
+                    self.text[i], self.prose[i], self.counts[i] = " ", 0, False
                 done = max(done, e.end)
 
         def holds(e: _Element, article: _Element | None) -> bool:
             return article is not None and e.start <= article.start and article.end <= e.end
 
-        before = self.text[:], self.prose[:], self.weight[:]
+        before = self.text[:], self.prose[:], self.counts[:]
         article = max(articles, key=prose, default=None)
         drop(
             [
@@ -173,7 +178,7 @@ class _Page(HTMLParser):
         )
         totals = [0, *accumulate(self.prose)]
         main = max(articles, key=prose, default=None)
-        article = main if main and prose(main) >= (1 - ENOUGH) * totals[-1] else None
+        article = main if main and prose(main) >= LEAST_SHARE * totals[-1] else None
         drop(
             [
                 e
@@ -181,40 +186,51 @@ class _Page(HTMLParser):
                 if e.kind == "aside" and e.tag not in ARTICLE_TAGS and not (holds(e, article or main) if article or e.tag in PLAIN_ASIDE_TAGS else 2 * prose(e) > totals[-1])
             ]
         )
-        if not any(self.weight) and any(before[1]):
-            self.text, self.prose, self.weight = before
-
-    def read(self, path: str | None = None) -> str:
-        """The text, in all or only in containers with this path."""
-        if path is None:
-            return " ".join("".join(self.text).split())
-        parts, done = [], 0
-        for e in sorted((e for e in self.elements if "/".join(e.path) == path), key=lambda e: (e.start, -e.end)):
-            if e.start >= done:
-                parts += [" ", *self.text[e.start : e.end]]
-                done = e.end
-        return " ".join("".join(parts).split())
-
-
-def vote(html: str | None) -> dict | None:
-    """The path of the container that holds a page's text, and the text's weight; None without text."""
-    page = _Page(html or "")
-    totals = [0, *accumulate(page.weight)]
-    if not totals[-1]:
-        return None
-    held: Counter[tuple[str, ...]] = Counter()
-    for e in page.elements:
-        if e.tag not in SELF_CLOSING and e.tag[0] != "h" or e.tag in ("html", HEADER):
-            held[e.path] += totals[e.end] - totals[e.start]
-    # The deepest container closes first.
-    path = next((path for path, weight in held.items() if weight >= ENOUGH * totals[-1]), None)
-    return path and {"path": "/".join(path), "weight": totals[-1]}
+        if any(before[1]) and not "".join(self.text).strip():
+            self.text, self.prose, self.counts = before
+
+    def article(self) -> tuple[int, int]:
+        """First and last piece of the article: what is marked as one and its title, else all that is no label."""
+        totals = [0, *accumulate(self.prose)]
+        filled = [i for i, text in enumerate(self.text) if text.strip()]
+        for tag in ("article", "main"):
+            marked = max((e for e in self.elements if e.tag == tag), key=lambda e: totals[e.end] - totals[e.start], default=None)
+            if marked and 2 * (totals[marked.end] - totals[marked.start]) > totals[-1]:
+                around = next((e for e in self.elements if e.tag == "main" and e.start <= marked.start and marked.end <= e.end), marked)
+                titles = [e for e in self.elements if e.tag == "h1" and around.start <= e.start < around.end]
+                start = min([marked.start, *(e.start for e in titles if any(self.counts[e.start : e.end]))])
+                inside = filled[bisect_left(filled, start) : bisect_left(filled, marked.end)]
+                return inside[0], inside[-1]
+        counted = [i for i, counts in enumerate(self.counts) if counts] or filled
+        return (counted[0], counted[-1]) if counted else (0, -1)
+
+    def container(self) -> _Element | None:
+        """The smallest container that holds all of the article; None if none does or there is no text."""
+        first, last = self.article()
+        # Of elements inside each other, the smallest ends first.
+        return next((e for e in self.elements if e.start <= first <= last < e.end and _contains(e.tag)), None)
+
+    def read(self, path: str | None) -> str:
+        """The text in the container with this path, if it holds all of the article, else in the page's own one."""
+        first, last = self.article()
+        agreed = (e for e in self.elements if path and e.start <= first <= last < e.end and _contains(e.tag) and "/".join(e.path) == path)
+        found = next(agreed, None) or self.container()
+        return " ".join("".join(self.text[found.start : found.end] if found else self.text).split())
+
+
+def _contains(tag: str) -> bool:
+    return tag not in SELF_CLOSING and tag[0] != "h" or tag in ("html", HEADER)
+
+
+def vote(html: str | None) -> str | None:
+    """The path of the smallest container that holds all of a page's article; None if there is none."""
+    own = _Page(html or "").container()
+    return own and "/".join(own.path)
 
 
 def article_text(html: str | None, path: str | None = None) -> str:
-    """The text in the containers with this path; of the whole page if there are none."""
-    page = _Page(html or "")
-    return path and page.read(path) or page.read()
+    """The article of a page, read with this path if nothing of it is missed so."""
+    return _Page(html or "").read(path)
 
 
 def extract_articles(pages: DataFrame, url: str = "url", html: str = "html", name: str = "text") -> DataFrame:
@@ -228,9 +244,9 @@ def extract_articles(pages: DataFrame, url: str = "url", html: str = "html", nam
     ensure_package_on_workers(pages.sparkSession)
     host, path = unused_name(pages, "host"), unused_name(pages, "path")
     address = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^\w+://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    votes = pages.select(address.alias(host), per_row(lambda: vote, "struct<path:string, weight:long>")(html).alias("vote"))
-    counted = votes.where("vote is not null").groupBy(host, "vote.path").agg(F.sum("vote.weight").alias("weight"))
-    winners = counted.groupBy(host).agg(F.max_by("path", F.struct("weight", "path")).alias(path))
+    votes = pages.select(address.alias(host), per_row(lambda: vote, "string")(html).alias("path"))
+    counted = votes.where("path is not null").groupBy(host, "path").agg(F.count(F.lit(1)).alias("votes"))
+    winners = counted.groupBy(host).agg(F.max_by("path", F.struct("votes", "path")).alias(path))
     winners = small_enough(cut_lineage(winners))
     read = per_row(lambda: article_text, "string")
     return (

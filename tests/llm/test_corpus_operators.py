@@ -201,6 +201,27 @@ def test_names_of_wrappers_do_not_lose_the_article(page):
     assert articles.article_text(page.format(story)) == "Title " + "some words " * 30 + "Social impact The end"
 
 
+def test_no_part_of_an_article_is_cut(spark):
+    long, lead = "many words " * 450, "a short lead of the story"
+    pages = [
+        f'<body><article><h1>Title</h1><div class="body"><p>{long}</p></div><p>The last paragraph</p></article></body>',
+        f'<body><main><h1>Title</h1><article><p>{long}</p></article></main><p>Other</p></body>',
+        f'<body><div class="post"><div class="lead"><p>{lead}</p></div><div class="body"><p>{long}</p></div></div><div>Label</div></body>',
+        # One very long page that is mostly a table, and one with a small table.
+        f'<body><div class="post"><p>Before</p><table><tr><td>{long * 20}</table></div></body>',
+        '<body><div class="post"><p>Before</p><table><tr><td>cell</table><p>After</p></div></body>',
+    ]
+    rows = [(n, "https://host.example/", page) for n, page in enumerate(pages)]
+    found = {r.page_id: r.text for r in articles.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {
+        0: f"Title {long}The last paragraph",
+        1: f"Title {long}".strip(),
+        2: f"{lead} {long}".strip(),
+        3: f"Before {long * 20}".strip(),
+        4: "Before cell After",
+    }
+
+
 def test_pipeline_runs_all_stages(spark, sf_small):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR names no tokenizers")
