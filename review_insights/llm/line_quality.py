@@ -11,6 +11,7 @@ of their document. Good and bad lines weigh the same in total.
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from operator import eq
 from typing import NamedTuple
@@ -25,6 +26,8 @@ from review_insights.workspace import ensure_package_on_workers
 #: Labelled documents that a model is fitted on, at most, and the lines taken from each.
 TRAINING_DOCUMENTS = 4000
 TRAINING_LINES = 200
+#: Lines that are taken together from a longer document.
+STRETCH_LINES = 20
 STEPS = 150
 
 _UPPER = bytes(range(65, 91))
@@ -69,6 +72,21 @@ def features(lines: list[str]) -> np.ndarray:
     return np.hstack([own, np.vstack([edge, own[:-1]]), np.vstack([own[1:], edge]), own[:, 1:] ** 2])
 
 
+def training_features(lines: list[str]) -> np.ndarray:
+    """Features of up to TRAINING_LINES lines; of longer texts, a stretch from each of as many equal parts, placed by hash."""
+    count, parts = len(lines), TRAINING_LINES // STRETCH_LINES
+    if count <= TRAINING_LINES:
+        return features(lines)
+    found = []
+    for part in range(parts):
+        low, high = part * count // parts, (part + 1) * count // parts
+        start = low + zlib.crc32(f"{part} {lines[low]}".encode()) % (high - low - STRETCH_LINES + 1)
+        # The lines around a stretch are read too, as features of their neighbours.
+        before = min(start, 1)
+        found.append(features(lines[start - before : start + STRETCH_LINES + 1])[before : before + STRETCH_LINES])
+    return np.vstack(found)
+
+
 class LineModel(NamedTuple):
     """Weights of a line's features for "good", and log weights of following labels (from, to)."""
 
@@ -162,7 +180,7 @@ def fit_on_documents(
     """A model from ``labels`` (``doc_id`` and a label of 0 or 1).
 
     Takes the ``most`` labelled documents whose ids have the smallest hashes, and of each up
-    to TRAINING_LINES lines, so that what reaches the driver is bounded. An id with
+    to TRAINING_LINES lines from all over it, so that what reaches the driver is bounded. An id with
     several labels has the smallest; missing labels and ids don't count. Without any labels all texts score 0.5.
     """
     ensure_package_on_workers(docs.sparkSession)
@@ -171,7 +189,7 @@ def fit_on_documents(
     sample = docs.select(doc_id, text).join(F.broadcast(chosen), doc_id)
 
     def measured(value: str | None) -> bytes:
-        return features((value or "").split("\n")[:TRAINING_LINES]).astype(np.float32).tobytes()
+        return training_features((value or "").split("\n")).astype(np.float32).tobytes()
 
     width = features([""]).shape[1]
     rows = sample.select("good", F.xxhash64(doc_id).alias("order"), per_row(lambda: measured, "binary")(text).alias("lines")).collect()

@@ -40,6 +40,15 @@ def test_marginals_equal_a_sum_over_all_labelings():
         assert line_quality._marginals(emitted, follow) == pytest.approx(plain_marginals(emitted, follow))
 
 
+def test_training_lines_come_from_the_whole_document():
+    lines = [f"{'word ' * (n % 7)}{'7' * (n // 100)} end" for n in range(1000)]
+    every, taken = line_quality.features(lines), line_quality.training_features(lines)
+    assert len(taken) == line_quality.TRAINING_LINES
+    known = {row.tobytes(): n // 100 for n, row in enumerate(every)}
+    assert {known[row.tobytes()] for row in taken} == set(range(10))
+    assert (line_quality.training_features(lines[:200]) == every[:200])[:-1].all()
+
+
 def test_quality_of_held_out_documents(spark, sf_mid):
     docs, labels = (spark.read.parquet(f"{sf_mid}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.xxhash64("doc_id") % 3 == 0
