@@ -18,6 +18,7 @@ from review_insights.llm import (
     secrets,
     sharding,
     simhash,
+    whitening,
 )
 from review_insights.workspace import new_folder
 
@@ -132,3 +133,27 @@ def token_records(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return records.read_records(spark, folder).select(
         F.col("doc_id").cast("long").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's places on the four strongest components of all distinct ones, in steps of 1/256."""
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256))
+    vectors = _table(spark, data_dir, "embeddings").where(whitening.usable("embedding")).select("vec_id", steps.alias("x"))
+    fitted, error = whitening.fit_whitening(vectors, "x", components=4)
+    count, sums = F.lit(fitted.count), F.array(*[F.lit(int(s)) for s in fitted.sums]).cast("array<bigint>")
+    apart = F.zip_with("x", sums, lambda x, s: count * F.coalesce(x, F.lit(0)) - s)
+    shares = F.array(*[F.lit(float(v / fitted.total_variance)) for v in fitted.variances]).cast("array<double>")
+    placed = vectors.select(
+        "vec_id",
+        F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: total + d * d).alias("deviation"),
+        F.posexplode(fitted.whitened("x")).alias("place", "whitened"),
+    )
+    return placed.select(
+        "vec_id",
+        (F.col("place") + 1).cast("int").alias("component"),
+        count.cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
