@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,3 +83,24 @@ def running_totals(df: DataFrame, part: str, total: Column, name: str) -> DataFr
 def small_enough(df: DataFrame, rows: int = 100_000) -> DataFrame:
     """A saved table, to be sent to all tasks in a join if it has few rows; otherwise Spark chooses."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def bit_table(hashes: DataFrame, most_bits: int = 1 << 28) -> np.ndarray:
+    """A table, small enough to be sent to all tasks, in which ``marked`` finds every value of a saved column.
+
+    It also finds a few others, and more of them once there are too many values for ``most_bits``:
+    use it to leave out most of what isn't needed, not to decide.
+    """
+    value = F.col(hashes.columns[0])
+    bits = min(most_bits, 1 << max(12, (16 * hashes.count()).bit_length()))
+    place, bit = F.shiftright(value.bitwiseAND(F.lit(bits - 1)), 6), F.expr(f"shiftleft(1L, cast({hashes.columns[0]} & 63 as int))")
+    rows = hashes.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("bit")).toArrow()
+    table = np.zeros(bits // 64, np.uint64)
+    table[rows["place"].to_numpy()] = rows["bit"].to_numpy().view(np.uint64)
+    return table
+
+
+def marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of these unsigned values may be in the table; no value that is in it is missed."""
+    place = hashes & np.uint64(64 * len(table) - 1)
+    return (table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)

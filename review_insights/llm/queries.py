@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from review_insights.llm import (
     articles,
+    collocations,
     decontaminate,
     line_quality,
+    long_repeats,
     mixing,
     phrases,
     records,
@@ -135,6 +137,23 @@ def token_records(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def documents_without_long_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document strings of 200 bytes cover that occur elsewhere, and a checksum of the rest."""
+    found = long_repeats.with_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), length=200)
+    return found.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.aggregate("repeats", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"]).alias("n_removed"),
+        F.size("repeats").cast("long").alias("n_spans"),
+        F.sha2(long_repeats.without_bytes("text", "repeats"), 256).alias("kept_sha256"),
+    )
+
+
+def collocations_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thousand phrases of each language whose words belong together most."""
+    return collocations.mine_phrases(_table(spark, data_dir, "documents").select("text", "lang"))
+
+
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable vector's places on the four strongest components of all distinct ones, in steps of 1/256."""
     steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256))
