@@ -2,8 +2,9 @@
 
 Counts are kept as stripes: a prefix of one or more words with a counter of the words that follow it,
 the end of a piece of text being one of them. Stripes of the same prefix are merged entry by entry.
-A merged stripe holds the counts of all phrases that begin with its prefix, the prefix's own count (their
-total) and the most frequent extension, which tells prefixes that only occur as a part of a longer phrase.
+A merged stripe holds the counts of all phrases that begin with its prefix, the count of a prefix of one word
+(their total; a longer prefix is counted in a shorter one's stripe) and the most frequent extension, which
+tells prefixes that only occur as a part of a longer phrase.
 
 Before phrases are counted, words (and then pairs of words) that are too rare are ruled out by
 a table of bits of limited size. A table that fills up lets more through, so counts stay exact.
@@ -118,7 +119,7 @@ def _stripes(group: str, prefixes: pa.Array, keys: np.ndarray, follows: np.ndarr
     following = pa.concat_arrays([pa.array([""], words.type), words]).take(pa.array(follows))
     return pa.RecordBatch.from_arrays(
         [
-            pa.array([group] * len(new)),
+            pa.array([group] * len(new), pa.string()),
             prefixes.take(pa.array(keys[new])),
             pa.array(slices[new], pa.int32()),
             pc.binary_join(pa.ListArray.from_arrays(offsets, following), " "),
@@ -198,8 +199,8 @@ def _next_counts(texts: DataFrame, words: np.ndarray, common: dict[str, set[str]
                 prefixes = pc.binary_join_element_wise(prefixes.take(pa.array(before)), names.take(pa.array(last)), " ")
                 sliced = sliced[before] & hot[last]
                 behind = at + size
-                follows = np.where(linked[behind - 1], ids[np.minimum(behind, len(ids) - 1)], -1)
-                yield _stripes(group, prefixes, keys, follows, names, sliced)
+                more = linked[behind - 1]
+                yield _stripes(group, prefixes, keys[more], ids[behind[more]], names, sliced)
 
     return texts.mapInArrow(count, _STRIPE)
 
@@ -207,9 +208,9 @@ def _next_counts(texts: DataFrame, words: np.ndarray, common: dict[str, set[str]
 def count_phrases(docs: DataFrame, text: str = "text", group: str = "lang", at_least: int = 30, longest: int = 4) -> tuple[DataFrame, DataFrame]:
     """Merged stripes of all phrases up to ``longest`` words, and the number of words of each group.
 
-    The first table has ``group``, ``prefix``, its count ``total``, and the words in ``next`` that follow it
-    ``at_least`` times, with their ``counts``. A very common prefix may have several rows whose
-    totals add up. The second has ``group`` and ``n``. A missing group is ``und``; a missing text has no words.
+    The first table has ``group``, ``prefix``, and the words in ``next`` that follow it ``at_least`` times, with
+    their ``counts``. ``total`` is the count of a prefix of one word; longer ones have none. A very common
+    prefix may have several rows whose totals add up. The second has ``group`` and ``n``. A missing group is ``und``; a missing text has no words.
     """
     spark = docs.sparkSession
     ensure_package_on_workers(spark)
@@ -237,7 +238,8 @@ def count_phrases(docs: DataFrame, text: str = "text", group: str = "lang", at_l
     if longest > 2:
         pairs = _table(stripes.select("group", F.col("prefix").alias("first"), F.explode("next").alias("second")))
         _merged(_next_counts(texts, table, common, pairs, longest), at_least).write.parquet(f"{folder}/stripes/size=2")
-        stripes = stripes.unionByName(spark.read.parquet(f"{folder}/stripes/size=2"))
+        longer = spark.read.parquet(f"{folder}/stripes/size=2").where(F.size("next") > 0)
+        stripes = stripes.unionByName(longer.withColumn("total", F.lit(None).cast("long")))
     return stripes, sizes
 
 
@@ -261,10 +263,11 @@ def mine_phrases(
     stripes, sizes = count_phrases(docs, text, group, at_least, longest)
     spark = docs.sparkSession
     folder = new_folder(spark, "phrase-scores")
-    totals = stripes.groupBy("group", F.col("prefix").alias("part")).agg(F.sum("total").alias("f"))
     entries = stripes.select("group", "prefix", F.explode(F.arrays_zip("next", "counts")).alias("e"))
     entries.select("group", F.concat_ws(" ", "prefix", "e.next").alias("phrase"), F.col("e.counts").alias("a")).write.parquet(folder)
     found = spark.read.parquet(folder)
+    totals = stripes.where(F.col("total").isNotNull()).groupBy("group", F.col("prefix").alias("part")).agg(F.sum("total").alias("f"))
+    totals = totals.unionByName(found.select("group", F.col("phrase").alias("part"), F.col("a").alias("f")))
 
     words = F.split("phrase", " ")
     cuts = range(1, longest)
