@@ -17,6 +17,7 @@ from review_insights.functions.columns import (
     token_count,
     tokens,
     unit_hash,
+    utc_day,
     utc_month_start,
 )
 
@@ -37,5 +38,6 @@ __all__ = [
     "token_count",
     "tokens",
     "unit_hash",
+    "utc_day",
     "utc_month_start",
 ]

@@ -134,13 +134,16 @@ def collapse_whitespace(text: Column | str) -> Column:
     return F.regexp_replace(squeezed, r"^ | $", "")
 
 
+def utc_day(epoch_seconds: Column | str) -> Column:
+    """UTC calendar day of an epoch time in seconds, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(_col(epoch_seconds) / F.lit(86400)).cast("int"))
+
+
 def utc_month_start(epoch_seconds: Column | str) -> Column:
     """First instant of the UTC calendar month of an epoch time in seconds.
 
     Computed on whole days, so the result does not depend on the session time
     zone.
     """
-    epoch = F.lit("1970-01-01").cast("date")
-    day = F.date_add(epoch, F.floor(_col(epoch_seconds) / F.lit(86400)).cast("int"))
-    month = F.trunc(day, "month")
-    return F.timestamp_seconds(F.datediff(month, epoch).cast("long") * F.lit(86400))
+    month = F.trunc(utc_day(epoch_seconds), "month")
+    return F.timestamp_seconds(F.datediff(month, F.lit("1970-01-01").cast("date")).cast("long") * F.lit(86400))

@@ -79,6 +79,25 @@ def complaint_words(
     )
 
 
+def complaint_phrases(reviews: DataFrame, requests: DataFrame, k: int = 30) -> DataFrame:
+    """Per requested product, the ``k`` phrases of two neighbouring words that most signal a complaint.
+
+    Polar reviews (1, 2 or 5 stars) count once for each phrase they hold.
+    """
+    rows = reviews.where(F.col("overall").isin(*POLAR_RATINGS)).join(requested_products(requests), "asin", "left_semi")
+    words = rows.select("asin", (F.col("overall") < 5).cast("int").alias("bad"), tokens("reviewText").alias("t"))
+    behind = F.slice("t", 2, F.size("t"))
+    pairs = F.zip_with(F.slice("t", 1, F.size(behind)), behind, lambda a, b: F.concat_ws(" ", a, b))
+    phrases = words.select("asin", "bad", F.explode(F.array_distinct(pairs)).alias("phrase"))
+    counts = phrases.groupBy("asin", "phrase").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.sum("bad").cast("long").alias("n_complaints")
+    )
+    good = (F.col("n_reviews") - F.col("n_complaints") + F.lit(1.0)) / (F.col("n_reviews") + F.lit(2.0))
+    order = Window.partitionBy("asin").orderBy(F.col("neg_prob").desc(), F.col("phrase").asc())
+    ranked = counts.withColumn("neg_prob", F.lit(1.0) - good).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("asin", "rank", "phrase", "n_reviews", "n_complaints", "neg_prob")
+
+
 def auto_complaint_requests(reviews: DataFrame, lexicon: DataFrame, n_products: int = 10) -> DataFrame:
     """Requests made from the data: the ``n_products`` most reviewed products,
     each with its most negative body word."""
@@ -158,8 +177,8 @@ def normalized_requests(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "asin", w.alias("w")).where(F.col("w").isNotNull() & (F.col("w") != ""))
 
 
-def cohort_rows(reviews: DataFrame, requests: DataFrame) -> DataFrame:
-    """One row per (distinct requested product and word, matching reviews row).
+def cohort_rows(reviews: DataFrame, requests: DataFrame, *more: str) -> DataFrame:
+    """One row per (distinct requested product and word, matching reviews row), with ``more`` of its columns.
 
     A review matches when its body tokens contain the word exactly. Each review
     meets the words asked about its product as one array, and only tokens among
@@ -167,7 +186,7 @@ def cohort_rows(reviews: DataFrame, requests: DataFrame) -> DataFrame:
     """
     wanted = normalized_requests(requests).groupBy("asin").agg(F.collect_set("w").alias("words"))
     found = F.array_intersect(tokens("reviewText"), F.col("words"))
-    return reviews.join(wanted, "asin").select("asin", F.explode(found).alias("w"), "reviewerID")
+    return reviews.join(wanted, "asin").select("asin", F.explode(found).alias("w"), "reviewerID", *more)
 
 
 def word_cohort(reviews: DataFrame, requests: DataFrame) -> DataFrame:
@@ -251,6 +270,17 @@ r as (select *, row_number() over (partition by asin order by neg_prob desc, wor
 select asin, rank, word, neg_prob from r where rank <= 30
 """
 
+COMPLAINT_PHRASES_SQL = f"""
+with t as (select asin, overall, {tokens_sql('reviewText')} as t from reviews
+           where overall in (1, 2, 5) and asin in (select asin from complaint_requests)),
+p as (select asin, overall,
+             unnest(list_distinct(list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1]))) as phrase from t),
+c as (select asin, phrase, count(*) as n_reviews, count(*) filter (where overall < 5) as n_complaints from p group by 1, 2),
+s as (select *, 1 - (n_reviews - n_complaints + 1) / (n_reviews + 2) as neg_prob from c),
+r as (select *, row_number() over (partition by asin order by neg_prob desc, phrase) as rank from s)
+select asin, rank, phrase, n_reviews, n_complaints, neg_prob from r where rank <= 30
+"""
+
 AUTO_COMPLAINT_REQUESTS_SQL = f"""
 with lex as ({LEXICON_SQL}),
 top as (select asin from reviews group by asin order by count(*) desc, asin limit 10),

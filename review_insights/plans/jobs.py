@@ -16,20 +16,30 @@ from pyspark.sql import functions as F
 from review_insights.operators import (
     alternatives,
     catalog,
+    category_tree,
+    certainty,
+    links,
+    newcomers,
     pages,
     profile,
     recommend,
+    rollup,
     sampling,
+    scorecard,
     sentiment,
     text,
     trends,
     trust,
+    word_index,
 )
-from review_insights.sources import delimited, ingest, metrics, review_table
+from review_insights.sources import delimited, ingest, layouts, metrics, review_table
 from review_insights.sources.tables import Corpus
 from review_insights.streaming import jobs as streams
 from review_insights.workspace import cut_lineage, new_folder
 
+#: Reviews found on product pages are a department of their own.
+PAGE_REVIEWS = "reviews_Product_Pages_5.json.gz"
+
 
 def reviewer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return trust.reviewer_activity(Corpus(spark, data_dir).reviews)
@@ -222,6 +232,45 @@ def word_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.word_cohort(c.reviews, c.complaint_requests)
 
 
+def complaint_word_index(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """Add the reviews to the word index in ``index_dir`` and return all its entries.
+
+    The index lies in a new folder under the checkpoint folder by default. Reviews that it holds already are
+    left out. The cohorts of the complaint requests, looked up in the index, are written next to it.
+    """
+    c, folder = Corpus(spark, data_dir), new_folder(spark, "word-index")
+    index_dir = index_dir or f"{folder}/index"
+    word_index.add_reviews(c.reviews, index_dir)
+    index = word_index.read_index(spark, index_dir)
+    word_index.word_cohort(index, c.complaint_requests).write.parquet(f"{folder}/cohorts")
+    return word_index.entries(index)
+
+
+def complaint_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Corpus(spark, data_dir)
+    return text.complaint_phrases(c.reviews, c.complaint_requests)
+
+
+def category_tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Corpus(spark, data_dir)
+    return category_tree.category_tree_report(c.products, c.reviews)
+
+
+def linked_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Corpus(spark, data_dir)
+    return links.linked_alternatives(c.products, c.complaint_requests)
+
+
+def profile_rollup(spark: SparkSession, data_dir: str, profiles_dir: str | None = None) -> DataFrame:
+    """Add the reviews' partial profile to those in ``profiles_dir`` and put all totals together from these.
+
+    The profiles lie in a new folder under the checkpoint folder by default.
+    """
+    folder = profiles_dir or new_folder(spark, "partial-profiles")
+    rollup.add_reviews(Corpus(spark, data_dir).reviews, folder)
+    return rollup.profile_rollup(spark, folder)
+
+
 def hash_split(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = text.sentiment_corpus(Corpus(spark, data_dir).reviews)
     return sampling.hash_split(corpus).select("reviewerID", "asin", "unixReviewTime", "u", "part")
@@ -277,6 +326,11 @@ def complaint_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
     return alternatives.complaint_alternatives(c.reviews, c.products, c.taste_factors, c.complaint_requests)
 
 
+def alternatives_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Corpus(spark, data_dir)
+    return alternatives.alternatives_backtest(c.reviews, c.products, c.taste_factors, c.complaint_requests)
+
+
 def complaint_alternatives_by_expertise(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Corpus(spark, data_dir)
     return alternatives.complaint_alternatives_by_expertise(
@@ -297,6 +351,38 @@ def reviewer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.reviewer_recommendations(c.reviews, c.taste_factors)
 
 
+def new_reviewer_recommendations(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
+    """The ten best products for each reviewer whom the saved preference model doesn't know.
+
+    Their factors are saved in ``save_to`` in the form of the model's own, by default in a new
+    folder under the checkpoint folder.
+    """
+    c = Corpus(spark, data_dir)
+    found = cut_lineage(newcomers.new_reviewer_factors(c.reviews, c.taste_factors))
+    as_saved = found.withColumn("features", F.col("features").cast("array<float>"))
+    as_saved.write.parquet(save_to or new_folder(spark, "new-reviewer-factors"))
+    return newcomers.recommend_to_newcomers(c.reviews, c.taste_factors, found)
+
+
+def model_comparison_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = Corpus(spark, data_dir)
+    return certainty.model_comparison_interval(c.reviews, c.taste_factors)
+
+
+def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews and products are stored by product first; the scores are totals and a join of these tables."""
+    c, folder = Corpus(spark, data_dir), new_folder(spark, "by-product")
+    scored = layouts.save_by_product(scorecard.scored_reviews(c.reviews), f"{folder}/reviews")
+    listed = layouts.save_by_product(scorecard.listed_products(c.products), f"{folder}/products")
+    return scorecard.product_scorecard(scored, listed)
+
+
+def recent_trusted_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews are stored for look-ups by reviewer, rating and time first, and read from there."""
+    stored = layouts.save_for_lookups(Corpus(spark, data_dir).reviews, new_folder(spark, "review-lookups"))
+    return scorecard.recent_trusted_complaints(stored)
+
+
 def alternatives_from_reviews(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """From reviews and product metadata alone to alternatives for what people complain about most.
 
@@ -447,6 +533,22 @@ def page_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_reviews_to_corpus(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
+    """Add the reviews on stored pages to the corpus; returns the new ones.
+
+    ``save_to``, by default a new folder under the checkpoint folder, gets the tables ``reviews`` (all of the corpus
+    and the new ones) and ``rejected`` (blocks that lack a product, an author or a date).
+    """
+    c, folder = Corpus(spark, data_dir), save_to or new_folder(spark, "enlarged-corpus")
+    new, rejected = pages.new_page_reviews(_parsed_pages(spark, data_dir), c.reviews)
+    new = cut_lineage(new)
+    day = F.date_format(F.timestamp_seconds("unixReviewTime"), "MM d, yyyy")
+    stored = new.withColumns({"reviewTime": day, "source_file": F.lit(PAGE_REVIEWS)})
+    c.reviews.unionByName(stored, allowMissingColumns=True).write.parquet(f"{folder}/reviews.parquet")
+    rejected.write.parquet(f"{folder}/rejected.parquet")
+    return new
+
+
 def raw_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the raw feed; reviews, quarantine and products are written as tables."""
     return ingest.ingest_raw_feed(Corpus(spark, data_dir).raw_feed, new_folder(spark, "raw-feed"))

@@ -19,6 +19,9 @@ CORRUPT = "_corrupt"
 
 _REVIEW_LINE = T.StructType(RAW_REVIEW.fields + [T.StructField(CORRUPT, T.StringType())])
 _OVERALL_ONLY = T.StructType([T.StructField("overall", T.DoubleType()), T.StructField(CORRUPT, T.StringType())])
+_INSIDE = T.StructType(
+    [T.StructField("x", T.StructType([T.StructField("overall", T.DoubleType())])), T.StructField(CORRUPT, T.StringType())]
+)
 _META_LINE = T.StructType(RAW_PRODUCT.fields + [T.StructField(CORRUPT, T.StringType())])
 _PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 _STRICT = _PERMISSIVE | {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -52,8 +55,10 @@ def review_lines(feed: DataFrame) -> DataFrame:
         "*",
         F.from_json("line", _REVIEW_LINE, _STRICT).alias("j"),
         F.from_json("line", _OVERALL_ONLY, _STRICT).alias("o"),
-        # The parser stops behind the first object; in an array, whatever follows it is an error.
+        # The parser stops behind the first object. Whatever follows it is an error in an array or in another
+        # object; a bracket that closes the one doesn't close the other.
         F.from_json(F.concat(F.lit("["), "line", F.lit("]")), T.ArrayType(_OVERALL_ONLY), _STRICT).alias("alone"),
+        F.from_json(F.concat(F.lit('{"x":'), "line", F.lit("}")), _INSIDE, _STRICT).alias("inside"),
     )
     ok = (
         F.col("o").isNotNull()
@@ -62,6 +67,8 @@ def review_lines(feed: DataFrame) -> DataFrame:
         & F.json_object_keys("line").isNotNull()
         & (F.size("alone") == 1)
         & F.col("alone")[0]["overall"].isNotNull()
+        & F.col(f"inside.{CORRUPT}").isNull()
+        & F.col("inside.x.overall").isNotNull()
     )
     return parsed.withColumn("ok", F.coalesce(ok, F.lit(False)))
 
@@ -112,24 +119,43 @@ def parse_meta_lines(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return products, lines.where(~F.col("ok")).select("line_id", "file_name", "line")
 
 
+def department_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_name, line) of department files, gzip or plain, read in one scan.
+
+    A large department may be a folder of files; then the folder has the name.
+    """
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(folder)
+    name = F.regexp_extract(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), r".*\b((?:reviews|meta)_[^/]*)", 1)
+    return lines.select(name.alias("file_name"), F.col("value").alias("line"))
+
+
+def stored_reviews(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(reviews, unreadable): review lines in the form of the stored table, and bad ones with their file and text."""
+    parsed = review_lines(lines)
+    columns = [F.col("o.overall") if f == "overall" else F.col(f"j.{f}") for f in RAW_REVIEW.fieldNames()]
+    good = parsed.where("ok").select(*columns, F.col("file_name").alias("source_file"))
+    return good, parsed.where(~F.col("ok")).select("file_name", "line")
+
+
+def stored_products(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(products, unreadable): the same for product lines."""
+    parsed = meta_lines(lines)
+    good = parsed.where("ok").select(*[f"m.{f}" for f in RAW_PRODUCT.fieldNames()], F.col("file_name").alias("source_file"))
+    return good, parsed.where(~F.col("ok")).select("file_name", "line")
+
+
 def load_department_files(spark: SparkSession, folder: str, corpus_dir: str) -> None:
     """Turn a folder of department files into a corpus that every job can read.
 
-    ``reviews_*`` and ``meta_*`` files, gzip or plain, become the tables ``reviews``
-    and ``products`` in ``corpus_dir``. Lines that can't be read go to its table
-    ``quarantine``, with the name of their file.
+    ``reviews_*`` and ``meta_*`` files become the tables ``reviews`` and ``products`` in
+    ``corpus_dir``. Lines that can't be read go to its table ``quarantine``, with the name of their file.
     """
-    files = spark.read.option("lineSep", "\n").text(folder)
-    feed = files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
-    reviews, products = review_lines(feed), meta_lines(feed)
-    review_columns = [F.col("o.overall") if f == "overall" else F.col(f"j.{f}") for f in RAW_REVIEW.fieldNames()]
-    source_file = F.col("file_name").alias("source_file")
-    reviews.where("ok").select(*review_columns, source_file).write.parquet(table_path(corpus_dir, "reviews"))
-    products.where("ok").select(*[f"m.{f}" for f in RAW_PRODUCT.fieldNames()], source_file).write.parquet(
-        table_path(corpus_dir, "products")
-    )
-    bad = [lines.where(~F.col("ok")).select("file_name", "line") for lines in (reviews, products)]
-    bad[0].unionByName(bad[1]).write.parquet(table_path(corpus_dir, "quarantine"))
+    lines = department_lines(spark, folder)
+    reviews, bad_reviews = stored_reviews(lines)
+    products, bad_products = stored_products(lines)
+    reviews.write.parquet(table_path(corpus_dir, "reviews"))
+    products.write.parquet(table_path(corpus_dir, "products"))
+    bad_reviews.unionByName(bad_products).write.parquet(table_path(corpus_dir, "quarantine"))
 
 
 def ingest_raw_feed(feed: DataFrame, out_dir: str) -> DataFrame:

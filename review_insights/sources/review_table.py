@@ -1,4 +1,4 @@
-"""The durable review table and idempotent merges into it.
+"""The durable review table.
 
 The table is Parquet, partitioned by department and range-clustered by product
 code (then time), so a product lookup reads few files and row groups through
@@ -8,15 +8,11 @@ popular product over several files.
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from review_insights.functions import dataset_name
-from review_insights.schemas import REVIEWS
 
 REVIEW_TABLE = T.StructType(
     [
@@ -80,81 +76,6 @@ def save_review_table(reviews: DataFrame, name: str, path: str) -> DataFrame:
     return spark.table(name).select(*REVIEW_TABLE.fieldNames())
 
 
-ROW_HASH = "_row"
-BATCH_COL = "_batch"
-ATTEMPT_COL = "_attempt"
-
-_COMMITS = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("attempt", T.StringType()),
-        T.StructField("committed_at_ns", T.LongType()),
-    ]
-)
-_STORED = T.StructType(
-    [
-        *REVIEWS.fields,
-        T.StructField(ROW_HASH, T.StringType()),
-        T.StructField(BATCH_COL, T.LongType()),
-        T.StructField(ATTEMPT_COL, T.StringType()),
-    ]
-)
-
-
 def row_hash(cols: list[str]):
     """A 256-bit hash of a whole row, so that rows are compared without moving their texts."""
     return F.sha2(F.to_json(F.struct(*cols)).cast("binary"), 256)
-
-
-def _committed(spark, table_path: str) -> DataFrame | None:
-    """Rows of the latest committed attempt of every delivery, or None when
-    nothing has been committed yet."""
-    try:
-        commits = spark.read.schema(_COMMITS).parquet(f"{table_path}/commits")
-        commits.limit(1).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    latest = commits.groupBy("batch_id").agg(F.max_by("attempt", "committed_at_ns").alias("attempt"))
-    data = spark.read.schema(_STORED).parquet(f"{table_path}/data")
-    keep = (data[BATCH_COL] == latest["batch_id"]) & (data[ATTEMPT_COL] == latest["attempt"])
-    return data.join(latest, keep, "left_semi")
-
-
-def merge_reviews(batch: DataFrame, table_path: str, batch_id: int) -> None:
-    """Merge one delivery of raw review rows into the stored table at ``table_path``.
-
-    The table keeps one row per distinct full row. A delivery is written as a new
-    attempt folder holding only rows absent from every other delivery, and then
-    recorded in the table's commit log; readers see the latest committed attempt
-    of each delivery. Rerunning a delivery, or restarting a stopped run from any
-    delivery, therefore neither loses nor doubles a row, and no file is removed.
-    """
-    spark = batch.sparkSession
-    cols = REVIEWS.fieldNames()
-    incoming = batch.select(*cols, row_hash(cols).alias(ROW_HASH)).dropDuplicates([ROW_HASH])
-    stored = _committed(spark, table_path)
-    if stored is None:
-        fresh = incoming
-    else:
-        others = stored.where(F.col(BATCH_COL) != F.lit(batch_id)).select(ROW_HASH)
-        fresh = incoming.join(others, ROW_HASH, "left_anti")
-    attempt = uuid.uuid4().hex
-    (
-        fresh.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-        .withColumn(ATTEMPT_COL, F.lit(attempt))
-        .write.mode("append")
-        .partitionBy(BATCH_COL, ATTEMPT_COL)
-        .parquet(f"{table_path}/data")
-    )
-    commit = spark.createDataFrame([(int(batch_id), attempt, time.time_ns())], _COMMITS)
-    commit.coalesce(1).write.mode("append").parquet(f"{table_path}/commits")
-
-
-def read_merged(spark, table_path: str) -> DataFrame:
-    """The stored review table: every committed row, without bookkeeping columns."""
-    stored = _committed(spark, table_path)
-    if stored is None:
-        return spark.createDataFrame([], REVIEWS)
-    return stored.select(*REVIEWS.fieldNames())

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from review_insights.functions import helpfulness, utc_month_start
+from review_insights.operators import word_index
 from review_insights.operators.alternatives import complaint_alternatives
 from review_insights.operators.profile import STARS, with_department
 from review_insights.schemas import COMPLAINT_REQUESTS, RAW_FEED, REVIEWS
 from review_insights.sources.ingest import INGESTED_REVIEW, parse_review_lines
-from review_insights.sources.review_table import merge_reviews, read_merged
+from review_insights.sources.review_table import row_hash
 from review_insights.sources.tables import Corpus
 
 BATCH_COL = "_batch"
@@ -234,16 +235,21 @@ _ANSWERS = T.StructType(
 def complaint_alternatives_stream(spark: SparkSession, source: str, corpus_dir: str, state_dir: str) -> DataFrame:
     """Answer complaint requests as their files land; returns all answers so far.
 
-    Each batch of requests is scored against the corpus as it then stands. A request's
+    The corpus' reviews are first added to a word index in ``state_dir``, unless it has them. Batches
+    are answered from that index and don't read the reviews. A request's
     answers are stored as one row, so a batch repeated after a stop replaces them as a
     whole and never mixes two states of the corpus.
     """
-    log = f"{state_dir}/answers"
+    log, index_dir = f"{state_dir}/answers", f"{state_dir}/word-index"
+    word_index.add_reviews(Corpus(spark, corpus_dir).reviews, index_dir)
     write = upsert_log_writer(log)
 
     def answer(requests: DataFrame, batch_id: int) -> None:
         c = Corpus(requests.sparkSession, corpus_dir)
-        found = complaint_alternatives(c.reviews, c.products, c.taste_factors, requests)
+        index = word_index.read_index(requests.sparkSession, index_dir)
+        found = complaint_alternatives(
+            index, c.products, c.taste_factors, requests, cohort_of=word_index.indexed_cohort_rows
+        )
         answers = F.sort_array(F.collect_list(F.struct(*_ANSWER.fieldNames())))
         write(found.groupBy("request_id").agg(answers.alias("answers")), batch_id)
 
@@ -256,11 +262,11 @@ def complaint_alternatives_stream(spark: SparkSession, source: str, corpus_dir:
 def merge_stream(spark: SparkSession, source_dir: str, state_dir: str) -> DataFrame:
     """Merge review files into a stored table of distinct rows as they land; returns the table.
 
-    A micro-batch that is repeated after a stop, or a file delivered again, adds nothing.
+    The stream remembers the hash of each row that it has stored. A row that comes again, a file that is
+    delivered again, or a micro-batch that is repeated after a stop adds nothing.
     """
-    table = f"{state_dir}/merged"
-    arriving = review_stream(spark, source_dir).writeStream.foreachBatch(
-        lambda batch, batch_id: merge_reviews(batch, table, batch_id)
-    )
-    _run(arriving, f"{state_dir}/checkpoints/merged")
-    return read_merged(spark, table)
+    columns = REVIEWS.fieldNames()
+    rows = review_stream(spark, source_dir).withColumn("_row", row_hash(columns)).dropDuplicates(["_row"])
+    merged = rows.select(*columns).writeStream.format("parquet").option("path", f"{state_dir}/merged")
+    _run(merged, f"{state_dir}/checkpoints/merged")
+    return spark.read.schema(REVIEWS).parquet(f"{state_dir}/merged")

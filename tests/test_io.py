@@ -50,18 +50,6 @@ def test_review_table_rerun_replaces(spark, sf_small):
     assert same(again, review_table.canonical_reviews(reviews))
 
 
-def test_merge_is_idempotent(spark, sf_small):
-    reviews = Corpus(spark, sf_small).reviews
-    parts = reviews.randomSplit([0.5, 0.5], seed=7)
-    table = fresh()
-    review_table.merge_reviews(parts[0], table, 0)
-    review_table.merge_reviews(parts[1], table, 1)
-    review_table.merge_reviews(parts[0], table, 0)
-    review_table.merge_reviews(parts[0], table, 2)
-    merged = review_table.read_merged(spark, table)
-    assert same(merged, reviews.distinct())
-
-
 def test_review_table_is_clustered_by_product(spark, sf_mid):
     reviews = Corpus(spark, sf_mid).reviews
     table = review_table.save_review_table(reviews, "test_clustered_reviews", fresh())
@@ -103,7 +91,7 @@ def test_failed_write_leaves_the_old_review_table(spark, sf_small):
 
 
 def test_only_strict_review_lines_are_loaded(spark):
-    # Made-up feed lines: one good, then single quotes, text behind the object, a quoted NaN, a cut line, an array.
+    # Made-up feed lines: one good, then single quotes, text behind the object, a quoted NaN, a cut line, an array, stray brackets.
     lines = [
         '{"asin": "1", "overall": 5.0}',
         "{'asin': '2', 'overall': 5.0}",
@@ -111,17 +99,18 @@ def test_only_strict_review_lines_are_loaded(spark):
         '{"asin": "4", "overall": "NaN"}',
         '{"asin": "5", "overall": 5.0',
         '[{"asin": "6", "overall": 5.0}]',
+        *('{"asin": "7", "overall": 5.0}' + end for end in ("]", "}", "]}", "}]")),
     ]
     feed = spark.createDataFrame(
         [(i, "reviews_Made_Up_5.json.gz", line) for i, line in enumerate(lines)], "line_id long, file_name string, line string"
     )
     good, bad = ingest.parse_review_lines(feed)
     assert [r.line_id for r in good.collect()] == [0]
-    assert sorted(r.line_id for r in bad.collect()) == [1, 2, 3, 4, 5]
+    assert sorted(r.line_id for r in bad.collect()) == list(range(1, 10))
     landing, state = fresh(), fresh()
     feed.write.parquet(landing)
     assert [r.line_id for r in streams.raw_feed_stream(spark, landing, state).collect()] == [0]
-    assert spark.read.parquet(f"{state}/quarantine").count() == 5
+    assert spark.read.parquet(f"{state}/quarantine").count() == 9
 
 
 def test_merge_stream_survives_restarts_and_repeats(spark, sf_small):

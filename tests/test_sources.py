@@ -1,54 +1,31 @@
-"""Readers of raw department files, written here from the stored raw feed."""
+"""Readers of department files as published, written here from the stored raw feed."""
 
 from __future__ import annotations
 
 import gzip
-import os
-import tempfile
 
 from pyspark.sql import functions as F
 
-from review_insights.sources import json_files
+from review_insights.sources import ingest
 from review_insights.sources.tables import Corpus
 
 
-def _write_feed_files(spark, data_dir: str, folder: str) -> None:
-    feed = Corpus(spark, data_dir).raw_feed.orderBy("line_id").collect()
+def test_department_files_keep_every_line(spark, sf_small, tmp_path):
+    feed = Corpus(spark, sf_small).raw_feed
     files: dict[str, list[str]] = {}
-    for row in feed:
+    for row in feed.collect():
         files.setdefault(row.file_name, []).append(row.line)
-    for name, lines in files.items():
-        with gzip.open(os.path.join(folder, name), "wt", encoding="utf-8") as out:
-            out.write("\n".join(lines) + "\n")
-
-
-def test_review_and_product_files(spark, sf_small):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    _write_feed_files(spark, sf_small, folder)
-    reviews = json_files.read_datasets(spark, folder)
-    assert reviews.count() > 0
-    assert reviews.where(F.col("source_file").startswith("reviews_")).count() == reviews.count()
-    assert reviews.where(F.col("dataset_name") == "").count() == 0
-    feed = Corpus(spark, sf_small).raw_feed
-    lines = feed.where(F.col("file_name").startswith("reviews_") & (F.trim("line") != "")).count()
-    assert reviews.count() == lines
-    products = json_files.read_products(spark, f"{folder}/meta_*.json.gz")
-    good = products.where(F.col("_corrupt_record").isNull() & F.col("asin").isNotNull())
-    assert good.count() == feed.where(F.col("file_name").startswith("meta_")).count()
-    assert good.where(F.col("categories").isNull()).count() == 0
-
-
-def test_unreadable_review_lines_keep_their_row(spark):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    # Made-up review lines: one good, one truncated, one with a quoted rating.
-    lines = [
-        '{"reviewerID": "A1", "asin": "0001", "overall": 5.0, "helpful": [1, 2], "unixReviewTime": 1}',
-        '{"reviewerID": "A2", "asin": "0002", "overall": 4.0',
-        '{"reviewerID": "A3", "asin": "0003", "overall": "3.0"}',
-    ]
-    with gzip.open(os.path.join(folder, "reviews_Made_Up_5.json.gz"), "wt", encoding="utf-8") as out:
-        out.write("\n".join(lines) + "\n")
-    rows = {r.reviewerID: r for r in json_files.read_datasets(spark, folder).collect()}
-    assert rows["A1"].overall == 5.0 and rows["A1"].helpful == [1, 2] and rows["A1"].dataset_name == "Made Up"
-    assert len(rows) == 3 and None in rows
-    assert rows["A3"].overall is None and rows["A3"].asin == "0003"
+    for nth, (name, lines) in enumerate(files.items()):
+        # A department may also be a folder of files.
+        parts = {tmp_path / name: lines} if nth % 2 else {tmp_path / name / f"part-{i}.gz": lines[i::2] for i in (0, 1)}
+        for path, some in parts.items():
+            path.parent.mkdir(exist_ok=True)
+            with gzip.open(path, "wt", encoding="utf-8", newline="") as out:
+                out.write("\n".join(some) + "\n")
+    lines = ingest.department_lines(spark, str(tmp_path))
+    expected = feed.select("file_name", F.explode(F.split("line", "\n")).alias("line"))
+    assert lines.exceptAll(expected).count() == 0 and expected.exceptAll(lines).where("line <> ''").count() == 0
+    for (good, bad), kind in ((ingest.stored_reviews(lines), "reviews_"), (ingest.stored_products(lines), "meta_")):
+        theirs = lines.where(F.col("file_name").startswith(kind) & (F.trim("line") != ""))
+        assert good.count() > 0 and good.count() + bad.count() == theirs.count()
+        assert good.where(~F.col("source_file").startswith(kind) | F.col("asin").isNull()).count() == 0

@@ -5,7 +5,21 @@ from __future__ import annotations
 
 import pytest
 
-from review_insights.operators import alternatives, catalog, profile, recommend, sampling, text, trends, trust
+from review_insights.operators import (
+    alternatives,
+    catalog,
+    category_tree,
+    links,
+    profile,
+    recommend,
+    rollup,
+    sampling,
+    scorecard,
+    text,
+    trends,
+    trust,
+    word_index,
+)
 from review_insights.plans import jobs
 from review_insights.streaming import queries as stream_sql
 
@@ -74,6 +88,14 @@ CASES = {
     "reviewer_recommendations": recommend.REVIEWER_RECOMMENDATIONS_SQL,
     "stream_complaint_alternatives": alternatives.COMPLAINT_ALTERNATIVES_SQL,
     "reviewer_trust_history": trends.REVIEWER_TRUST_HISTORY_SQL,
+    "alternatives_backtest": alternatives.ALTERNATIVES_BACKTEST_SQL,
+    "category_tree_report": category_tree.CATEGORY_TREE_REPORT_SQL,
+    "complaint_phrases": text.COMPLAINT_PHRASES_SQL,
+    "complaint_word_index": word_index.COMPLAINT_WORD_INDEX_SQL,
+    "linked_alternatives": links.LINKED_ALTERNATIVES_SQL,
+    "product_scorecard": scorecard.PRODUCT_SCORECARD_SQL,
+    "recent_trusted_complaints": scorecard.RECENT_TRUSTED_COMPLAINTS_SQL,
+    "review_dedup_merge": stream_sql.REVIEW_DEDUP_MERGE_SQL,
 }
 
 # Scores that are means of float products may differ in the last places
