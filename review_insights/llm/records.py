@@ -33,30 +33,55 @@ REMEMBERED_WORDS = 1_000_000
 
 
 class _Words(dict):
-    """Ids of words as bytes, encoded when first asked for."""
+    """Ids of words as bytes, encoded when first asked for.
 
-    def __init__(self, encode: Callable[[str], bytes], any_case: bool) -> None:
+    ``letters`` maps the letters that a word may consist of to what the model reads for them.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], encode_piece: Callable[[str], bytes], letters: dict[int, str]) -> None:
         super().__init__()
-        self.encode, self.any_case = encode, any_case
+        self.encode, self.encode_piece, self.letters = encode, encode_piece, letters
+        self.plain = frozenset(map(chr, letters))
+        self.before_ends = self.plain | frozenset("0123456789")
+        self.any_case = bool(letters) and all(letters.get(c) == letters.get(c + 32) for c in range(65, 91))
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[-2:-1].isalnum():
+        if word[-1:] in (".", ",") and word[-2:-1] in self.before_ends:
             ids = self[word[:-1]] + self[word[-1]]
-        elif self.any_case and word.isascii() and word.isalpha() and not word.islower():
-            ids = self[word.lower()]
+        elif word and self.plain.issuperset(word):
+            lower = word.lower() if self.any_case and word.isascii() else word
+            ids = self.encode_piece(word.translate(self.letters)) if lower == word else self[lower]
         else:
             ids = self.encode(word)
         self[word] = ids
         return ids
 
 
+def _whole_letters(tokenizer) -> dict[int, str]:
+    """European letters, runs of which the tokenizer hands to its model in one piece, with what the model reads for each."""
+    if not tokenizer.normalizer or not tokenizer.pre_tokenizer or any(
+        t.content.isalpha() for t in tokenizer.get_added_tokens_decoder().values()
+    ):
+        return {}
+
+    def pieces(text: str) -> list[str]:
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
+
+    found = {c: pieces(chr(c)) for c in range(0x250) if chr(c).isalpha() and len(tokenizer.normalizer.normalize_str(chr(c))) == 1}
+    letters = {c: read[0] for c, read in found.items() if len(read) == 1}
+    run = "".join(map(chr, letters))
+    both = (run, run[::-1])
+    return letters if all(pieces(r) == [r.translate(letters)] for r in both) else {}
+
+
 @cache
 def text_encoder(tokenizer_file: str) -> tuple[Callable[[str], bytes], int]:
     """A function from a text to the bytes of its ids, and the bytes of one id.
 
     If the tokenizer drops spaces and encodes the words between them separately, and
-    also a full stop or comma behind a word, repeated words are encoded once, and so are
-    words that differ in case if that doesn't matter. They are remembered from task to task.
+    also a full stop or comma behind a word, repeated words are encoded once and remembered from
+    task to task. Words of European letters then go straight to the tokenizer's model, if it would get
+    them in one piece anyway.
     """
     from tokenizers import Tokenizer
 
@@ -70,8 +95,12 @@ def text_encoder(tokenizer_file: str) -> tuple[Callable[[str], bytes], int]:
     pairs += [(a, "", b) for a in ("ab", "é", "12") for b in ".,"]
     if any(encode(a + gap + b) != encode(a) + encode(b) for a, gap, b in pairs):
         return encode, width
-    cased = any(t.content.isalpha() for t in tokenizer.get_added_tokens_decoder().values())
-    known = _Words(encode, not cased and all(encode(w) == encode(w.lower()) for w in ("The", "NATO", "eBook", "I")))
+    model = tokenizer.model
+
+    def encode_piece(piece: str) -> bytes:
+        return b"".join([token.id.to_bytes(width, "little") for token in model.tokenize(piece)])
+
+    known = _Words(encode, encode_piece, _whole_letters(tokenizer))
 
     def encode_words(text: str) -> bytes:
         if len(known) > REMEMBERED_WORDS:
