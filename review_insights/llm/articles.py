@@ -36,6 +36,11 @@ ASIDE_NAMES = frozenset(
 )
 #: Words for what readers wrote and for other articles, which may well be longer than the article.
 OTHER_TEXT_NAMES = frozenset("comment comments discussion disqus recommended related replies respond".split())
+#: Words that say nothing about a text: a class made up of them and such as above names what the element is.
+PLAIN_NAMES = frozenset(
+    "area articles bar block body box buttons card container content footer form icons inner items links list main module "
+    "outer panel posts section text thread title unit wrap wrapper".split()
+)
 #: Headings of a page, but parts of an article inside one.
 HEADER = "header"
 ARTICLE_TAGS = frozenset(["article", "main"])
@@ -54,8 +59,9 @@ TEXT_TAGS = TITLED_TAGS | SELF_CLOSING | frozenset("address blockquote caption f
 PATH_LEVELS = 6
 #: A marked article with a smaller share of the text doesn't count while others hold more.
 LEAST_SHARE = 0.1
-#: Text outside paragraphs, lists and the like is a label if it has fewer words.
+#: Text outside paragraphs, lists and the like is a label if it has fewer words and doesn't end like a sentence.
 SENTENCE_WORDS = 10
+SENTENCE_ENDS = (".", "!", "?", "…", "。", "！", "？")
 #: Words of a name; "has-sidebar" says what is inside, not what the element is.
 _NAME = re.compile(r"(?:has|no|with|without)[-_][a-z]+|[a-z]+")
 
@@ -63,7 +69,7 @@ _NAME = re.compile(r"(?:has|no|with|without)[-_][a-z]+|[a-z]+")
 class _Element(NamedTuple):
     tag: str
     path: tuple[str, ...]
-    kind: str  # "aside", "other" text, or "" for what is always read
+    kind: str  # "aside", "other" text, "unsure" for an aside if it has links or labels only, or "" for what is always read
     start: int  # its pieces of text
     end: int
 
@@ -81,6 +87,10 @@ class _Page(HTMLParser):
         self.prose: list[int] = []  # characters of each piece outside links
         self.counts: list[bool] = []  # whether a piece is no label and no mere link
         self.elements: list[_Element] = []
+        start = html.rfind("<!--")
+        if start >= 0 and "-->" not in html[start:]:
+            # A comment that never ends hides nothing.
+            html = html[:start] + html[start + 4 :]
         self.feed(html)
         self.close()
         while self.open:
@@ -101,8 +111,11 @@ class _Page(HTMLParser):
         named = {k: v or "" for k, v in attributes if k in ("class", "role") or k == "id" and tag not in TITLED_TAGS}
         names = _NAME.findall(" ".join(named.values()).lower()) if named else []
         kind = ""
-        if tag not in ("html", "body"):
-            header = (tag == HEADER or HEADER in names) and not (self.count["article"] or self.count["main"])
+        inside = self.count["article"] or self.count["main"]
+        if inside and tag not in ASIDE_TAGS:
+            kind = _kind_inside(f"{named.get('class', '')} {named.get('role', '')}".lower()) if named else ""
+        elif tag not in ("html", "body"):
+            header = (tag == HEADER or HEADER in names) and not inside
             if not OTHER_TEXT_NAMES.isdisjoint(names):
                 kind = "other"
             elif tag in ASIDE_TAGS or header or not ASIDE_NAMES.isdisjoint(names):
@@ -142,7 +155,7 @@ class _Page(HTMLParser):
             return
         size = len(data.strip())
         tag = self.open[-1][0] if self.open else ""
-        counts = tag == "h1" or not self.linked and (tag in TEXT_TAGS or len(data.split()) >= SENTENCE_WORDS)
+        counts = tag == "h1" or not self.linked and (tag in TEXT_TAGS or len(data.split()) >= SENTENCE_WORDS or data.rstrip().endswith(SENTENCE_ENDS))
         self._add(data, 0 if self.linked else size, size > 0 and counts)
 
     def _drop_asides(self) -> None:
@@ -176,6 +189,9 @@ class _Page(HTMLParser):
                 and not (holds(e, article) and prose(article) > totals[-1] - prose(e))
             ]
         )
+        told = [0, *accumulate(size * counts for size, counts in zip(self.prose, self.counts, strict=True))]
+        written = [0, *accumulate(len(text.strip()) for text in self.text)]
+        drop([e for e in self.elements if e.kind == "unsure" and 2 * (told[e.end] - told[e.start]) < written[e.end] - written[e.start]])
         totals = [0, *accumulate(self.prose)]
         main = max(articles, key=prose, default=None)
         article = main if main and prose(main) >= LEAST_SHARE * totals[-1] else None
@@ -218,6 +234,18 @@ class _Page(HTMLParser):
         return " ".join("".join(self.text[found.start : found.end] if found else self.text).split())
 
 
+def _kind_inside(classes: str) -> str:
+    """What the classes of an element inside an article make it; "share-prices" may well be a part of the text."""
+    kind = ""
+    for name in classes.split():
+        words = set(_NAME.findall(name))
+        other, aside = words & OTHER_TEXT_NAMES, words & ASIDE_NAMES
+        if (other or aside) and words <= OTHER_TEXT_NAMES | ASIDE_NAMES | PLAIN_NAMES:
+            return "other" if other else "aside"
+        kind = "unsure" if other or aside else kind
+    return kind
+
+
 def _contains(tag: str) -> bool:
     return tag not in SELF_CLOSING and tag[0] != "h" or tag in ("html", HEADER)
 

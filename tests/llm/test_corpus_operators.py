@@ -210,6 +210,33 @@ def test_names_of_wrappers_do_not_lose_the_article(page):
     assert articles.article_text(page.format(story)) == "Title " + "some words " * 30 + "Social impact The end"
 
 
+@pytest.mark.parametrize(
+    ("part", "kept"),
+    [
+        ('<section id="related-work">Part</section>', True),
+        ('<section id="search"><p>Part</p></section>', True),
+        ('<div id="search-algorithms"><p>Part</p></div>', True),
+        ('<ul class="share-prices"><li>Part</li></ul>', True),
+        ('<table class="widget-sizes"><tr><td>Part</td></tr></table>', True),
+        ('<div class="share-buttons">Part</div>', False),
+        ('<div class="newsletter-signup"><p>Part of a long offer to sign up for a letter with ten tips each week</p></div>', False),
+        ('<div class="social-icons-large"><a href="/">Part</a></div>', False),
+        ('<section class="comments-area"><p>Part</p></section>', False),
+        ("<aside>Part</aside>", False),
+    ],
+)
+def test_names_inside_an_article(part, kept):
+    story = "<p>" + "some words " * 30 + "</p>"
+    assert ("Part" in articles.article_text(f"<body><article>{story}{part}{story}</article></body>")) == kept
+
+
+def test_closing_block_and_unclosed_comment():
+    story = "some words " * 30
+    page = f'<body><div class="nav"><a>Home</a></div><div class="c"><p>{story}</p></div><div>The end.</div><footer>Owner.</footer></body>'
+    assert articles.article_text(page) == story + "The end."
+    assert articles.article_text(f"<article><p>{story}</p><!-- <p>more <b>text</b></p></article>") == story + "more text"
+
+
 def test_no_part_of_an_article_is_cut(spark):
     long, lead = "many words " * 450, "a short lead of the story"
     pages = [
