@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from review_insights.llm.frames import per_row, unused_name
-from review_insights.workspace import cut_lineage, ensure_package_on_workers
+from review_insights.llm.frames import bit_table, marked, per_row, unused_name
+from review_insights.workspace import cut_lineage, ensure_package_on_workers, new_folder
 
 #: Words of the shorter runs; half a passage if that is less.
 STRETCH_WORDS = 25
@@ -226,7 +226,19 @@ def remove_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     read = keyed.select(F.col(key).alias("key"), text)
     kinds = {"hash": LongType(), "first": IntegerType(), "last": IntegerType()}
-    matched = cut_lineage(read.mapInArrow(candidates, StructType([read.schema["key"], *(StructField(n, k) for n, k in kinds.items())])))
+    # Most passages of differing sections occur once: they are told by their hashes alone and left out before the rest is joined.
+    folder = new_folder(spark, "repeated-passages")
+    read.mapInArrow(candidates, StructType([read.schema["key"], *(StructField(n, k) for n, k in kinds.items())])).write.parquet(f"{folder}/compared")
+    passages = spark.read.parquet(f"{folder}/compared")
+    passages.groupBy("hash").count().where("count > 1").select("hash").write.parquet(f"{folder}/again")
+    known = spark.sparkContext.broadcast(bit_table(spark.read.parquet(f"{folder}/again")))
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(marked(known.value, batch["hash"].to_numpy().view(np.uint64))))
+
+    passages.mapInArrow(repeated, passages.schema).write.parquet(f"{folder}/matched")
+    matched = spark.read.parquet(f"{folder}/matched")
     earliest = matched.groupBy("hash").agg(F.min(F.struct("key", "first")).alias("e"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = matched.join(earliest.select("hash", "e"), "hash").where(F.struct("key", "first") != F.col("e"))
     end = F.col("last") + repeat_words
