@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from review_insights.llm.frames import per_row, unused_name
-from review_insights.workspace import cut_lineage, ensure_package_on_workers
+from review_insights.workspace import cut_lineage, ensure_package_on_workers, new_folder
 
 #: Benchmark words in one automaton. A larger benchmark is matched in several passes,
 #: so what goes to the executors at once stays below about 500 MB.
@@ -233,27 +234,62 @@ def remove_passages(
     """
     spark = docs.sparkSession
     ensure_package_on_workers(spark)
+    automata = _automata(benchmark, item_id, item_text, window)
+    first, second = next(automata), next(automata, None)
+    if second is not None:
+        return _remove_in_rounds(docs, benchmark, text, item_id, item_text, window, most_covered)
+    sent = spark.sparkContext.broadcast(first)
+
+    def start():
+        matches = sent.value.matches
+
+        def clean(value: str | None) -> dict:
+            words = words_of(value)
+            n_words, n_cut = len(words), 0
+            spans, _ = matches(words)
+            while spans:
+                n_cut += sum(end - start for start, end in spans)
+                value = without_words(value, spans)
+                spans, _ = matches(words_of(value))
+            return {"n_words": n_words, "n_cut": n_cut, "text": value}
+
+        return clean
+
     columns, mark = docs.columns, unused_name(docs, "cleaned")
-    for nth, automaton in enumerate(_automata(benchmark, item_id, item_text, window)):
-        sent = spark.sparkContext.broadcast(automaton)
+    docs = docs.withColumn(mark, per_row(start, "struct<n_words:long, n_cut:long, text:string>")(text))
+    docs = docs.withColumn(text, F.col(f"{mark}.text"))
+    return docs.where(F.col(f"{mark}.n_cut") <= F.col(f"{mark}.n_words") * most_covered).select(columns)
 
-        def start(sent=sent):
-            matches = sent.value.matches
 
-            def clean(value: str | None, before: dict | None = None) -> dict:
-                words = words_of(value)
-                counts = before or {"n_words": len(words), "n_cut": 0}
-                spans, _ = matches(words)
-                while spans:
-                    counts["n_cut"] += sum(end - start for start, end in spans)
-                    value = without_words(value, spans)
-                    spans, _ = matches(words_of(value))
-                return {"n_words": counts["n_words"], "n_cut": counts["n_cut"], "text": value}
-
-            return clean
-
-        cleaned = per_row(start, "struct<n_words:long, n_cut:long, text:string>")
-        docs = docs.withColumn(mark, cleaned(*[text, mark][: 1 + bool(nth)])).withColumn(text, F.col(f"{mark}.text"))
-        if nth:
-            docs = cut_lineage(docs)
-    return docs.where(F.col(f"{mark}.n_cut") <= F.col(f"{mark}.n_words") * most_covered).select(columns)
+def _remove_in_rounds(
+    docs: DataFrame, benchmark: DataFrame, text: str, item_id: str, item_text: str, window: int, most_covered: float
+) -> DataFrame:
+    """The same for a benchmark that takes several automata.
+
+    In each round all of them read the texts before anything is cut, so it doesn't matter
+    how the benchmark was divided. Only texts that were cut are read again.
+    """
+    spark = docs.sparkSession
+    folder = new_folder(spark, "without-passages")
+    n_words, n_cut, found = (unused_name(docs, c) for c in ("n_words", "n_cut", "found"))
+    cut = per_row(lambda: lambda value, spans: without_words(value, spans) if spans else value, "string")
+    left = docs.withColumns({n_words: F.lit(None).cast("long"), n_cut: F.lit(0).cast("long")})
+    done = []
+    while True:
+        read = find_passages(left, benchmark, text, item_id, item_text, window, found)
+        covered = F.aggregate(f"{found}.spans", F.lit(0).cast("long"), lambda total, span: total + span[1] - span[0])
+        read = read.withColumns(
+            {
+                n_words: F.coalesce(n_words, f"{found}.n_words"),
+                n_cut: F.col(n_cut) + covered,
+                text: cut(text, f"{found}.spans"),
+                found: F.size(f"{found}.spans") > 0,
+            }
+        )
+        read.write.parquet(f"{folder}/{len(done)}")
+        read = spark.read.parquet(f"{folder}/{len(done)}")
+        done.append(read.where(~F.col(found)))
+        left = read.where(F.col(found)).drop(found)
+        if left.isEmpty():
+            clean = reduce(DataFrame.unionByName, done)
+            return clean.where(F.col(n_cut) <= F.col(n_words) * most_covered).select(docs.columns)
