@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -104,3 +105,23 @@ def marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which of these unsigned values may be in the table; no value that is in it is missed."""
     place = hashes & np.uint64(64 * len(table) - 1)
     return (table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def join_few(rows: DataFrame, few: DataFrame, on: list[str]) -> DataFrame:
+    """A left join with a saved table that has the keys of few ``rows``: only rows that may find a match move.
+
+    Missing keys are equal to each other. The result has the columns of ``rows`` and the others of ``few``.
+    """
+    sent = rows.sparkSession.sparkContext.broadcast(bit_table(few.select(F.xxhash64(*on).alias("hash"))))
+
+    def may_match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for hashes in batches:
+            yield pa.array(marked(sent.value, hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    moves = unused_name(rows, "moves")
+    told = rows.withColumn(moves, F.arrow_udf(may_match, "boolean")(F.xxhash64(*on)))
+    added = [c for c in few.columns if c not in on]
+    keys = {c: unused_name(rows, f"{c}_of_few") for c in on}
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(k)) for c, k in keys.items()])
+    moved = told.where(moves).join(few.withColumnsRenamed(keys), same, "left").select(*rows.columns, *added)
+    return moved.unionByName(told.where(~F.col(moves)).select(*rows.columns, *[F.lit(None).cast(few.schema[c].dataType).alias(c) for c in added]))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from review_insights.llm.frames import bit_table, marked, per_row, unused_name
+from review_insights.llm.frames import bit_table, join_few, marked, per_row, unused_name
 from review_insights.workspace import ensure_package_on_workers, new_folder
 
 #: Bytes of an anchor; half a string if that is less.
@@ -287,11 +287,12 @@ def with_repeats(docs: DataFrame, text: str = "text", length: int = 200, name: s
     runs = runs.groupBy("hash", "size", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     runs = runs.groupBy("hash", "size").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"))
     h, s, r = (unused_name(docs, c) for c in ("hash", "size", "runs"))
-    runs = runs.select(F.col("hash").alias(h), F.col("size").alias(s), F.col("runs").alias(r))
+    runs.select(F.col("hash").alias(h), F.col("size").alias(s), F.col("runs").alias(r)).write.parquet(f"{folder}/runs")
+    runs = spark.read.parquet(f"{folder}/runs")
     none = F.array().cast(runs.schema[r].dataType)
     others = [c for c in docs.columns if c.lower() != name.lower()]
     keyed = docs.withColumns({h: hashed, s: size}).select(*others, h, s)
-    return keyed.join(runs, [h, s], "left").select(*others, F.coalesce(r, none).alias(name))
+    return join_few(keyed, runs, [h, s]).select(*others, F.coalesce(r, none).alias(name))
 
 
 def without_bytes(text: Column | str, spans: Column | str) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from review_insights.llm.frames import bit_table, marked, per_row, unused_name
+from review_insights.llm.frames import bit_table, join_few, marked, per_row, unused_name
 from review_insights.workspace import cut_lineage, ensure_package_on_workers, new_folder
 
 #: Words of the shorter runs; half a passage if that is less.
@@ -197,7 +197,7 @@ def remove_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     Documents are read by ascending id, those without one last; of equal ids, the text
     with the smaller hash comes first, and rows equal in both are treated alike. White space
     doesn't count. Where a text repeats itself without a break, its first ``repeat_words`` words or more
-    stay. A document may become empty, but stays. Texts move once, to meet the list of what to cut.
+    stay. A document may become empty, but stays. Only texts that may lose something move, to meet the list of what to cut.
     """
     spark = docs.sparkSession
     ensure_package_on_workers(spark)
@@ -245,7 +245,10 @@ def remove_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     # A copy that overlaps the first occurrence leaves that whole.
     free = F.when(F.col("key") == F.col("e.key"), F.greatest("first", F.col("e.first") + end - F.col("first"))).otherwise(F.col("first"))
     cuts = later.groupBy("key").agg(F.collect_set(F.array(free, end)).alias("cuts"))
-    cuts = cut_lineage(cuts.select(*[F.col(f"key.{c}").alias(f"{key}_{c}") for c in "nih"], F.col("cuts").alias(f"{key}_cuts")))
+    fields = {c: unused_name(docs, f"key_{c}") for c in "nih"}
+    found = unused_name(docs, "cuts")
+    cuts.select(*[F.col(f"key.{c}").alias(f) for c, f in fields.items()], F.col("cuts").alias(found)).write.parquet(f"{folder}/cuts")
     cut = per_row(lambda: lambda t, spans: without_words(t, spans) if spans else t, "string")
-    same = (F.col(f"{key}.n") == F.col(f"{key}_n")) & F.col(f"{key}.i").eqNullSafe(F.col(f"{key}_i")) & (F.col(f"{key}.h") == F.col(f"{key}_h"))
-    return keyed.join(cuts, same, "left").withColumn(text, cut(text, f"{key}_cuts")).select(*docs.columns)
+    keyed = keyed.select(*docs.columns, *[F.col(f"{key}.{c}").alias(f) for c, f in fields.items()])
+    joined = join_few(keyed, spark.read.parquet(f"{folder}/cuts"), list(fields.values()))
+    return joined.withColumn(text, cut(text, found)).select(*docs.columns)
