@@ -3,8 +3,9 @@
 A passage is a run of ``repeat_words`` words, wherever in its lines it begins or ends. Its
 fingerprint is the smallest hash of the shorter runs inside it (winnowing), so equal passages
 have equal fingerprints. A section is a stretch of passages that owe their fingerprint to the same
-place. Only sections with a fingerprint that occurs again are compared: as a whole where all of
-them are equal, else passage by passage. Words in a passage with an earlier occurrence are cut.
+run, its anchor. Each section meets the earliest one with its fingerprint, and the match is extended
+word by word to both sides of the anchor. Passages beyond the match may still equal those of another
+section; they are compared by their hashes. Words in a passage with an earlier occurrence are cut.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from review_insights.llm.frames import bit_table, join_few, marked, per_row, unused_name
+from review_insights.llm.frames import join_few, per_row, unused_name
 from review_insights.workspace import cut_lineage, ensure_package_on_workers, new_folder
 
 #: Words of the shorter runs; half a passage if that is less.
@@ -81,6 +83,11 @@ def _runs(values: np.ndarray, size: int, join: Callable) -> np.ndarray:
         width *= 2
 
 
+def anchor_words(repeat_words: int) -> int:
+    """Words of an anchor, the run that gives a passage its fingerprint."""
+    return min(STRETCH_WORDS, (repeat_words + 1) // 2)
+
+
 def sections(texts: list[str | None], repeat_words: int) -> dict[str, np.ndarray] | None:
     """The sections of some texts; None if all are too short.
 
@@ -91,7 +98,7 @@ def sections(texts: list[str | None], repeat_words: int) -> dict[str, np.ndarray
     words, bounds = _words(texts)
     if np.diff(bounds).max(initial=0) < repeat_words:
         return None
-    short = min(STRETCH_WORDS, (repeat_words + 1) // 2)
+    short = anchor_words(repeat_words)
     inside = repeat_words - short + 1
     passages, parts = _runs(words, repeat_words, _joined), _runs(words, short, _joined)
     prints = _runs(parts, inside, np.minimum)
@@ -106,7 +113,10 @@ def sections(texts: list[str | None], repeat_words: int) -> dict[str, np.ndarray
     first, last = first[first <= end], last[first <= end]
     # Both passages together hold all words of the section.
     whole = _joined(_joined(passages[first], passages[last]), (last - first).astype(np.uint64))
-    return {"passages": passages, "text": text[first], "first": first, "last": last, "print": prints[first], "whole": whole, "begin": bounds}
+    return {
+        "words": words, "parts": parts, "begin": bounds,
+        "text": text[first], "first": first, "last": last, "print": prints[first], "whole": whole,
+    }
 
 
 def _portions(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
@@ -128,21 +138,56 @@ def _has(table: np.ndarray, prints: np.ndarray) -> np.ndarray:
     return (table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def compared(found: dict[str, np.ndarray], again: np.ndarray, differing: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text, hash, first and last passage of all that is to be compared; passages are counted from their text's start."""
-    kept = _has(again, found["print"])
-    text, first, last, prints, whole = (found[k][kept] for k in ("text", "first", "last", "print", "whole"))
-    apart = _has(differing, prints)
-    sizes = (last - first + 1)[apart]
-    each = np.repeat(first[apart] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-    text = np.concatenate([text[~apart], np.repeat(text[apart], sizes)])
-    begin = found["begin"][text]
-    return (
-        text,
-        np.concatenate([whole[~apart], found["passages"][each]]),
-        np.concatenate([first[~apart], each]) - begin,
-        np.concatenate([last[~apart], each]) - begin,
-    )
+def surroundings(found: dict[str, np.ndarray], rows: np.ndarray, repeat_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors of these sections, and for each the hashes of the next 1, 2, 3 ... words to its left, then to its right.
+
+    They reach as far as a passage around the anchor can; words beyond the text count as 0.
+    """
+    short = anchor_words(repeat_words)
+    reach = repeat_words - short
+    first, text = found["first"][rows], found["text"][rows]
+    same = found["parts"][first[:, None] + np.arange(reach, -1, -1)] == found["print"][rows][:, None]
+    anchor = first + reach - same.argmax(axis=1)
+    begin, end = found["begin"][text], found["begin"][text + 1]
+    sides = np.empty((len(rows), 2 * reach), np.uint32)
+    for side, start, step in ((0, anchor - 1, -1), (reach, anchor + short, 1)):
+        value = np.zeros(len(rows), np.uint64)
+        for i in range(reach):
+            place = start + step * i
+            word = np.where((place >= begin) & (place < end), found["words"][np.clip(place, 0, len(found["words"]) - 1)], np.uint64(0))
+            value = _joined(value, word)
+            sides[:, side + i] = value >> np.uint64(32)
+    return anchor, sides
+
+
+def _agreeing(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many of the first values of each row are equal."""
+    return np.pad(left != right, ((0, 0), (0, 1)), constant_values=True).argmax(axis=1)
+
+
+def extended(
+    first: np.ndarray, last: np.ndarray, anchor: np.ndarray, prints: np.ndarray, sides: np.ndarray, earliest: np.ndarray, repeat_words: int
+) -> tuple[np.ndarray, ...]:
+    """Matches with the earliest sections, extended both ways, and the passages that they leave over.
+
+    Returns the first and last passage of each match, the latter smaller if there is none, then the section,
+    place and hash of each passage left over.
+    """
+    short = anchor_words(repeat_words)
+    reach = repeat_words - short
+    start = np.maximum(first, anchor - _agreeing(sides[:, :reach], earliest[:, :reach]))
+    stop = np.minimum(last, anchor + _agreeing(sides[:, reach:], earliest[:, reach:]) - reach)
+    sizes = last - first + 1
+    row = np.repeat(np.arange(len(first)), sizes)
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes - first, sizes)
+    over = (place < start[row]) | (place > stop[row])
+    row, place = row[over], place[over]
+    before = anchor[row] - place
+    around = np.zeros((2, len(row)), np.uint64)
+    for half, side, words in ((around[0], 0, before), (around[1], reach, reach - before)):
+        some = words > 0
+        half[some] = sides[row[some], side + words[some] - 1]
+    return start, stop, row, place, _joined(prints[row], around[0] << np.uint64(32) | around[1])
 
 
 def without_words(text: str, spans: list) -> str:
@@ -216,35 +261,71 @@ def remove_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     seen = seen.agg(F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("differ"))
     sent = spark.sparkContext.broadcast(_tables(cut_lineage(seen.where("n > 1").drop("n"))))
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    reach = repeat_words - anchor_words(repeat_words)
+
+    def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        again, differing = sent.value
         for batch in batches:
             for at, portion in _portions(batch.column(1)):
                 if found := sections(portion, repeat_words):
-                    row, hashes, first, last = compared(found, *sent.value)
-                    columns = [batch.column(0).take(pa.array(row + at)), hashes.view(np.int64), first.astype(np.int32), last.astype(np.int32)]
-                    yield pa.record_batch([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], ["key", "hash", "first", "last"])
+                    rows = np.flatnonzero(_has(again, found["print"]))
+                    apart = _has(differing, found["print"][rows])
+                    anchor, sides = found["first"][rows], np.zeros(0, np.uint32)
+                    if apart.any():
+                        anchor[apart], sides = surroundings(found, rows[apart], repeat_words)
+                    begin = found["begin"][found["text"][rows]]
+                    ends = np.append(0, np.cumsum(apart * 8 * reach)).astype(np.int32)
+                    places = [(p - begin).astype(np.int32) for p in (found["first"][rows], found["last"][rows], anchor)]
+                    yield pa.record_batch(
+                        [
+                            batch.column(0).take(pa.array(found["text"][rows] + at)),
+                            pa.array(found["print"][rows].view(np.int64)),
+                            *map(pa.array, places),
+                            pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(sides)]),
+                        ],
+                        ["key", "print", "first", "last", "anchor", "sides"],
+                    )
+
+    def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, last, anchor, from_anchor = (batch[c].to_numpy().astype(np.int64) for c in ("first", "last", "anchor", "e_anchor"))
+            prints = batch["print"].to_numpy().view(np.uint64)
+            apart = np.flatnonzero(pc.binary_length(batch["sides"]).to_numpy() > 0)
+            own, earliest = (np.frombuffer(b"".join(batch[c].take(pa.array(apart)).to_pylist()), np.uint32).reshape(-1, 2 * reach) for c in ("sides", "e_sides"))
+            start, stop = first.copy(), last.copy()
+            start[apart], stop[apart], row, place, hashes = extended(first[apart], last[apart], anchor[apart], prints[apart], own, earliest, repeat_words)
+            matched = np.flatnonzero(start <= stop)
+            start, end = start[matched], stop[matched] + repeat_words
+            # A copy that overlaps the first occurrence leaves the passage there whole.
+            free = np.where(batch["same"].to_numpy(zero_copy_only=False)[matched], np.maximum(start, start + (from_anchor - anchor)[matched] + repeat_words), start)
+            yield pa.record_batch(
+                [
+                    batch["key"].take(pa.array(np.concatenate([matched, apart[row]]))),
+                    pa.array(np.concatenate([np.zeros(len(matched), np.int64), hashes.view(np.int64)]), mask=np.arange(len(matched) + len(row)) < len(matched)),
+                    pa.array(np.concatenate([free, place]).astype(np.int32)),
+                    pa.array(np.concatenate([end, place + repeat_words]).astype(np.int32)),
+                ],
+                ["key", "hash", "start", "end"],
+            )
 
     read = keyed.select(F.col(key).alias("key"), text)
-    kinds = {"hash": LongType(), "first": IntegerType(), "last": IntegerType()}
-    # Most passages of differing sections occur once: they are told by their hashes alone and left out before the rest is joined.
+    kind = read.schema["key"]
     folder = new_folder(spark, "repeated-passages")
-    read.mapInArrow(candidates, StructType([read.schema["key"], *(StructField(n, k) for n, k in kinds.items())])).write.parquet(f"{folder}/compared")
-    passages = spark.read.parquet(f"{folder}/compared")
-    passages.groupBy("hash").count().where("count > 1").select("hash").write.parquet(f"{folder}/again")
-    known = spark.sparkContext.broadcast(bit_table(spark.read.parquet(f"{folder}/again")))
-
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(marked(known.value, batch["hash"].to_numpy().view(np.uint64))))
-
-    passages.mapInArrow(repeated, passages.schema).write.parquet(f"{folder}/matched")
-    matched = spark.read.parquet(f"{folder}/matched")
-    earliest = matched.groupBy("hash").agg(F.min(F.struct("key", "first")).alias("e"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = matched.join(earliest.select("hash", "e"), "hash").where(F.struct("key", "first") != F.col("e"))
-    end = F.col("last") + repeat_words
-    # A copy that overlaps the first occurrence leaves that whole.
-    free = F.when(F.col("key") == F.col("e.key"), F.greatest("first", F.col("e.first") + end - F.col("first"))).otherwise(F.col("first"))
-    cuts = later.groupBy("key").agg(F.collect_set(F.array(free, end)).alias("cuts"))
+    places = [StructField(c, IntegerType()) for c in ("first", "last", "anchor")]
+    read.mapInArrow(anchored, StructType([kind, StructField("print", LongType()), *places, StructField("sides", BinaryType())])).write.parquet(f"{folder}/sections")
+    found = spark.read.parquet(f"{folder}/sections")
+    earliest = found.groupBy("print").agg(F.min(F.struct("key", "first", "anchor", "sides")).alias("e"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = found.join(earliest, "print").where(F.struct("key", "first") != F.struct("e.key", "e.first"))
+    met = later.select(*found.columns, (F.col("key") == F.col("e.key")).alias("same"), F.col("e.anchor").alias("e_anchor"), F.col("e.sides").alias("e_sides"))
+    spans = [StructField("hash", LongType()), StructField("start", IntegerType()), StructField("end", IntegerType())]
+    met.mapInArrow(matches, StructType([kind, *spans])).write.parquet(f"{folder}/matches")
+    matched = spark.read.parquet(f"{folder}/matches")
+    over = matched.where("hash is not null")
+    before = over.groupBy("hash").agg(F.min(F.struct("key", "start")).alias("e"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    again = over.join(before, "hash").where(F.struct("key", "start") != F.col("e"))
+    free = F.when(F.col("key") == F.col("e.key"), F.greatest("start", F.col("e.start") + repeat_words)).otherwise(F.col("start"))
+    cuts = matched.where("hash is null").select("key", "start", "end").union(again.select("key", free, "end")).where("start < end")
+    cuts = cuts.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("cuts"))
     fields = {c: unused_name(docs, f"key_{c}") for c in "nih"}
     found = unused_name(docs, "cuts")
     cuts.select(*[F.col(f"key.{c}").alias(f) for c, f in fields.items()], F.col("cuts").alias(found)).write.parquet(f"{folder}/cuts")
