@@ -107,10 +107,11 @@ def marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def join_few(rows: DataFrame, few: DataFrame, on: list[str]) -> DataFrame:
+def join_few(rows: DataFrame, few: DataFrame, on: list[str], changed: dict[str, Column] | None = None) -> DataFrame:
     """A left join with a saved table that has the keys of few ``rows``: only rows that may find a match move.
 
     Missing keys are equal to each other. The result has the columns of ``rows`` and the others of ``few``.
+    Columns in ``changed`` are computed for the rows that move and stay as they are in all others.
     """
     sent = rows.sparkSession.sparkContext.broadcast(bit_table(few.select(F.xxhash64(*on).alias("hash"))))
 
@@ -124,4 +125,5 @@ def join_few(rows: DataFrame, few: DataFrame, on: list[str]) -> DataFrame:
     keys = {c: unused_name(rows, f"{c}_of_few") for c in on}
     same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(k)) for c, k in keys.items()])
     moved = told.where(moves).join(few.withColumnsRenamed(keys), same, "left").select(*rows.columns, *added)
+    moved = moved.withColumns(changed or {})
     return moved.unionByName(told.where(~F.col(moves)).select(*rows.columns, *[F.lit(None).cast(few.schema[c].dataType).alias(c) for c in added]))

@@ -192,7 +192,7 @@ def extended(
 
 def without_words(text: str, spans: list) -> str:
     """``text`` without the words of these spans [start, end); what stays keeps its lines."""
-    places = [m.span() for m in re.finditer(r"\S+", text)]
+    places = np.fromiter((p for m in re.finditer(r"\S+", text) for p in m.span()), np.int64).reshape(-1, 2)
 
     def starts_line(word: int) -> bool:
         return word in (0, len(places)) or "\n" in text[places[word - 1][1] : places[word][0]]
@@ -331,5 +331,4 @@ def remove_repeated_runs(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     cuts.select(*[F.col(f"key.{c}").alias(f) for c, f in fields.items()], F.col("cuts").alias(found)).write.parquet(f"{folder}/cuts")
     cut = per_row(lambda: lambda t, spans: without_words(t, spans) if spans else t, "string")
     keyed = keyed.select(*docs.columns, *[F.col(f"{key}.{c}").alias(f) for c, f in fields.items()])
-    joined = join_few(keyed, spark.read.parquet(f"{folder}/cuts"), list(fields.values()))
-    return joined.withColumn(text, cut(text, found)).select(*docs.columns)
+    return join_few(keyed, spark.read.parquet(f"{folder}/cuts"), list(fields.values()), {text: cut(text, found)}).select(*docs.columns)
