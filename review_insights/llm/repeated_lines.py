@@ -10,7 +10,6 @@ section; they are compared by their hashes. Words in a passage with an earlier o
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -43,6 +42,7 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 _SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
+_WIDE_SPACE = np.array([chr(c).isspace() for c in range(0x3002)])
 _VALUES = np.where(_SPACE, np.uint64(0), _joined(np.arange(1, 257, dtype=np.uint64), np.uint64(1)))
 
 
@@ -192,7 +192,9 @@ def extended(
 
 def without_words(text: str, spans: list) -> str:
     """``text`` without the words of these spans [start, end); what stays keeps its lines."""
-    places = np.fromiter((p for m in re.finditer(r"\S+", text) for p in m.span()), np.int64).reshape(-1, 2)
+    letters = np.minimum(np.frombuffer(text.encode("utf-32-le"), np.uint32), len(_WIDE_SPACE) - 1)
+    space = np.concatenate([[True], _WIDE_SPACE[letters], [True]])
+    places = np.flatnonzero(space[1:] != space[:-1]).reshape(-1, 2)
 
     def starts_line(word: int) -> bool:
         return word in (0, len(places)) or "\n" in text[places[word - 1][1] : places[word][0]]
