@@ -158,6 +158,26 @@ def test_repeated_passages_inside_other_lines_go(spark):
         assert 0 <= extra <= 2 * repeated_lines.EDGE_WORDS and [w for w in found[i] if w in set(words)] == words
 
 
+def test_repeats_among_few_words_equal_a_plain_comparison(spark):
+    rng, size = random.Random(3), 8
+    pool = [[rng.choice("abc") for _ in range(40)] for _ in range(6)]
+    docs = []
+    for i in range(150):
+        words = [w for _ in range(rng.randint(0, 4)) for w in rng.choice(pool)[rng.randrange(20) : rng.randrange(20, 41)]]
+        docs.append((i, " ".join(words + ["d", "e"] * rng.choice([0, 0, 9]))))
+    seen, wanted = {}, {}
+    for i, text in docs:
+        words, cuts = text.split(), []
+        for k in range(len(words) - size + 1):
+            doc, place = seen.setdefault(tuple(words[k : k + size]), (i, k))
+            start = max(k, place + size) if doc == i else k
+            if (doc, place) != (i, k) and start < k + size:
+                cuts.append([start, k + size])
+        wanted[i] = repeated_lines.without_words(text, cuts)
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in repeated_lines.remove_repeated_runs(frame, repeat_words=size).collect()} == wanted
+
+
 def test_words_are_cut_from_their_lines():
     text = "a b c\nd e f\n\ng h i"
     assert repeated_lines.without_words(text, [[3, 6]]) == "a b c\ng h i"
