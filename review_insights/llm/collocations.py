@@ -154,7 +154,7 @@ def _merged(stripes: DataFrame, at_least: int) -> DataFrame:
         """One row for each key; its total comes first, as the count of an empty word."""
         keys = ["group", "prefix", "slice"]
         totals = flat.group_by(keys, use_threads=False).aggregate([("n", "sum")]).rename_columns([*keys, "n"])
-        totals = totals.append_column("word", pa.array([""] * len(totals))).select(flat.column_names)
+        totals = totals.append_column("word", pa.array([""] * len(totals), pa.string())).select(flat.column_names)
         kept = flat.filter(pc.and_(pc.greater_equal(flat["n"], at_least), pc.not_equal(flat["word"], "")))
         lists = pa.concat_tables([totals, kept]).group_by(keys, use_threads=False).aggregate([("word", "list"), ("n", "list")])
         yield from lists.select(["group", "prefix", "word_list", "n_list"]).rename_columns(["group", "prefix", "next", "counts"]).to_batches()

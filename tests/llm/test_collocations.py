@@ -60,3 +60,10 @@ def test_small_limits_change_nothing(spark, monkeypatch, longest):
 def test_without_any_phrase(spark):
     docs = spark.createDataFrame([("en", None), (None, "only few words")], "lang string, text string")
     assert collocations.mine_phrases(docs).count() == collocations.mine_phrases(docs.limit(0)).count() == 0
+
+
+def test_single_prefix(spark):
+    """All stripes that a task gets at once may share their prefix."""
+    rows = [("en", "much too loud. " * 40)] * 3
+    found = collocations.mine_phrases(spark.createDataFrame(rows, "lang string, text string"))
+    assert sorted(map(tuple, found.collect())) == plain_phrases(rows)
