@@ -47,3 +47,8 @@ def test_profiles_of_two_deliveries_are_close_to_a_full_scan(spark, odd_dir, hal
         assert tuple(found[row[:3]])[9:] == pytest.approx(row[9:], rel=0.02)
     departments = {r.dataset_name: r.n_reviews for r in profile.dataset_profile(Corpus(spark, odd_dir).reviews).collect()}
     assert {k[1]: r.n_reviews for k, r in found.items() if k[0] == "department"} == departments
+
+
+def test_texts_move_before_they_are_cut_into_words(spark, odd_dir):
+    plan = word_index.postings(Corpus(spark, odd_dir).reviews)._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate") < plan.index("Exchange")
