@@ -70,3 +70,9 @@ def test_no_single_partition_step(spark, sf_small, name):
     df = getattr(jobs, name)(spark, sf_small)
     df.collect()
     assert "SinglePartition" not in plan(df)
+
+
+def test_scored_pairs_do_not_move(spark, sf_small):
+    """Every pair is a result row, so nothing may be shuffled after scoring."""
+    text = plan(jobs.cohort_scores(spark, sf_small))
+    assert 0 < text.index("aggregate(zip_with") < text.index("Exchange")
