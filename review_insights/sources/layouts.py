@@ -26,9 +26,13 @@ def save_by_product(table: DataFrame, path: str, buckets: int | None = None) ->
     return spark.table(name)
 
 
-def _range_number(value: Column, bounds: list) -> Column:
-    """How many of the ascending ``bounds`` are below ``value``."""
-    return F.size(F.filter(F.array(*map(F.lit, bounds)), lambda bound: bound < value))
+def _range_number(value: Column, bounds: list, below: int = 0) -> Column:
+    """How many of the ascending ``bounds`` are below ``value``, by binary search; ``below`` more are known to be."""
+    if not bounds:
+        return F.lit(below)
+    half = len(bounds) // 2
+    upper = _range_number(value, bounds[half + 1 :], below + half + 1)
+    return F.when(value > F.lit(bounds[half]), upper).otherwise(_range_number(value, bounds[:half], below))
 
 
 def save_for_lookups(reviews: DataFrame, path: str, files: int | None = None) -> DataFrame:
@@ -44,15 +48,19 @@ def save_for_lookups(reviews: DataFrame, path: str, files: int | None = None) ->
     ids, times = reviews.agg(F.percentile_approx(reviewer, steps), F.percentile_approx("unixReviewTime", steps)).first()
     # Stars are spread over the same number of ranges.
     stars = (F.coalesce("overall", F.lit(0.0)) * ((1 << CURVE_BITS) // 6)).cast("int")
-    places = [_range_number(reviewer, ids or []), stars, _range_number(F.col("unixReviewTime"), times or [])]
+    places = {
+        "_reviewer": _range_number(F.col("_number"), ids or []),
+        "_stars": stars,
+        "_time": _range_number(F.col("unixReviewTime"), times or []),
+    }
     bits = [
-        F.shiftleft(F.shiftright(place, bit).bitwiseAND(F.lit(1)), 3 * bit + nth)
+        F.shiftleft(F.shiftright(F.col(place), bit).bitwiseAND(F.lit(1)), 3 * bit + nth)
         for bit in range(CURVE_BITS)
         for nth, place in enumerate(places)
     ]
     curve = reduce(lambda a, b: a.bitwiseOR(b), bits)
     keys = ["_curve", "reviewerID", "unixReviewTime"]
-    placed = reviews.withColumn("_curve", curve)
+    placed = reviews.withColumn("_number", reviewer).withColumns(places).withColumn("_curve", curve).drop("_number", *places)
     spread = placed.repartitionByRange(files, *keys) if files else placed.repartitionByRange(*keys)
     writer = spread.sortWithinPartitions(*keys).drop("_curve").write
     writer.option("parquet.bloom.filter.enabled#reviewerID", "true").parquet(path)

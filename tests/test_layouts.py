@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from review_insights.operators import scorecard
 from review_insights.sources import layouts
@@ -40,3 +41,11 @@ def test_lookups_skip_most_of_the_table(spark, sf_mid, tmp_path):
     for column, most in (("reviewerID", 0.45), ("overall", 0.6), ("unixReviewTime", 0.45)):
         read = [sum(g[column].min <= r[column] <= g[column].max for g in groups if column in g) for r in rows]
         assert 0 < sum(read) / len(read) < most * len(groups), column
+
+
+def test_range_numbers_by_binary_search(spark):
+    """As many comparisons as the search has steps, and none by a function called for each bound."""
+    number = layouts._range_number(F.col("id"), [2, 2, 5, 9, 11])
+    found = spark.range(13).select("id", number.alias("n"))
+    assert [r.n for r in found.orderBy("id").collect()] == [sum(b < i for b in (2, 2, 5, 9, 11)) for i in range(13)]
+    assert "lambda" not in found._jdf.queryExecution().optimizedPlan().toString()
