@@ -78,7 +78,7 @@ def test_scored_pairs_do_not_move(spark, sf_small):
     assert 0 < text.index("aggregate(zip_with") < text.index("Exchange")
 
 
-@pytest.mark.parametrize("name", ["category_peers", "complaint_alternatives"])
+@pytest.mark.parametrize("name", ["category_peers", "complaint_alternatives", "reviewer_recommendations"])
 def test_blocks_keep_their_partitions(spark, sf_small, name):
     """Blocks are small but make many pairs; merged by size, one task would get them all."""
     assert "REPARTITION_BY_NUM" in plan(getattr(jobs, name)(spark, sf_small))
