@@ -52,3 +52,15 @@ def test_profiles_of_two_deliveries_are_close_to_a_full_scan(spark, odd_dir, hal
 def test_texts_move_before_they_are_cut_into_words(spark, odd_dir):
     plan = word_index.postings(Corpus(spark, odd_dir).reviews)._jdf.queryExecution().executedPlan().toString()
     assert 0 < plan.index("Generate") < plan.index("Exchange")
+
+
+def test_texts_are_sorted_before_they_are_cut_into_words(spark):
+    reviews = spark.createDataFrame(
+        [(f"p{i % 7}", f"r{i % 5}", "too loud and too heavy") for i in range(70)],
+        "asin string, reviewerID string, reviewText string",
+    )
+    found = word_index.postings(reviews)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate") < plan.index("Sort")
+    parts = [[r.asin for r in part] for part in found.rdd.glom().collect()]
+    assert sum(map(len, parts)) == 280 and all(part == sorted(part) for part in parts)
