Move reviews, not their phrases, in complaint_phrases

Symptom: complaint_phrases spilled to disk on large review tables, 1,282 MB on 1.0 GB of input with Spark's default scan and broadcast sizes.
Evidence: The spill was in the scan tasks. Each turned reviews into about sixty phrases and kept a count for nearly every one, because few reviews of a product share a phrase; 70.7 of 86 million shuffled rows were such counts.
Fix: Reviews go to one task for each product before they become phrases, over four tasks for each shuffle partition. Products with over 10,000 polar reviews are still counted by many tasks, so a very popular product holds up no single one.
Effect: at 1 GB of input CPU 737 -> 516 s, shuffle 2.13 -> 0.44 GB, spill 1.11 -> 0.00 GB, read 0.76 -> 1.55 GB, longest task 44 -> 8 s, peak JVM execution memory of a task 1009 -> 141 MB; at 6 GB of input CPU 3638 -> 2122 s, shuffle 15.98 -> 2.56 GB, spill 8.67 -> 0.00 GB, read 4.58 -> 9.33 GB, longest task 59 -> 10 s, peak JVM execution memory of a task 1518 -> 336 MB; with hot keys, at 1 GB of input CPU 598 -> 583 s, shuffle 2.07 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.55 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 908 -> 138 MB.

@@ -79,19 +79,39 @@ def complaint_words(
     )
 
 
-def complaint_phrases(reviews: DataFrame, requests: DataFrame, k: int = 30) -> DataFrame:
-    """Per requested product, the ``k`` phrases of two neighbouring words that most signal a complaint.
+#: Tasks that count phrases, for each shuffle partition: counted phrases take many times the space of their texts.
+PHRASE_TASKS = 4
+#: Products with more polar reviews than this have their phrases counted by many tasks.
+REVIEWS_AT_ONCE = 10_000
 
-    Polar reviews (1, 2 or 5 stars) count once for each phrase they hold.
-    """
-    rows = reviews.where(F.col("overall").isin(*POLAR_RATINGS)).join(requested_products(requests), "asin", "left_semi")
+
+def _phrase_counts(rows: DataFrame) -> DataFrame:
+    """How many reviews of each product hold a phrase of two neighbouring words, and how many of them complain."""
     words = rows.select("asin", (F.col("overall") < 5).cast("int").alias("bad"), tokens("reviewText").alias("t"))
     behind = F.slice("t", 2, F.size("t"))
     pairs = F.zip_with(F.slice("t", 1, F.size(behind)), behind, lambda a, b: F.concat_ws(" ", a, b))
     phrases = words.select("asin", "bad", F.explode(F.array_distinct(pairs)).alias("phrase"))
-    counts = phrases.groupBy("asin", "phrase").agg(
+    return phrases.groupBy("asin", "phrase").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.sum("bad").cast("long").alias("n_complaints")
     )
+
+
+def complaint_phrases(reviews: DataFrame, requests: DataFrame, k: int = 30) -> DataFrame:
+    """Per requested product, the ``k`` phrases of two neighbouring words that most signal a complaint.
+
+    Polar reviews (1, 2 or 5 stars) count once for each phrase they hold.
+
+    Few reviews of a product share a phrase, so reviews move to one task for each product before they
+    become phrases. Only the phrases of products with very many reviews move one by one.
+    """
+    tasks = PHRASE_TASKS * int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    polar = reviews.where(F.col("overall").isin(*POLAR_RATINGS)).select("asin", "overall", "reviewText")
+    # Dealt alike, products and reviews need no second shuffle if Spark doesn't broadcast the products.
+    products = requested_products(requests.repartition(tasks, "asin"))
+    sizes = polar.groupBy("asin").agg(F.count(F.lit(1)).alias("n"))
+    large = F.broadcast(sizes.where(F.col("n") > REVIEWS_AT_ONCE).join(products, "asin", "left_semi").select("asin"))
+    others = polar.join(large, "asin", "left_anti").join(products, "asin", "left_semi").repartition(tasks, "asin")
+    counts = _phrase_counts(others).unionByName(_phrase_counts(polar.join(large, "asin", "left_semi")))
     good = (F.col("n_reviews") - F.col("n_complaints") + F.lit(1.0)) / (F.col("n_reviews") + F.lit(2.0))
     order = Window.partitionBy("asin").orderBy(F.col("neg_prob").desc(), F.col("phrase").asc())
     ranked = counts.withColumn("neg_prob", F.lit(1.0) - good).withColumn("rank", F.row_number().over(order))

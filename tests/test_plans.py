@@ -3,6 +3,8 @@ only the needed columns, and per-group top-k keeps its group limit."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from review_insights.plans import jobs
@@ -82,3 +84,11 @@ def test_scored_pairs_do_not_move(spark, sf_small):
 def test_blocks_keep_their_partitions(spark, sf_small, name):
     """Blocks are small but make many pairs; merged by size, one task would get them all."""
     assert "REPARTITION_BY_NUM" in plan(getattr(jobs, name)(spark, sf_small))
+
+
+def test_reviews_move_before_they_become_phrases(spark, sf_small):
+    """A row for each phrase takes many times the space of its review."""
+    df = jobs.complaint_phrases(spark, sf_small)
+    df.collect()
+    final = plan(df).split("== Initial Plan ==")[0]
+    assert "Generate explode" in final and not re.search(r"hashpartitioning\(asin#\d+, phrase#\d+", final)

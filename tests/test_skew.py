@@ -67,3 +67,16 @@ def test_job_exact_under_skew(spark, skewed_dir, name):
     expected = duck(folder).sql(CASES[name])
     places = 5 if "alternatives" in name else 6
     assert bag(df.collect(), places) == bag(expected.fetchall(), places)
+
+
+def test_phrases_of_large_and_small_products(spark, skewed_dir, monkeypatch):
+    """Phrases are counted exactly on both sides of the limit, also for repeated rows and missing texts."""
+    monkeypatch.setattr(text, "REVIEWS_AT_ONCE", 5)
+    folder, _ = skewed_dir
+    odd = {"asin": ["A"] * 9 + ["B"] * 3 + ["C"], "overall": [1.0, 1.0, 5.0, 2.0, 5.0, None, 5.0, 5.0, 3.0, 2.0, 5.0, None, 4.0]}
+    bodies = ["Too  loud", "too loud", None, "", "too", "too loud", "not too loud too loud", " TOO\tloud ", "too loud"] + ["so so so", "so so", "so so"] + ["so so"]
+    reviews = spark.createDataFrame(list(zip(*odd.values(), bodies, strict=True)), "asin string, overall double, reviewText string")
+    requests = spark.createDataFrame([("A",), ("A",), ("B",), ("C",), ("D",), (None,)], "asin string")
+    found = {(r["asin"], r["phrase"]): (r["n_reviews"], r["n_complaints"]) for r in text.complaint_phrases(reviews, requests).collect()}
+    assert found == {("A", "too loud"): (4, 2), ("A", "not too"): (1, 0), ("A", "loud too"): (1, 0), ("B", "so so"): (2, 1)}
+    assert bag(jobs.complaint_phrases(spark, folder).collect()) == bag(duck(folder).sql(text.COMPLAINT_PHRASES_SQL).fetchall())
