@@ -6,14 +6,16 @@ A merged stripe holds the counts of all phrases that begin with its prefix, the
 (their total; a longer prefix is counted in a shorter one's stripe) and the most frequent extension, which
 tells prefixes that only occur as a part of a longer phrase.
 
-Before phrases are counted, words (and then pairs of words) that are too rare are ruled out by
-a table of bits of limited size. A table that fills up lets more through, so counts stay exact.
+Phrases are counted by length, as a phrase is no more frequent than the shorter ones in it. Those that hold
+one that is too rare are ruled out by a table of bits of limited size, before they leave their task. A table
+that fills up lets more through, so counts stay exact.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from review_insights.workspace import ensure_package_on_workers, new_folder
 
 #: Bytes of text that a task counts at once.
 BYTES_AT_ONCE = 1 << 25
-#: Size of the largest table of frequent words or pairs.
+#: Size of the largest table of frequent phrases.
 MOST_BITS = 1 << 28
 #: Stripes of words that make up a thousandth of their language are merged in so many slices.
 SLICES = 64
@@ -82,17 +84,15 @@ def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _table(phrases: DataFrame) -> np.ndarray:
-    """A table of bits for phrases (group, first, and second word or null)."""
+    """A table of bits for phrases (group, phrase) that all have the same number of words."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = pa.table(batch)
             for group in rows["group"].unique().to_pylist():
-                own = rows.filter(pc.equal(rows["group"], group))
-                found = _hashes(group, own["first"])
-                if own["second"].null_count < len(own):
-                    found = _paired(found, _hashes(group, own["second"]))
-                yield pa.record_batch({"hash": found.view(np.int64)})
+                own = rows.filter(pc.equal(rows["group"], group))["phrase"]
+                found = _hashes(group, pc.list_flatten(pc.split_pattern(own, " "))).reshape(len(own), -1)
+                yield pa.record_batch({"hash": reduce(_paired, found.T).view(np.int64)})
 
     return bit_table(phrases.mapInArrow(hashes, "hash long"), MOST_BITS)
 
@@ -165,42 +165,43 @@ def _merged(stripes: DataFrame, at_least: int) -> DataFrame:
     return merged.select("group", "prefix", F.get("counts", F.lit(0)).alias("total"), *behind)
 
 
-def _next_counts(texts: DataFrame, words: np.ndarray, common: dict[str, set[str]], pairs: np.ndarray | None, longest: int) -> DataFrame:
-    """Stripes of all frequent words, or, given the table of frequent ``pairs``, of longer prefixes."""
-    context = texts.sparkSession.sparkContext
-    sent = context.broadcast((words, common, pairs))
+def _begins(frequent: np.ndarray, hashes: np.ndarray, ids: np.ndarray, pieces: np.ndarray, size: int) -> np.ndarray:
+    """Where phrases of ``size`` words begin that may be in the table of ``frequent`` ones."""
+    if size == 1:
+        return np.flatnonzero(marked(frequent, hashes)[ids])
+    words, n = hashes[ids], max(0, len(ids) - size + 1)
+    phrases = reduce(_paired, (words[k : k + n] for k in range(size)))
+    return np.flatnonzero((pieces[:n] == pieces[len(ids) - n :]) & marked(frequent, phrases))
+
+
+def _next_counts(texts: DataFrame, frequent: np.ndarray, common: dict[str, set[str]], size: int) -> DataFrame:
+    """Stripes of all prefixes of ``size`` words, given the table of ``frequent`` phrases of that size.
+
+    A word behind a prefix counts if it ends a frequent phrase of that size too. What else follows is
+    counted together behind a single word, and not at all behind longer prefixes.
+    """
+    sent = texts.sparkSession.sparkContext.broadcast((frequent, common))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, common, pairs = sent.value
+        frequent, common = sent.value
         for group, (names, ids, pieces) in _portions(batches):
-            if not len(ids):
+            at = _begins(frequent, _hashes(group, names), ids, pieces, size)
+            # Whether a frequent phrase begins at the next word of the piece as well.
+            on = (np.diff(at, append=-1) == 1) & (pieces[at] == pieces[np.minimum(at + 1, len(ids) - 1)])
+            if not (len(at) if size == 1 else on.any()):
                 continue
-            hashes = _hashes(group, names)
-            known = marked(words, hashes)[ids]
-            hot = pc.is_in(names, pa.array(sorted(common.get(group, ())), names.type)).to_numpy(zero_copy_only=False)
-            # Whether a word and the one behind it may be a frequent pair.
-            linked = np.append((pieces[1:] == pieces[:-1]) & known[1:] & known[:-1], False)
-            if pairs is None:
-                at = np.flatnonzero(known)
-                yield _stripes(group, names, ids[at], np.where(linked[at], ids[np.minimum(at + 1, len(ids) - 1)], -1), names, hot)
+            sliced = hot = pc.is_in(names, pa.array(sorted(common.get(group, ())), names.type)).to_numpy(zero_copy_only=False)
+            if size == 1:
+                yield _stripes(group, names, ids[at], np.where(on, ids[np.minimum(at + 1, len(ids) - 1)], -1), names, hot)
                 continue
-            at = np.flatnonzero(linked)
-            linked[at] = marked(pairs, _paired(hashes[ids[at]], hashes[ids[at + 1]]))
-            at, keys = np.flatnonzero(known), ids[known]
-            prefixes, sliced = names, hot
-            for size in range(2, longest):
-                # From prefixes that are a word shorter: those that go on, by their own numbers.
-                on = linked[at + size - 2]
-                at, joined = at[on], keys[on] * len(names) + ids[at[on] + size - 1]
-                if not len(at):
-                    break
-                known_as, first, keys = np.unique(joined, return_index=True, return_inverse=True)
+            at = at[on]
+            prefixes, keys = names, ids[at]
+            for k in range(1, size):
+                known_as, keys = np.unique(keys * len(names) + ids[at + k], return_inverse=True)
                 before, last = np.divmod(known_as, len(names))
                 prefixes = pc.binary_join_element_wise(prefixes.take(pa.array(before)), names.take(pa.array(last)), " ")
                 sliced = sliced[before] & hot[last]
-                behind = at + size
-                more = linked[behind - 1]
-                yield _stripes(group, prefixes, keys[more], ids[behind[more]], names, sliced)
+            yield _stripes(group, prefixes, keys, ids[at + size], names, sliced)
 
     return texts.mapInArrow(count, _STRIPE)
 
@@ -232,14 +233,15 @@ def count_phrases(docs: DataFrame, text: str = "text", group: str = "lang", at_l
     common: dict[str, set[str]] = {}
     for row in often.select("group", "first").toLocalIterator():
         common.setdefault(row["group"], set()).add(row["first"])
-    table = _table(words.select("group", "first", F.lit(None).cast("string").alias("second")))
-    _merged(_next_counts(texts, table, common, None, 2), at_least).write.parquet(f"{folder}/stripes/size=1")
-    stripes = spark.read.parquet(f"{folder}/stripes/size=1")
-    if longest > 2:
-        pairs = _table(stripes.select("group", F.col("prefix").alias("first"), F.explode("next").alias("second")))
-        _merged(_next_counts(texts, table, common, pairs, longest), at_least).write.parquet(f"{folder}/stripes/size=2")
-        longer = spark.read.parquet(f"{folder}/stripes/size=2").where(F.size("next") > 0)
-        stripes = stripes.unionByName(longer.withColumn("total", F.lit(None).cast("long")))
+    frequent = words.select("group", F.col("first").alias("phrase"))
+    for size in range(1, longest):
+        merged = _merged(_next_counts(texts, _table(frequent), common, size), at_least)
+        # Only the totals of single words are needed where nothing follows often enough.
+        kept = merged if size == 1 else merged.where(F.size("next") > 0).withColumn("total", F.lit(None).cast("long"))
+        kept.write.parquet(f"{folder}/stripes/size={size}")
+        found = spark.read.parquet(f"{folder}/stripes/size={size}")
+        frequent = found.select("group", "prefix", F.explode("next").alias("next")).select("group", F.concat_ws(" ", "prefix", "next").alias("phrase"))
+        stripes = found if size == 1 else stripes.unionByName(found)
     return stripes, sizes
 
 

@@ -67,3 +67,13 @@ def test_single_prefix(spark):
     rows = [("en", "much too loud. " * 40)] * 3
     found = collocations.mine_phrases(spark.createDataFrame(rows, "lang string, text string"))
     assert sorted(map(tuple, found.collect())) == plain_phrases(rows)
+
+
+def test_only_phrases_of_frequent_parts_move(spark, monkeypatch):
+    """Four words that hold a rare phrase of three are not sent to be counted."""
+    moved, merged = [], collocations._merged
+    monkeypatch.setattr(collocations, "_merged", lambda stripes, least: moved.append(stripes.count()) or merged(stripes, least))
+    rows = [("en", "too loud. loud for. for me. " * 5), ("en", "too loud for me"), ("en", "me")]
+    found = collocations.mine_phrases(spark.createDataFrame(rows, "lang string, text string"), at_least=4, longest=5)
+    assert sorted(map(tuple, found.collect())) == plain_phrases(rows, 4, 5)
+    assert moved[1] == 2 and not any(moved[2:])
